@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 # The formats the loader accepts, in the order they are tried, with the name
 # each one is reported under: day.month.year, day-month-year, year-month-day.
-# Day and month take one or two digits, the year exactly four.
+# Day and month take one or two digits, the year exactly four. Each shape is
+# rewritten to ISO year-month-day text and cast, which rejects dates that do
+# not exist (31.02.2018) and is much cheaper than a pattern-driven parser.
 DATE_FORMATS = [
-    ("dmy_dot", r"^\d{1,2}\.\d{1,2}\.\d{4}$", "d.M.yyyy"),
-    ("dmy_dash", r"^\d{1,2}-\d{1,2}-\d{4}$", "d-M-yyyy"),
-    ("ymd", r"^\d{4}-\d{1,2}-\d{1,2}$", "yyyy-M-d"),
+    ("dmy_dot", r"^(\d{1,2})\.(\d{1,2})\.(\d{4})$", "$3-$2-$1"),
+    ("dmy_dash", r"^(\d{1,2})-(\d{1,2})-(\d{4})$", "$3-$2-$1"),
+    ("ymd", r"^(\d{4})-(\d{1,2})-(\d{1,2})$", "$1-$2-$3"),
 ]
 
 OPEN_END = dt.date(9999, 12, 31)
@@ -22,8 +24,9 @@ OPEN_END = dt.date(9999, 12, 31)
 def _attempts(text: Column) -> list[tuple[str, Column]]:
     trimmed = F.trim(text)
     return [
-        (name, F.when(trimmed.rlike(shape), F.try_to_date(trimmed, fmt)))
-        for name, shape, fmt in DATE_FORMATS
+        (name, F.when(trimmed.rlike(shape),
+                      F.regexp_replace(trimmed, shape, iso).try_cast("date")))
+        for name, shape, iso in DATE_FORMATS
     ]
 
 

@@ -121,13 +121,15 @@ def rejected_accounts(opening: DataFrame, accounts: DataFrame, start, end) -> Da
 
 
 def account_balances(opening: DataFrame, turnover: DataFrame, accounts: DataFrame,
-                     start, end, opening_date=None, partitions: int | None = None
-                     ) -> DataFrame:
+                     start, end, opening_date=None, refuse_until=None,
+                     partitions: int | None = None) -> DataFrame:
     """Closing balances for every valid account-day from ``start`` to ``end``.
 
     ``opening`` holds the balance rows of the day before ``start``
     (``opening_date``, default ``start - 1``). Accounts listed by
-    :func:`rejected_accounts` are left out on every day.
+    :func:`rejected_accounts` for ``start`` to ``refuse_until`` (default
+    ``end``) are left out on every day; a later horizon lets a partial
+    backfill refuse the same accounts as the full one.
 
     One shuffle, by account: the version-days, the turnover rows and the
     opening rows are stacked and hash-partitioned on ``account_rk``; the
@@ -138,6 +140,12 @@ def account_balances(opening: DataFrame, turnover: DataFrame, accounts: DataFram
     if first > last:
         raise ValueError(f"reversed date range {first} > {last}")
     o = as_date(opening_date) if opening_date is not None else first - dt.timedelta(days=1)
+    horizon = as_date(refuse_until) if refuse_until is not None else last
+    refused = broadcast_if_small(
+        rejected_accounts(opening, accounts, first, max(horizon, last))
+        .select(F.col("account_rk").alias("_refused")).distinct())
+    accounts = accounts.join(refused, accounts["account_rk"] == refused["_refused"], "left_anti")
+    opening = opening.join(refused, opening["account_rk"] == refused["_refused"], "left_anti")
     v = _clipped_versions(accounts, first, last)
     days = v.select("account_rk", F.explode(F.sequence("lo", "hi")).alias("on_date"),
                     "char_type")
@@ -171,12 +179,8 @@ def account_balances(opening: DataFrame, turnover: DataFrame, accounts: DataFram
         F.sum("deb_rub").cast(MEASURE).alias("deb_rub"),
         F.sum("cre_rub").cast(MEASURE).alias("cre_rub")))
     acct_w = Window.partitionBy("account_rk")
-    rows = (per_day
-            .withColumn("_bad", F.max(
-                (F.col("n_ver") > 1) | (F.col("n_open") > 1)).over(acct_w))
-            .where(~F.col("_bad")
-                   & (((F.col("on_date") == F.lit(o)) & (F.col("n_open") > 0))
-                      | ((F.col("on_date") > F.lit(o)) & (F.col("n_ver") > 0)))))
+    rows = per_day.where(((F.col("on_date") == F.lit(o)) & (F.col("n_open") > 0))
+                         | ((F.col("on_date") > F.lit(o)) & (F.col("n_ver") > 0)))
     is_open = F.col("on_date") == F.lit(o)
     t = F.col("char_type")
     known = is_open | t.isin(ASSET, LIABILITY)

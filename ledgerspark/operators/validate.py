@@ -11,12 +11,13 @@ from ..schemas import FeedSpec
 from ..sources.conform import resolve
 
 
-def rejection_reasons(df: DataFrame, spec: FeedSpec) -> Column:
-    """Array of every rule a feed row breaks, in column order.
+def rule_checks(df: DataFrame, spec: FeedSpec) -> list[tuple[str, Column]]:
+    """Every rule of ``spec`` as ``(reason, broken)`` pairs, in column order.
 
     ``bad_<col>``: date text unreadable by the feed date rule, or text that
     cannot be cast to the column's type; ``null_<col>``: a required column is
-    NULL; ``long_<col>``: text longer than its limit in characters.
+    NULL; ``long_<col>``: text longer than its limit in characters. Each
+    ``broken`` is a non-NULL boolean.
     """
     found = resolve(df, spec)
     checks = []
@@ -27,19 +28,33 @@ def rejection_reasons(df: DataFrame, spec: FeedSpec) -> Column:
         src = F.col(actual)
         name = col.source
         if col.date_text:
-            checks.append(F.when(parse_feed_date(src).isNull(), F.lit(f"bad_{name}")))
+            checks.append((f"bad_{name}", parse_feed_date(src).isNull()))
         else:
             if (isinstance(df.schema[actual].dataType, StringType)
                     and not isinstance(col.dtype, StringType)):
-                checks.append(F.when(src.isNotNull() & src.try_cast(col.dtype).isNull(),
-                                     F.lit(f"bad_{name}")))
+                checks.append((f"bad_{name}", src.isNotNull() & src.try_cast(col.dtype).isNull()))
             if col.required:
-                checks.append(F.when(src.isNull(), F.lit(f"null_{name}")))
+                checks.append((f"null_{name}", src.isNull()))
         if col.max_len is not None:
-            checks.append(F.when(F.char_length(src) > col.max_len, F.lit(f"long_{name}")))
+            checks.append((f"long_{name}",
+                           F.coalesce(F.char_length(src) > col.max_len, F.lit(False))))
+    return checks
+
+
+def is_rejected(df: DataFrame, spec: FeedSpec) -> Column:
+    """True when a row breaks at least one rule (a plain, codegen-friendly OR)."""
+    out = F.lit(False)
+    for _, broken in rule_checks(df, spec):
+        out = out | broken
+    return out
+
+
+def rejection_reasons(df: DataFrame, spec: FeedSpec) -> Column:
+    """Array of every rule a row breaks, in column order."""
+    checks = rule_checks(df, spec)
     if not checks:
         return F.array().cast("array<string>")
-    return F.array_compact(F.array(*checks))
+    return F.array_compact(F.array(*[F.when(broken, F.lit(reason)) for reason, broken in checks]))
 
 
 def with_reasons(df: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -47,18 +62,21 @@ def with_reasons(df: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def rejected_rows(df: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Feed rows breaking at least one rule, unchanged, plus their ``reasons``."""
-    return with_reasons(df, spec).where(F.size("reasons") > 0)
+    """Feed rows breaking at least one rule, unchanged, plus their ``reasons``.
+
+    The reasons array is only built for rows that fail the boolean test.
+    """
+    return with_reasons(df.where(is_rejected(df, spec)), spec)
 
 
 def accepted_rows(df: DataFrame, spec: FeedSpec) -> DataFrame:
     """Feed rows breaking no rule, unchanged."""
-    return df.where(F.size(rejection_reasons(df, spec)) == 0)
+    return df.where(~is_rejected(df, spec))
 
 
 def reason_counts(df: DataFrame, spec: FeedSpec) -> DataFrame:
     """``(feed, reason, rows)``: a row with several reasons counts under each."""
-    return (with_reasons(df, spec)
+    return (rejected_rows(df, spec)
             .select(F.explode("reasons").alias("reason"))
             .groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(spec.feed).alias("feed"), "reason", "rows"))

@@ -250,8 +250,10 @@ def currency_split(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _form_101_inputs(lg: Ledger, last_day: dt.date):
+    """Turnover and balance rows up to ``last_day``; accounts are refused as
+    the backfill of the whole span refuses them."""
     t = lg.turnover(SPAN_START, last_day)
-    b = lg.opening().unionByName(lg.balance_range(last_day, turnover=t))
+    b = lg.opening().unionByName(lg.balance_range(last_day, turnover=t, refuse_until=SPAN_END))
     return b, t
 
 

@@ -81,11 +81,17 @@ class Ledger:
         return bal.opening_balances(self.balances, self.accounts, self.rates, on)
 
     def balance_range(self, end=SPAN_END, opening_date=OPENING_DATE,
-                      turnover: DataFrame | None = None) -> DataFrame:
+                      turnover: DataFrame | None = None, refuse_until=SPAN_END) -> DataFrame:
+        """Backfilled balances from the day after ``opening_date`` to ``end``.
+
+        Accounts are refused as the backfill up to ``refuse_until`` (by
+        default the whole span) refuses them, so a shorter range yields the
+        same rows as the standard mart.
+        """
         start = opening_date + dt.timedelta(days=1)
         t = turnover if turnover is not None else self.turnover(start, end)
         return bal.account_balances(self.opening(opening_date), t, self.accounts, start, end,
-                                    opening_date=opening_date)
+                                    opening_date=opening_date, refuse_until=refuse_until)
 
     def rejected(self, end=SPAN_END, opening_date=OPENING_DATE) -> DataFrame:
         return bal.rejected_accounts(self.opening(opening_date), self.accounts,
