@@ -122,6 +122,7 @@ def rejected_accounts(opening: DataFrame, accounts: DataFrame, start, end) -> Da
 
 def account_balances(opening: DataFrame, turnover: DataFrame, accounts: DataFrame,
                      start, end, opening_date=None, refuse_until=None,
+                     refused: DataFrame | None = None,
                      partitions: int | None = None) -> DataFrame:
     """Closing balances for every valid account-day from ``start`` to ``end``.
 
@@ -129,7 +130,8 @@ def account_balances(opening: DataFrame, turnover: DataFrame, accounts: DataFram
     (``opening_date``, default ``start - 1``). Accounts listed by
     :func:`rejected_accounts` for ``start`` to ``refuse_until`` (default
     ``end``) are left out on every day; a later horizon lets a partial
-    backfill refuse the same accounts as the full one.
+    backfill refuse the same accounts as the full one. ``refused`` gives the
+    refused accounts explicitly instead (for a backfill resumed mid-range).
 
     One shuffle, by account: the version-days, the turnover rows and the
     opening rows are stacked and hash-partitioned on ``account_rk``; the
@@ -141,9 +143,9 @@ def account_balances(opening: DataFrame, turnover: DataFrame, accounts: DataFram
         raise ValueError(f"reversed date range {first} > {last}")
     o = as_date(opening_date) if opening_date is not None else first - dt.timedelta(days=1)
     horizon = as_date(refuse_until) if refuse_until is not None else last
-    refused = broadcast_if_small(
-        rejected_accounts(opening, accounts, first, max(horizon, last))
-        .select(F.col("account_rk").alias("_refused")).distinct())
+    if refused is None:
+        refused = rejected_accounts(opening, accounts, first, max(horizon, last))
+    refused = refused.select(F.col("account_rk").alias("_refused")).distinct()
     accounts = accounts.join(refused, accounts["account_rk"] == refused["_refused"], "left_anti")
     opening = opening.join(refused, opening["account_rk"] == refused["_refused"], "left_anti")
     v = _clipped_versions(accounts, first, last)
