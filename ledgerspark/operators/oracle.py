@@ -1,15 +1,19 @@
 """Independent DuckDB statements of what some queries return, used as test oracles.
 
 Each ``sql/<name>.sql`` file is one SELECT over the raw tables registered
-under their own names. A line ``-- @typed_feeds`` pulls in the shared
-statement of the six loads' typed tables (``sql/typed_feeds.sql``).
+under their own names. Marker lines pull in shared statements: ``-- @typed_feeds``
+the six loads' typed tables and the turnover mart, ``-- @balance_walk`` the
+day-by-day balance walk, ``-- @loan_mart`` the loan-holiday mart at each
+date of a ``snapshot_dates`` table.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-MARKER = "-- @typed_feeds"
+# Shared statements a file may pull in, by marker line.
+INCLUDES = {"-- @typed_feeds": "typed_feeds", "-- @balance_walk": "balance_walk",
+            "-- @loan_mart": "loan_mart"}
 
 
 def _read(name: str) -> str:
@@ -18,12 +22,14 @@ def _read(name: str) -> str:
 
 def names() -> list[str]:
     folder = resources.files(__package__).joinpath("sql")
+    shared = {f"{v}.sql" for v in INCLUDES.values()}
     return sorted(p.name[:-4] for p in folder.iterdir()
-                  if p.name.endswith(".sql") and p.name != "typed_feeds.sql")
+                  if p.name.endswith(".sql") and p.name not in shared)
 
 
 def expected_sql(name: str) -> str:
     text = _read(name)
-    if MARKER in text:
-        text = text.replace(MARKER, _read("typed_feeds"))
+    for marker, shared in INCLUDES.items():
+        if marker in text:
+            text = text.replace(marker, _read(shared))
     return text

@@ -138,7 +138,8 @@ def key_violations(feed: str, df: DataFrame, key_date: str, key_rk: str,
                    ignore: tuple[str, ...] = ("line_no",)) -> DataFrame:
     """Keys sent more than once in a keyed feed, with how many distinct rows."""
     value_cols = [c for c in df.columns if c not in ignore]
-    per_value = df.groupBy(*value_cols).agg(F.count(F.lit(1)).alias("_n"))
+    per_value = df.groupBy(F.col(key_date).alias("_kd"), *value_cols).agg(
+        F.count(F.lit(1)).alias("_n")).withColumn(key_date, F.col("_kd"))
     return (per_value.groupBy(F.col(key_date).alias("key_date"), F.col(key_rk).alias("account_rk"))
             .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_values"))
             .where(F.col("rows") >= 2)

@@ -1,79 +1,43 @@
--- Form 101 for January 2018, each balance counted once: per account its
--- latest version overlapping the month, balances on 2017-12-31 and
--- 2018-01-31 from the standard backfill, and the month's turnover.
+-- Form 101 for January 2018, each balance counted once: per account its latest
+-- version overlapping the month, balances on the day before the month and on its
+-- last day from the standard backfill, and the month's turnover.
 WITH RECURSIVE
 -- @typed_feeds
-, account_days AS (
-    SELECT s.d AS on_date, a.account_rk, a.char_type
-    FROM span_days s JOIN accounts a ON s.d BETWEEN a.data_actual_date AND a.data_actual_end_date
-),
-refused AS (
-    SELECT account_rk FROM account_days GROUP BY on_date, account_rk HAVING count(*) > 1
-    UNION
-    SELECT account_rk FROM opening GROUP BY account_rk HAVING count(*) > 1
-),
-days AS (
-    SELECT d.on_date, d.account_rk, d.char_type,
-           coalesce(t.debet_amount, 0) AS deb, coalesce(t.credit_amount, 0) AS cre,
-           coalesce(t.debet_amount_rub, 0) AS deb_rub, coalesce(t.credit_amount_rub, 0) AS cre_rub
-    FROM account_days d
-    LEFT JOIN turnover t ON t.on_date = d.on_date AND t.account_rk = d.account_rk
-    WHERE d.account_rk NOT IN (SELECT account_rk FROM refused) AND d.on_date <= DATE '2018-01-31'
-),
-walk AS (
-    SELECT d.on_date, d.account_rk,
-           CAST(CASE d.char_type
-                    WHEN 'А' THEN coalesce(o.balance_out_rub, 0) + d.deb_rub - d.cre_rub
-                    WHEN 'П' THEN coalesce(o.balance_out_rub, 0) - d.deb_rub + d.cre_rub
-                    ELSE 0 END AS DECIMAL(23,8)) AS balance_out_rub
-    FROM days d
-    LEFT JOIN opening o ON o.account_rk = d.account_rk AND d.on_date = DATE '2018-01-01'
-    WHERE NOT EXISTS (SELECT 1 FROM days p WHERE p.account_rk = d.account_rk
-                                              AND p.on_date = d.on_date - INTERVAL 1 DAY)
-    UNION ALL
-    SELECT d.on_date, d.account_rk,
-           CAST(CASE d.char_type
-                    WHEN 'А' THEN w.balance_out_rub + d.deb_rub - d.cre_rub
-                    WHEN 'П' THEN w.balance_out_rub - d.deb_rub + d.cre_rub
-                    ELSE 0 END AS DECIMAL(23,8))
-    FROM walk w JOIN days d ON d.account_rk = w.account_rk AND d.on_date = w.on_date + INTERVAL 1 DAY
-),
-balance_rows AS (
-    SELECT on_date, account_rk, balance_out_rub FROM opening
-    UNION ALL
-    SELECT on_date, account_rk, balance_out_rub FROM walk
+-- @balance_walk
+, months AS (
+    SELECT CAST(m AS DATE) AS from_date, CAST(m + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS to_date
+    FROM generate_series(DATE '2018-01-01', DATE '2018-01-01', INTERVAL 1 MONTH) AS g(m)
 ),
 month_accounts AS (
-    SELECT account_rk, substr(account_number, 1, 5) AS ledger_account, char_type AS characteristic,
-           currency_code IN ('810', '643') AS is_rub
-    FROM (SELECT *, row_number() OVER (PARTITION BY account_rk ORDER BY data_actual_date DESC) AS rn
-          FROM accounts
-          WHERE data_actual_date <= DATE '2018-01-31' AND data_actual_end_date >= DATE '2018-01-01')
+    SELECT from_date, to_date, account_rk, substr(account_number, 1, 5) AS ledger_account,
+           char_type AS characteristic, currency_code IN ('810', '643') AS is_rub
+    FROM (SELECT m.from_date, m.to_date, a.*,
+                 row_number() OVER (PARTITION BY m.from_date, a.account_rk ORDER BY a.data_actual_date DESC) AS rn
+          FROM months m JOIN accounts a
+            ON a.data_actual_date <= m.to_date AND a.data_actual_end_date >= m.from_date)
     WHERE rn = 1
 ),
 chapters AS (
-    SELECT code, chapter FROM (
-        SELECT CAST(ledger_account AS VARCHAR) AS code, chapter,
-               row_number() OVER (PARTITION BY ledger_account ORDER BY start_date DESC) AS rn
-        FROM chart WHERE start_date <= DATE '2018-01-31')
+    SELECT to_date, code, chapter FROM (
+        SELECT m.to_date, CAST(c.ledger_account AS VARCHAR) AS code, c.chapter,
+               row_number() OVER (PARTITION BY m.to_date, c.ledger_account ORDER BY c.start_date DESC) AS rn
+        FROM months m JOIN chart c ON c.start_date <= m.to_date)
     WHERE rn = 1
 ),
 per_account AS (
     SELECT m.*, c.chapter,
         (SELECT sum(balance_out_rub) FROM balance_rows b
-          WHERE b.account_rk = m.account_rk AND b.on_date = DATE '2017-12-31') AS balance_in,
+          WHERE b.account_rk = m.account_rk AND b.on_date = m.from_date - INTERVAL 1 DAY) AS balance_in,
         (SELECT sum(balance_out_rub) FROM balance_rows b
-          WHERE b.account_rk = m.account_rk AND b.on_date = DATE '2018-01-31') AS balance_out,
+          WHERE b.account_rk = m.account_rk AND b.on_date = m.to_date) AS balance_out,
         (SELECT sum(debet_amount_rub) FROM turnover t
-          WHERE t.account_rk = m.account_rk
-            AND t.on_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31') AS turn_deb,
+          WHERE t.account_rk = m.account_rk AND t.on_date BETWEEN m.from_date AND m.to_date) AS turn_deb,
         (SELECT sum(credit_amount_rub) FROM turnover t
-          WHERE t.account_rk = m.account_rk
-            AND t.on_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31') AS turn_cre
-    FROM month_accounts m LEFT JOIN chapters c ON c.code = m.ledger_account
+          WHERE t.account_rk = m.account_rk AND t.on_date BETWEEN m.from_date AND m.to_date) AS turn_cre
+    FROM month_accounts m LEFT JOIN chapters c ON c.to_date = m.to_date AND c.code = m.ledger_account
 ),
 sums AS (
-    SELECT chapter, ledger_account, characteristic,
+    SELECT from_date, to_date, chapter, ledger_account, characteristic,
         sum(CASE WHEN is_rub THEN balance_in ELSE 0 END) AS balance_in_rub,
         sum(CASE WHEN NOT is_rub THEN balance_in ELSE 0 END) AS balance_in_val,
         sum(balance_in) AS balance_in_total,
@@ -86,9 +50,9 @@ sums AS (
         sum(CASE WHEN is_rub THEN balance_out ELSE 0 END) AS balance_out_rub,
         sum(CASE WHEN NOT is_rub THEN balance_out ELSE 0 END) AS balance_out_val,
         sum(balance_out) AS balance_out_total
-    FROM per_account GROUP BY chapter, ledger_account, characteristic
+    FROM per_account GROUP BY from_date, to_date, chapter, ledger_account, characteristic
 )
-SELECT DATE '2018-01-01' AS from_date, DATE '2018-01-31' AS to_date, chapter, ledger_account, characteristic,
+SELECT from_date, to_date, chapter, ledger_account, characteristic,
     CAST(balance_in_rub AS DECIMAL(23,8)), CAST(round(balance_in_rub, 2) AS DECIMAL(23,8)),
     CAST(balance_in_val AS DECIMAL(23,8)), CAST(round(balance_in_val, 2) AS DECIMAL(23,8)),
     CAST(balance_in_total AS DECIMAL(23,8)), CAST(round(balance_in_total, 2) AS DECIMAL(23,8)),

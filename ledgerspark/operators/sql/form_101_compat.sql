@@ -1,63 +1,27 @@
--- Form 101 for January 2018 as a plain outer join: every version overlapping
--- the month, every chart row of its code, both balance rows and every
--- turnover row of the month, summed without any reduction first.
+-- Form 101 for January 2018 as a plain outer join: every version overlapping the
+-- month, every chart row of its code, both balance rows and every turnover row of
+-- the month, summed without reducing anything first.
 WITH RECURSIVE
 -- @typed_feeds
-, account_days AS (
-    SELECT s.d AS on_date, a.account_rk, a.char_type
-    FROM span_days s JOIN accounts a ON s.d BETWEEN a.data_actual_date AND a.data_actual_end_date
-),
-refused AS (
-    SELECT account_rk FROM account_days GROUP BY on_date, account_rk HAVING count(*) > 1
-    UNION
-    SELECT account_rk FROM opening GROUP BY account_rk HAVING count(*) > 1
-),
-days AS (
-    SELECT d.on_date, d.account_rk, d.char_type,
-           coalesce(t.debet_amount, 0) AS deb, coalesce(t.credit_amount, 0) AS cre,
-           coalesce(t.debet_amount_rub, 0) AS deb_rub, coalesce(t.credit_amount_rub, 0) AS cre_rub
-    FROM account_days d
-    LEFT JOIN turnover t ON t.on_date = d.on_date AND t.account_rk = d.account_rk
-    WHERE d.account_rk NOT IN (SELECT account_rk FROM refused) AND d.on_date <= DATE '2018-01-31'
-),
-walk AS (
-    SELECT d.on_date, d.account_rk,
-           CAST(CASE d.char_type
-                    WHEN 'А' THEN coalesce(o.balance_out_rub, 0) + d.deb_rub - d.cre_rub
-                    WHEN 'П' THEN coalesce(o.balance_out_rub, 0) - d.deb_rub + d.cre_rub
-                    ELSE 0 END AS DECIMAL(23,8)) AS balance_out_rub
-    FROM days d
-    LEFT JOIN opening o ON o.account_rk = d.account_rk AND d.on_date = DATE '2018-01-01'
-    WHERE NOT EXISTS (SELECT 1 FROM days p WHERE p.account_rk = d.account_rk
-                                              AND p.on_date = d.on_date - INTERVAL 1 DAY)
-    UNION ALL
-    SELECT d.on_date, d.account_rk,
-           CAST(CASE d.char_type
-                    WHEN 'А' THEN w.balance_out_rub + d.deb_rub - d.cre_rub
-                    WHEN 'П' THEN w.balance_out_rub - d.deb_rub + d.cre_rub
-                    ELSE 0 END AS DECIMAL(23,8))
-    FROM walk w JOIN days d ON d.account_rk = w.account_rk AND d.on_date = w.on_date + INTERVAL 1 DAY
-),
-balance_rows AS (
-    SELECT on_date, account_rk, balance_out_rub FROM opening
-    UNION ALL
-    SELECT on_date, account_rk, balance_out_rub FROM walk
+-- @balance_walk
+, months AS (
+    SELECT CAST(m AS DATE) AS from_date, CAST(m + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS to_date
+    FROM generate_series(DATE '2018-01-01', DATE '2018-01-01', INTERVAL 1 MONTH) AS g(m)
 ),
 fanout AS (
-    SELECT substr(a.account_number, 1, 5) AS ledger_account, a.char_type AS characteristic,
-           a.currency_code IN ('810', '643') AS is_rub, c.chapter,
+    SELECT m.from_date, m.to_date, substr(a.account_number, 1, 5) AS ledger_account,
+           a.char_type AS characteristic, a.currency_code IN ('810', '643') AS is_rub, c.chapter,
            bi.balance_out_rub AS balance_in, bo.balance_out_rub AS balance_out,
            t.debet_amount_rub AS turn_deb, t.credit_amount_rub AS turn_cre
-    FROM accounts a
+    FROM months m
+    JOIN accounts a ON a.data_actual_date <= m.to_date AND a.data_actual_end_date >= m.from_date
     LEFT JOIN chart c ON CAST(c.ledger_account AS VARCHAR) = substr(a.account_number, 1, 5)
-    LEFT JOIN balance_rows bi ON bi.account_rk = a.account_rk AND bi.on_date = DATE '2017-12-31'
-    LEFT JOIN balance_rows bo ON bo.account_rk = a.account_rk AND bo.on_date = DATE '2018-01-31'
-    LEFT JOIN turnover t ON t.account_rk = a.account_rk
-                        AND t.on_date BETWEEN DATE '2018-01-01' AND DATE '2018-01-31'
-    WHERE a.data_actual_date <= DATE '2018-01-31' AND a.data_actual_end_date >= DATE '2018-01-01'
+    LEFT JOIN balance_rows bi ON bi.account_rk = a.account_rk AND bi.on_date = m.from_date - INTERVAL 1 DAY
+    LEFT JOIN balance_rows bo ON bo.account_rk = a.account_rk AND bo.on_date = m.to_date
+    LEFT JOIN turnover t ON t.account_rk = a.account_rk AND t.on_date BETWEEN m.from_date AND m.to_date
 ),
 sums AS (
-    SELECT chapter, ledger_account, characteristic,
+    SELECT from_date, to_date, chapter, ledger_account, characteristic,
         sum(CASE WHEN is_rub THEN balance_in ELSE 0 END) AS balance_in_rub,
         sum(CASE WHEN NOT is_rub THEN balance_in ELSE 0 END) AS balance_in_val,
         sum(balance_in) AS balance_in_total,
@@ -70,9 +34,9 @@ sums AS (
         sum(CASE WHEN is_rub THEN balance_out ELSE 0 END) AS balance_out_rub,
         sum(CASE WHEN NOT is_rub THEN balance_out ELSE 0 END) AS balance_out_val,
         sum(balance_out) AS balance_out_total
-    FROM fanout GROUP BY chapter, ledger_account, characteristic
+    FROM fanout GROUP BY from_date, to_date, chapter, ledger_account, characteristic
 )
-SELECT DATE '2018-01-01' AS from_date, DATE '2018-01-31' AS to_date, chapter, ledger_account, characteristic,
+SELECT from_date, to_date, chapter, ledger_account, characteristic,
     CAST(balance_in_rub AS DECIMAL(23,8)), CAST(round(balance_in_rub, 2) AS DECIMAL(23,8)),
     CAST(balance_in_val AS DECIMAL(23,8)), CAST(round(balance_in_val, 2) AS DECIMAL(23,8)),
     CAST(balance_in_total AS DECIMAL(23,8)), CAST(round(balance_in_total, 2) AS DECIMAL(23,8)),

@@ -42,16 +42,15 @@ def day_totals(postings: DataFrame, start=None, end=None) -> DataFrame:
                  F.sum("debit").cast(AMOUNT).alias("debit")))
 
 
-def account_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
-                     start, end) -> DataFrame:
-    """Turnover per day and account between ``start`` and ``end`` (inclusive).
+def convert_totals(totals: DataFrame, accounts: DataFrame, rates: DataFrame,
+                   start, end) -> DataFrame:
+    """Turnover rows from native day totals (see :func:`day_totals`).
 
-    A leg counts once per pair of an account version valid on its date and a
-    rate of that version's currency valid then; with no version, no rate or a
-    NULL rate it counts once at rate 1. Rows whose native credit and debit
-    totals are both 0 are dropped.
+    Each total counts once per pair of an account version valid on its day
+    and a rate of that version's currency valid then; with no version, no
+    rate or a NULL rate it counts once at rate 1. Rows whose native credit
+    and debit totals are both 0 are dropped.
     """
-    totals = day_totals(postings, start, end)
     versions = accounts.select(F.col("account_rk").alias("_a_rk"),
                                F.col("data_actual_date").alias("_a_from"),
                                F.col("data_actual_end_date").alias("_a_to"),
@@ -71,3 +70,14 @@ def account_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
         F.coalesce(F.col("d").cast(MEASURE), zero).alias("debet_amount"),
         F.coalesce(F.col("d_rub").cast(MEASURE), zero).alias("debet_amount_rub"))
         .where((F.col("credit_amount") != 0) | (F.col("debet_amount") != 0)))
+
+
+def account_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
+                     start, end) -> DataFrame:
+    """Turnover per day and account between ``start`` and ``end`` (inclusive).
+
+    Legs are summed per day and account first, then converted: a leg counts
+    once per valid account version and valid rate pair, at rate 1 without
+    one, and rows whose native totals are both 0 are dropped.
+    """
+    return convert_totals(day_totals(postings, start, end), accounts, rates, start, end)

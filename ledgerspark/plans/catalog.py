@@ -53,9 +53,10 @@ def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys sent more than once in the balance and account feeds."""
     from ..functions.dates import parse_feed_date
     lg = Ledger(spark, source_dir)
-    b = (lg.raw("balance_feed").withColumn("on_date", parse_feed_date(F.col("on_date")))
-         .where(F.col("on_date").isNotNull()))
-    return (quality.key_violations("balance_feed", b, "on_date", "account_rk")
+    b = (lg.raw("balance_feed").withColumn("_key_date", parse_feed_date(F.col("on_date")))
+         .where(F.col("_key_date").isNotNull()))
+    return (quality.key_violations("balance_feed", b, "_key_date", "account_rk",
+                                   ignore=("line_no", "_key_date"))
             .unionByName(quality.key_violations("account_versions", lg.raw("account_versions"),
                                                 "data_actual_date", "account_rk")))
 

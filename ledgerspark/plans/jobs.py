@@ -316,15 +316,18 @@ def backfill_balances(marts: Marts, start, end, chunk_days: int = 31,
     return marts.balances().where(F.col("on_date").between(start, end))
 
 
-def restate_late_postings(marts: Marts, late: DataFrame, through, refuse_until=None) -> DataFrame:
+def restate_late_postings(marts: Marts, late: DataFrame, through, first=SPAN_START,
+                          refuse_until=None) -> DataFrame:
     """Apply postings that arrived late.
 
     The late rows are appended to the posting table; turnover is recomputed
-    for exactly the operation days they touch, and balances from the
-    earliest touched day through ``through``.
+    for exactly the operation days (within ``first..through``) they touch,
+    and balances from the earliest touched day through ``through``. The set
+    of touched days is bounded by the length of the span.
     """
-    through = as_date(through)
-    days = sorted(r[0] for r in late.select("oper_date").distinct().collect())
+    through, first = as_date(through), as_date(first)
+    days = sorted(r[0] for r in late.select("oper_date").distinct()
+                  .where(F.col("oper_date").between(first, through)).collect())
     marts.wh.append(POSTINGS.table, late.select(*POSTINGS.targets))
     if not days:
         return marts.balances()
@@ -333,7 +336,5 @@ def restate_late_postings(marts: Marts, late: DataFrame, through, refuse_until=N
         t = account_turnover(postings, marts.accounts, marts.rates, days[0], days[-1])
         run.rows = marts.wh.replace_period(TURNOVER_TABLE, t, "on_date", days[0], days[-1],
                                            days=set(days))
-    first = max(days[0], SPAN_START)
-    if first <= through:
-        marts.build_balances(first, through, refuse_until=refuse_until or through)
+    marts.build_balances(days[0], through, refuse_until=refuse_until or through)
     return marts.balances()

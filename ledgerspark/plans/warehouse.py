@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ..functions.dates import as_date
-from ..session import shared_dir
+from ..session import path_exists, shared_dir
 
 
 # Partition column of period tables: the first day of the month (or the day).
@@ -73,10 +73,9 @@ class Warehouse:
         return f"{self.path(table)}/_log"
 
     def _pointer(self, table: str) -> dict | None:
-        try:
-            log = self.spark.read.json(self._log(table))
-        except Exception:  # no log yet: the table does not exist
+        if not path_exists(self.spark, self._log(table)):
             return None
+        log = self.spark.read.json(self._log(table))
         row = log.orderBy(F.desc("n")).select("n", "pointer").limit(1).collect()
         if not row:
             return None
@@ -188,10 +187,9 @@ class Warehouse:
 
     def _partition_values(self, path: str) -> set[dt.date]:
         """Values of the period partitions present (a file listing, no scan)."""
-        try:
-            files = self.spark.read.schema("_x int").parquet(path).inputFiles()
-        except Exception:  # nothing written yet
+        if not path_exists(self.spark, path):
             return set()
+        files = self.spark.read.schema("_x int").parquet(path).inputFiles()
         found = set()
         for f in files:
             m = re.search(rf"/{PERIOD}=(\d{{4}}-\d{{2}}-\d{{2}})/", f)
@@ -268,10 +266,9 @@ class Warehouse:
         """
         path = self.path(table)
         full = StructType(schema.fields + [StructField(PERIOD, DateType())])
-        try:
-            df = self.spark.read.schema(full).option("basePath", path).parquet(path)
-        except Exception:  # nothing written yet
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(full).option("basePath", path).parquet(path)
         if start is not None:
             lo = as_date(start)
             df = df.where((F.col(PERIOD) >= F.lit(self._period_value(lo)))
@@ -289,7 +286,6 @@ class Warehouse:
          .write.mode("append").parquet(self.path(table)))
 
     def read_rows(self, table: str, schema: StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(self.path(table))
-        except Exception:
+        if not path_exists(self.spark, self.path(table)):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(table))

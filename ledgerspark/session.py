@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC dates, ANSI arithmetic (overflow fails
@@ -36,13 +38,25 @@ def shared_dir(spark: SparkSession) -> str:
 
     Every job keeps its tables, stream checkpoints and exported files below
     it, so that they survive the loss of any executor. The setting is read
-    from the session; a job never invents a machine-local folder.
+    from the session; only a local-mode session without one gets a folder on
+    its own disk, which is the only disk it has.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not path and sc.master.startswith("local"):
+        # A single-machine session has no cluster folder; its own disk is shared.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerspark-"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "
             "executor can reach (for example an HDFS or object-store path)")
     return path.rstrip("/")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, asked of the path's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p))
