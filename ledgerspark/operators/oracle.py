@@ -27,9 +27,13 @@ def names() -> list[str]:
                   if p.name.endswith(".sql") and p.name not in shared)
 
 
-def expected_sql(name: str) -> str:
-    text = _read(name)
+def expand(text: str) -> str:
+    """Replace each shared-statement marker line of ``text`` by the statement."""
     for marker, shared in INCLUDES.items():
         if marker in text:
             text = text.replace(marker, _read(shared))
     return text
+
+
+def expected_sql(name: str) -> str:
+    return expand(_read(name))

@@ -23,7 +23,7 @@ from ..sources import exchange
 from .audit import AuditLog, LoadLog
 from .ledger import OPENING_DATE, SPAN_END, SPAN_START
 from .loads import load_all
-from .warehouse import KeyViolation, Warehouse
+from .warehouse import KeyViolation, Warehouse, observed
 
 TURNOVER_TABLE = "dm_account_turnover_f"
 BALANCE_TABLE = "dm_account_balance_f"
@@ -217,7 +217,7 @@ def refresh_loan_holidays(warehouse: Warehouse, deals: DataFrame, holidays: Data
         obs, F.count(F.lit(1)).alias("n"))
     with AuditLog(warehouse).audited(LOAN_MART) as run:
         warehouse.overwrite(LOAN_MART, mart)
-        run.rows = int(obs.get["n"])
+        run.rows = int(observed(obs).get("n") or 0)
     LoadLog(warehouse).record(LOAN_MART, run.rows)
     return warehouse.read(LOAN_MART)
 

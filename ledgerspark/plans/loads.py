@@ -20,7 +20,7 @@ from ..schemas import FEEDS, POSTINGS, FeedSpec
 from ..sources.conform import resolve
 from ..sources.raw import read_source
 from .audit import AuditLog
-from .warehouse import Warehouse
+from .warehouse import Warehouse, observed
 
 # Typed tables whose files are sorted by a date column, so that Parquet
 # row-group statistics let day-level recomputes skip the other days.
@@ -64,9 +64,10 @@ def load_feed(warehouse: Warehouse, raw: DataFrame, spec: FeedSpec,
         else:
             warehouse.upsert(spec.table, accepted.select(*spec.targets, *keep),
                              list(spec.key), spec.order_by)
-        run.rows = int(acc_obs.get["n"])
+        run.rows = int(observed(acc_obs).get("n") or 0)
         written = warehouse.read(spec.table).count()
-        return LoadResult(seq, spec.label, run.rows, int(rej_obs.get["n"]), written, "SUCCESS")
+        return LoadResult(seq, spec.label, run.rows, int(observed(rej_obs).get("n") or 0),
+                          written, "SUCCESS")
 
 
 def load_all(warehouse: Warehouse, source_dir: str, specs=FEEDS,

@@ -44,6 +44,15 @@ class CheckFailed(RuntimeError):
     """A candidate table failed the check that guards its publication."""
 
 
+def observed(obs: Observation) -> dict:
+    """Metrics of an observation; empty when the optimizer removed the observed
+    plan (an input known to be empty is folded away before it runs)."""
+    try:
+        return dict(obs.get)
+    except Exception:  # no metrics row: the observed input was empty
+        return {}
+
+
 def _stamp() -> str:
     now = dt.datetime.now(dt.timezone.utc)
     return f"{now:%Y%m%d%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -228,9 +237,11 @@ class Warehouse:
             touched = {p for p in existing if self._period_overlaps(p, lo, hi)}
         affected = existing & touched
         new_obs, out_obs = Observation(f"new_{_stamp()}"), Observation(f"out_{_stamp()}")
-        new_rows = df.observe(new_obs, F.count(F.lit(1)).alias("rows"),
-                              F.sum((~replaced).cast("long")).alias("outside"))
-        out = new_rows.where(replaced)
+        # a row outside the replaced days fails the job before anything commits
+        guarded = F.when(replaced, F.col(column)).otherwise(
+            F.raise_error(F.concat(F.lit(f"row outside {lo}..{hi} offered for {table}: "),
+                                   F.col(column).cast("string"))).cast("date"))
+        out = df.withColumn(column, guarded).observe(new_obs, F.count(F.lit(1)).alias("rows"))
         if affected and self.grain == "month":
             old = self.read_period(table, df.schema, column)
             kept = (old.where(self._period(column).isin(sorted(affected)) & ~replaced)
@@ -240,10 +251,8 @@ class Warehouse:
             out_obs, F.collect_set(PERIOD).alias("parts"))
         (out.repartition(PERIOD).sortWithinPartitions(column).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).parquet(path))
-        stats = new_obs.get
-        if stats.get("outside"):
-            raise ValueError(f"{stats['outside']} rows outside {lo}..{hi} offered for {table}")
-        filled = set(out_obs.get.get("parts") or [])
+        stats = observed(new_obs)
+        filled = set(observed(out_obs).get("parts") or [])
         empty = self.spark.createDataFrame([], df.schema)
         for part in sorted(affected - filled):
             empty.write.mode("overwrite").parquet(f"{path}/{PERIOD}={part.isoformat()}")
