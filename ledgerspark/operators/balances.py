@@ -120,10 +120,32 @@ def rejected_accounts(opening: DataFrame, accounts: DataFrame, start, end) -> Da
     return overlap.unionByName(several)
 
 
+def _segments(versions: DataFrame) -> DataFrame:
+    """Each version with the bounds of its segment, per account.
+
+    A segment is a chain of consecutive versions of a known type: a version
+    starts a new one when its type is unknown, or when the previous version
+    has an unknown type or does not end the day before. Versions of an
+    unknown type are segments of their own whose balance is 0. Output: the
+    version columns plus known, seg_lo, seg_hi.
+    """
+    w = Window.partitionBy("account_rk").orderBy("lo")
+    known = F.col("char_type").isin(ASSET, LIABILITY)
+    v = (versions.withColumn("known", known)
+         .withColumn("_start", ~F.col("known")
+                     | F.coalesce(~F.lag("known").over(w), F.lit(True))
+                     | F.coalesce(F.lag("hi").over(w) != F.date_sub("lo", 1), F.lit(True)))
+         .withColumn("_seg", F.sum(F.col("_start").cast("int")).over(
+             w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    seg_w = Window.partitionBy("account_rk", "_seg")
+    return (v.withColumn("seg_lo", F.min("lo").over(seg_w))
+            .withColumn("seg_hi", F.max("hi").over(seg_w))
+            .drop("_start", "_seg"))
+
+
 def account_balances(opening: DataFrame, turnover: DataFrame, accounts: DataFrame,
                      start, end, opening_date=None, refuse_until=None,
-                     refused: DataFrame | None = None,
-                     partitions: int | None = None) -> DataFrame:
+                     refused: DataFrame | None = None, at_dates=None) -> DataFrame:
     """Closing balances for every valid account-day from ``start`` to ``end``.
 
     ``opening`` holds the balance rows of the day before ``start``
@@ -132,11 +154,16 @@ def account_balances(opening: DataFrame, turnover: DataFrame, accounts: DataFram
     ``end``) are left out on every day; a later horizon lets a partial
     backfill refuse the same accounts as the full one. ``refused`` gives the
     refused accounts explicitly instead (for a backfill resumed mid-range).
-
-    One shuffle, by account: the version-days, the turnover rows and the
-    opening rows are stacked and hash-partitioned on ``account_rk``; the
-    per-day aggregation and every window then reuse that partitioning. Each
-    window partition holds one account's days, bounded by the range length.
+    ``at_dates`` limits the output to those dates (for month-end reports).
+
+    The balance only changes on turnover days and at segment starts, so the
+    running sums are taken over those sparse points alone: per account and
+    segment, each point carries the balance from its day up to the day
+    before the next point, and the days of that interval are generated from
+    it. The only shuffle is by account over the points (segment starts plus
+    turnover rows); the account-days themselves are produced by a narrow
+    ``explode`` and never sorted. A busy account has at most one point per
+    day, so no group outgrows the length of the range.
     """
     first, last = as_date(start), as_date(end)
     if first > last:
@@ -148,61 +175,48 @@ def account_balances(opening: DataFrame, turnover: DataFrame, accounts: DataFram
     refused = refused.select(F.col("account_rk").alias("_refused")).distinct()
     accounts = accounts.join(refused, accounts["account_rk"] == refused["_refused"], "left_anti")
     opening = opening.join(refused, opening["account_rk"] == refused["_refused"], "left_anti")
-    v = _clipped_versions(accounts, first, last)
-    days = v.select("account_rk", F.explode(F.sequence("lo", "hi")).alias("on_date"),
-                    "char_type")
-    null_m = F.lit(None).cast(MEASURE)
-    open_rows = opening.select(
-        "account_rk", F.lit(o).alias("on_date"), F.lit(None).cast("string").alias("char_type"),
-        F.lit(0).alias("n_ver"), F.lit(1).alias("n_open"),
-        F.coalesce(F.col("balance_out").cast(MEASURE), _zero()).alias("deb"),
-        null_m.alias("cre"),
-        F.coalesce(F.col("balance_out_rub").cast(MEASURE), _zero()).alias("deb_rub"),
-        null_m.alias("cre_rub"))
-    day_rows = days.select(
-        "account_rk", "on_date", "char_type", F.lit(1).alias("n_ver"), F.lit(0).alias("n_open"),
-        null_m.alias("deb"), null_m.alias("cre"), null_m.alias("deb_rub"), null_m.alias("cre_rub"))
-    turn_rows = turnover.where(
-        (F.col("on_date") >= F.lit(first)) & (F.col("on_date") <= F.lit(last))
-    ).select(
-        "account_rk", "on_date", F.lit(None).cast("string").alias("char_type"),
-        F.lit(0).alias("n_ver"), F.lit(0).alias("n_open"),
-        F.col("debet_amount").cast(MEASURE).alias("deb"),
-        F.col("credit_amount").cast(MEASURE).alias("cre"),
-        F.col("debet_amount_rub").cast(MEASURE).alias("deb_rub"),
-        F.col("credit_amount_rub").cast(MEASURE).alias("cre_rub"))
-    stacked = open_rows.unionByName(day_rows).unionByName(turn_rows)
-    stacked = (stacked.repartition(partitions, "account_rk") if partitions
-               else stacked.repartition("account_rk"))
-    per_day = (stacked.groupBy("account_rk", "on_date").agg(
-        F.sum("n_ver").alias("n_ver"), F.sum("n_open").alias("n_open"),
-        F.max("char_type").alias("char_type"),
-        F.sum("deb").cast(MEASURE).alias("deb"), F.sum("cre").cast(MEASURE).alias("cre"),
-        F.sum("deb_rub").cast(MEASURE).alias("deb_rub"),
-        F.sum("cre_rub").cast(MEASURE).alias("cre_rub")))
-    acct_w = Window.partitionBy("account_rk")
-    rows = per_day.where(((F.col("on_date") == F.lit(o)) & (F.col("n_open") > 0))
-                         | ((F.col("on_date") > F.lit(o)) & (F.col("n_ver") > 0)))
-    is_open = F.col("on_date") == F.lit(o)
-    t = F.col("char_type")
-    known = is_open | t.isin(ASSET, LIABILITY)
-    delta = F.when(is_open, F.col("deb")).otherwise(signed(t, F.col("deb"), F.col("cre")))
-    delta_rub = F.when(is_open, F.col("deb_rub")).otherwise(
-        signed(t, F.col("deb_rub"), F.col("cre_rub")))
-    order_w = acct_w.orderBy("on_date")
-    rows = (rows.withColumn("_known", known)
-            .withColumn("_delta", delta).withColumn("_delta_rub", delta_rub)
-            .withColumn("_start", (~F.col("_known"))
-                        | F.coalesce(~F.lag("_known").over(order_w), F.lit(True))
-                        | F.coalesce(F.lag("on_date").over(order_w) != F.date_sub("on_date", 1),
-                                     F.lit(True)))
-            .withColumn("_seg", F.sum(F.col("_start").cast("int")).over(
-                order_w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    seg_w = (Window.partitionBy("account_rk", "_seg").orderBy("on_date")
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    bal = F.when(F.col("_known"), F.sum("_delta").over(seg_w)).otherwise(_zero())
-    bal_rub = F.when(F.col("_known"), F.sum("_delta_rub").over(seg_w)).otherwise(_zero())
-    return (rows.select("on_date", "account_rk", bal.cast(MEASURE).alias("balance_out"),
-                        bal_rub.cast(MEASURE).alias("balance_out_rub"))
-            .where(F.col("on_date") > F.lit(o))
-            .select("on_date", "account_rk", "balance_out", "balance_out_rub"))
+
+    versions = _segments(_clipped_versions(accounts, first, last))
+    segs = versions.select("account_rk", "seg_lo", "seg_hi", "known").distinct()
+    base = opening.groupBy("account_rk").agg(
+        F.sum(F.coalesce(F.col("balance_out").cast(MEASURE), _zero())).alias("_b"),
+        F.sum(F.coalesce(F.col("balance_out_rub").cast(MEASURE), _zero())).alias("_b_rub"))
+    first_day = o + dt.timedelta(days=1)
+    starts = (segs.where("known").join(base, "account_rk", "left")
+              .select("account_rk", "seg_lo", "seg_hi", F.col("seg_lo").alias("on_date"),
+                      F.when(F.col("seg_lo") == F.lit(first_day), F.coalesce("_b", _zero()))
+                      .otherwise(_zero()).alias("delta"),
+                      F.when(F.col("seg_lo") == F.lit(first_day), F.coalesce("_b_rub", _zero()))
+                      .otherwise(_zero()).alias("delta_rub")))
+    t = turnover.where((F.col("on_date") >= F.lit(first)) & (F.col("on_date") <= F.lit(last)))
+    typed = versions.where("known").select(F.col("account_rk").alias("_v_rk"), "lo", "hi",
+                                           "char_type", "seg_lo", "seg_hi")
+    moves = (t.join(typed, (t["account_rk"] == typed["_v_rk"]) & (t["on_date"] >= typed["lo"])
+                    & (t["on_date"] <= typed["hi"]))
+             .select("account_rk", "seg_lo", "seg_hi", "on_date",
+                     signed(F.col("char_type"), F.col("debet_amount"), F.col("credit_amount"))
+                     .alias("delta"),
+                     signed(F.col("char_type"), F.col("debet_amount_rub"),
+                            F.col("credit_amount_rub")).alias("delta_rub")))
+    # one shuffle by account serves the per-day sum and the running window
+    points = (starts.unionByName(moves).repartition("account_rk")
+              .groupBy("account_rk", "seg_lo", "seg_hi", "on_date")
+              .agg(F.sum("delta").alias("delta"), F.sum("delta_rub").alias("delta_rub")))
+    w = Window.partitionBy("account_rk", "seg_lo").orderBy("on_date")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = points.select(
+        "account_rk", F.col("on_date").alias("span_lo"),
+        F.coalesce(F.date_sub(F.lead("on_date").over(w), 1), F.col("seg_hi")).alias("span_hi"),
+        F.sum("delta").over(running).cast(MEASURE).alias("balance_out"),
+        F.sum("delta_rub").over(running).cast(MEASURE).alias("balance_out_rub"))
+    zeros = segs.where(~F.col("known")).select(
+        "account_rk", F.col("seg_lo").alias("span_lo"), F.col("seg_hi").alias("span_hi"),
+        _zero().alias("balance_out"), _zero().alias("balance_out_rub"))
+    spans = spans.unionByName(zeros)
+    if at_dates is None:
+        days = F.sequence("span_lo", "span_hi")
+    else:
+        wanted = F.array(*[F.lit(as_date(d)) for d in sorted(set(at_dates))])
+        days = F.filter(wanted, lambda d: (d >= F.col("span_lo")) & (d <= F.col("span_hi")))
+    return spans.select(F.explode(days).alias("on_date"), "account_rk", "balance_out",
+                        "balance_out_rub")

@@ -242,7 +242,7 @@ def ledger_balances_at(spark: SparkSession, source_dir: str,
                        on=dt.date(2018, 12, 31)) -> DataFrame:
     lg = Ledger(spark, source_dir)
     on = as_date(on)
-    return form101.ledger_balances_at(lg.balance_range(on), lg.accounts, on)
+    return form101.ledger_balances_at(lg.balance_range(on, at_dates=[on]), lg.accounts, on)
 
 
 def currency_split(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -250,34 +250,37 @@ def currency_split(spark: SparkSession, source_dir: str) -> DataFrame:
     return form101.currency_split(lg.turnover(), lg.accounts)
 
 
-def _form_101_inputs(lg: Ledger, last_day: dt.date):
-    """Turnover and balance rows up to ``last_day``; accounts are refused as
-    the backfill of the whole span refuses them."""
+def _form_101_inputs(lg: Ledger, report_dates):
+    """Turnover up to the last reported month end, and the balance rows the
+    reports read: the opening rows and the balances at each month end.
+    Accounts are refused as the backfill of the whole span refuses them."""
+    periods = [report_period(r) for r in report_dates]
+    last_day = max(p[1] for p in periods)
     t = lg.turnover(SPAN_START, last_day)
-    b = lg.opening().unionByName(lg.balance_range(last_day, turnover=t, refuse_until=SPAN_END))
+    ends = [p[1] for p in periods] + [p[0] - dt.timedelta(days=1) for p in periods]
+    b = lg.opening().unionByName(lg.balance_range(last_day, turnover=t, refuse_until=SPAN_END,
+                                                  at_dates=ends))
     return b, t
 
 
 def form_101(spark: SparkSession, source_dir: str, report_date=REPORT_DATE) -> DataFrame:
     lg = Ledger(spark, source_dir)
-    _, last = report_period(report_date)
-    b, t = _form_101_inputs(lg, last)
+    b, t = _form_101_inputs(lg, [report_date])
     return form101.form_101(lg.accounts, lg.chart, b, t, report_date)
 
 
 def form_101_compat(spark: SparkSession, source_dir: str, report_date=REPORT_DATE) -> DataFrame:
     lg = Ledger(spark, source_dir)
-    _, last = report_period(report_date)
-    b, t = _form_101_inputs(lg, last)
+    b, t = _form_101_inputs(lg, [report_date])
     return form101.form_101_compat(lg.accounts, lg.chart, b, t, report_date)
 
 
 def form_101_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Form 101 for every month of the posting span, in one job."""
     lg = Ledger(spark, source_dir)
-    b, t = _form_101_inputs(lg, SPAN_END)
-    return form101.form_101_months(lg.accounts, lg.chart, b, t,
-                                   form101.report_dates_between(SPAN_START, SPAN_END))
+    dates = form101.report_dates_between(SPAN_START, SPAN_END)
+    b, t = _form_101_inputs(lg, dates)
+    return form101.form_101_months(lg.accounts, lg.chart, b, t, dates)
 
 
 def trial_balance_check(spark: SparkSession, source_dir: str) -> DataFrame:

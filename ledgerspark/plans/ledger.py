@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ..operators import balances as bal
 from ..operators import feeds
 from ..operators.turnover import account_turnover
-from ..sources.raw import read_source
+from ..sources.raw import read_source, spread
 
 # Business calendar of the warehouse: the opening snapshot, the posting span,
 # the default report date and the default as-of date of the loan mart.
@@ -34,7 +34,9 @@ class Ledger:
         self.source_dir = source_dir
 
     def raw(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.source_dir, name)
+        df = read_source(self.spark, self.source_dir, name)
+        # the fact feed is the only one whose parsing is worth spreading
+        return spread(df) if name == "posting_feed" else df
 
     @cached_property
     def postings(self) -> DataFrame:
@@ -81,17 +83,19 @@ class Ledger:
         return bal.opening_balances(self.balances, self.accounts, self.rates, on)
 
     def balance_range(self, end=SPAN_END, opening_date=OPENING_DATE,
-                      turnover: DataFrame | None = None, refuse_until=SPAN_END) -> DataFrame:
+                      turnover: DataFrame | None = None, refuse_until=SPAN_END,
+                      at_dates=None) -> DataFrame:
         """Backfilled balances from the day after ``opening_date`` to ``end``.
 
         Accounts are refused as the backfill up to ``refuse_until`` (by
         default the whole span) refuses them, so a shorter range yields the
-        same rows as the standard mart.
+        same rows as the standard mart. ``at_dates`` keeps only those days.
         """
         start = opening_date + dt.timedelta(days=1)
         t = turnover if turnover is not None else self.turnover(start, end)
         return bal.account_balances(self.opening(opening_date), t, self.accounts, start, end,
-                                    opening_date=opening_date, refuse_until=refuse_until)
+                                    opening_date=opening_date, refuse_until=refuse_until,
+                                    at_dates=at_dates)
 
     def rejected(self, end=SPAN_END, opening_date=OPENING_DATE) -> DataFrame:
         return bal.rejected_accounts(self.opening(opening_date), self.accounts,

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ..functions.dates import as_date
-from ..session import path_exists, shared_dir
+from ..session import path_exists, shared_dir, write_new_file
 
 
 # Partition column of period tables: the first day of the month (or the day).
@@ -290,11 +290,22 @@ class Warehouse:
     # small append-only logs ------------------------------------------------------
 
     def append_rows(self, table: str, rows: list[tuple], schema: StructType) -> None:
-        """Append a few rows to an append-only log table."""
-        (self.spark.createDataFrame(rows, schema).coalesce(1)
-         .write.mode("append").parquet(self.path(table)))
+        """Append a few driver-side rows (audit events, progress marks) to a log.
+
+        Each call creates one new JSON-lines file through the table path's
+        file system, never touching earlier files; no Spark job is needed for
+        a handful of rows.
+        """
+        lines = []
+        for row in rows:
+            rec = {}
+            for field, value in zip(schema.names, row):
+                rec[field] = value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else value
+            lines.append(json.dumps(rec, ensure_ascii=False))
+        write_new_file(self.spark, f"{self.path(table)}/{_stamp()}.json",
+                       ("\n".join(lines) + "\n").encode("utf-8"))
 
     def read_rows(self, table: str, schema: StructType) -> DataFrame:
         if not path_exists(self.spark, self.path(table)):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        return self.spark.read.schema(schema).json(self.path(table))

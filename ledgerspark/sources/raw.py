@@ -16,3 +16,17 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def read_sources(spark: SparkSession, source_dir: str, names=LEDGER_FEEDS) -> dict[str, DataFrame]:
     return {n: read_source(spark, source_dir, n) for n in names}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan that arrives in fewer splits than the cluster has cores a
+    round-robin spread over all of them.
+
+    A large table arrives in many splits and is returned untouched; only a
+    small file (one or two row groups) pays the shuffle, so its parsing and
+    validation do not run on one or two cores while the others idle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores and cores > 1:
+        return df.repartition(cores)
+    return df
