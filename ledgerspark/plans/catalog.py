@@ -290,3 +290,16 @@ def trial_balance_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def turnover_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     lg = Ledger(spark, source_dir)
     return quality.turnover_reconciliation(lg.postings, lg.turnover(), SPAN_START, SPAN_END)
+
+
+def backfill_refused_accounts(spark: SparkSession, source_dir: str, end=SPAN_END) -> DataFrame:
+    """Accounts the standard balance backfill leaves out, with the reason:
+    two versions valid on one day of the span, or several opening rows."""
+    return Ledger(spark, source_dir).rejected(as_date(end))
+
+
+def month_end_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Closing balances of every account at each month end of the span,
+    without materialising the other days."""
+    lg = Ledger(spark, source_dir)
+    return lg.balance_range(SPAN_END, at_dates=month_ends(SPAN_START, SPAN_END))
