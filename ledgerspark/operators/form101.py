@@ -24,12 +24,23 @@ def _month_frame(spark, periods) -> DataFrame:
         [(f, t) for f, t in periods], "from_date date, to_date date")
 
 
-def _account_months(accounts: DataFrame, months: DataFrame) -> DataFrame:
-    """Every account version overlapping each month (months are broadcast)."""
-    return accounts.join(
-        F.broadcast(months),
-        (accounts["data_actual_date"] <= months["to_date"])
-        & (accounts["data_actual_end_date"] >= months["from_date"]))
+def _month_array(periods) -> Column:
+    return F.array(*[F.struct(F.lit(f).alias("from_date"), F.lit(t).alias("to_date"))
+                     for f, t in periods])
+
+
+def _account_months(accounts: DataFrame, periods) -> DataFrame:
+    """Every account version paired with each reported month it overlaps.
+
+    The months are a short literal list, so each version is expanded in
+    place (a narrow explode) rather than joined.
+    """
+    frm, to = F.col("data_actual_date"), F.col("data_actual_end_date")
+    hits = F.filter(_month_array(periods),
+                    lambda m: (frm <= m["to_date"]) & (to >= m["from_date"]))
+    return (accounts.withColumn("_m", F.explode(hits))
+            .withColumn("from_date", F.col("_m.from_date"))
+            .withColumn("to_date", F.col("_m.to_date")).drop("_m"))
 
 
 def _balance_at(balances: DataFrame, months: DataFrame, which: str) -> DataFrame:
@@ -40,10 +51,11 @@ def _balance_at(balances: DataFrame, months: DataFrame, which: str) -> DataFrame
             .select("from_date", "account_rk", "balance_out_rub"))
 
 
-def _month_turnover(turnover: DataFrame, months: DataFrame) -> DataFrame:
-    m = F.broadcast(months)
-    return (turnover.join(m, (turnover["on_date"] >= m["from_date"])
-                          & (turnover["on_date"] <= m["to_date"]))
+def _month_turnover(turnover: DataFrame, periods) -> DataFrame:
+    """Turnover rows of the reported months, tagged with their month."""
+    starts = sorted({f for f, _ in periods})
+    return (turnover.withColumn("from_date", F.trunc("on_date", "month"))
+            .where(F.col("from_date").isin(starts))
             .select("from_date", "account_rk", "debet_amount_rub", "credit_amount_rub"))
 
 
@@ -91,8 +103,9 @@ def form_101_months(accounts: DataFrame, chart: DataFrame, balances: DataFrame,
     row per account and month before the join, so no balance is repeated.
     """
     spark = accounts.sparkSession
-    months = _month_frame(spark, _months(report_dates))
-    am = _account_months(accounts, months)
+    periods = _months(report_dates)
+    months = _month_frame(spark, periods)
+    am = _account_months(accounts, periods)
     latest = (am.groupBy("from_date", "to_date", "account_rk")
               .agg(F.max_by(F.struct("account_number", "char_type", "currency_code"),
                             "data_actual_date").alias("_v"))
@@ -100,15 +113,17 @@ def form_101_months(accounts: DataFrame, chart: DataFrame, balances: DataFrame,
                       ledger_code("_v.account_number").alias("ledger_account"),
                       F.col("_v.char_type").alias("characteristic"),
                       is_rouble("_v.currency_code").alias("_is_rub")))
+    ends = F.array(*[F.lit(t) for t in sorted({t for _, t in periods})])
     codes = _chart_codes(chart)
-    chap = (F.broadcast(months.select("to_date")).join(codes, codes["start_date"] <= F.col("to_date"))
-            .groupBy(F.col("to_date").alias("_c_to"), "_code")
+    chap = (codes.withColumn("_c_to", F.explode(
+                F.filter(ends, lambda t: F.col("start_date") <= t)))
+            .groupBy("_c_to", "_code")
             .agg(F.max_by("chapter", "start_date").alias("chapter")))
     bal_in = (_balance_at(balances, months, "in").groupBy("from_date", "account_rk")
               .agg(F.sum("balance_out_rub").cast(MEASURE).alias("balance_in")))
     bal_out = (_balance_at(balances, months, "out").groupBy("from_date", "account_rk")
                .agg(F.sum("balance_out_rub").cast(MEASURE).alias("balance_out")))
-    turn = (_month_turnover(turnover, months).groupBy("from_date", "account_rk")
+    turn = (_month_turnover(turnover, periods).groupBy("from_date", "account_rk")
             .agg(F.sum("debet_amount_rub").cast(MEASURE).alias("turn_deb"),
                  F.sum("credit_amount_rub").cast(MEASURE).alias("turn_cre")))
     rows = (latest
@@ -150,8 +165,9 @@ def form_101_compat(accounts: DataFrame, chart: DataFrame, balances: DataFrame,
     the other joins would have paired it with (at least one each).
     """
     spark = accounts.sparkSession
-    months = _month_frame(spark, [report_period(report_date)])
-    am = _account_months(accounts, months).select(
+    periods = [report_period(report_date)]
+    months = _month_frame(spark, periods)
+    am = _account_months(accounts, periods).select(
         "from_date", "to_date", "account_rk",
         ledger_code().alias("ledger_account"), F.col("char_type").alias("characteristic"),
         is_rouble("currency_code").alias("_is_rub"))
@@ -161,7 +177,7 @@ def form_101_compat(accounts: DataFrame, chart: DataFrame, balances: DataFrame,
     bal_out = (_balance_at(balances, months, "out").groupBy("from_date", "account_rk")
                .agg(F.sum("balance_out_rub").cast(MEASURE).alias("bo"),
                     F.count(F.lit(1)).alias("n_bo")))
-    turn = (_month_turnover(turnover, months).groupBy("from_date", "account_rk")
+    turn = (_month_turnover(turnover, periods).groupBy("from_date", "account_rk")
             .agg(F.sum("debet_amount_rub").cast(MEASURE).alias("td"),
                  F.sum("credit_amount_rub").cast(MEASURE).alias("tc"),
                  F.count(F.lit(1)).alias("n_t")))

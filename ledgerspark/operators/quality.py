@@ -75,18 +75,36 @@ def overlapping_pairs(versions: DataFrame, key: str, start: str, end: str,
                       source: str) -> DataFrame:
     """Ordered pairs of versions of one key whose periods overlap.
 
-    A self join on the key, which stays bounded because a key has few
-    versions; rows are first reduced to the key and the period.
+    Work is proportional to the pairs found, not to all pairs of a key:
+    versions are ranked by start within their key, and for each version the
+    rank of the last version starting by its end is found with one running
+    maximum over starts and ends together. Each version is then exploded
+    into exactly the ranks of the later versions it overlaps, and those are
+    fetched by an equi-join on (key, rank). Starts are unique per key (they
+    are part of the key), so rank order is start order.
     """
     v = versions.where(F.col(end).isNotNull()).select(
         F.col(key).alias("key_rk"), F.col(start).alias("f"), F.col(end).alias("t"))
-    a, b = v.alias("a"), v.alias("b")
-    j = a.join(b, (F.col("a.key_rk") == F.col("b.key_rk")) & (F.col("a.f") < F.col("b.f"))
-               & (F.col("b.f") <= F.col("a.t")))
-    return j.select(F.lit(source).alias("source"), F.col("a.key_rk").alias("key_rk"),
-                    F.col("a.f").alias("first_from"), F.col("b.f").alias("second_from"),
-                    (F.datediff(F.least("a.t", "b.t"), F.col("b.f")) + 1).cast("int")
-                    .alias("overlap_days"))
+    ranked = v.withColumn("rank", F.row_number().over(
+        Window.partitionBy("key_rk").orderBy("f")))
+    events = (ranked.select("key_rk", F.col("f").alias("d"), F.lit(0).alias("kind"),
+                            "rank", F.lit(None).cast("date").alias("f"),
+                            F.lit(None).cast("date").alias("t"))
+              .unionByName(ranked.select("key_rk", F.col("t").alias("d"), F.lit(1).alias("kind"),
+                                         "rank", "f", "t")))
+    sweep = Window.partitionBy("key_rk").orderBy("d", "kind").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    last = (events.withColumn("_last", F.max(F.when(F.col("kind") == 0, F.col("rank"))).over(sweep))
+            .where(F.col("kind") == 1)
+            .where(F.col("_last") > F.col("rank")))
+    firsts = last.select("key_rk", F.col("f").alias("first_from"), F.col("t").alias("first_to"),
+                         F.explode(F.sequence(F.col("rank") + 1, F.col("_last"))).alias("rank"))
+    seconds = ranked.select("key_rk", "rank", F.col("f").alias("second_from"),
+                            F.col("t").alias("second_to"))
+    j = firsts.join(seconds, ["key_rk", "rank"])
+    return j.select(F.lit(source).alias("source"), "key_rk", "first_from", "second_from",
+                    (F.datediff(F.least("first_to", "second_to"), F.col("second_from")) + 1)
+                    .cast("int").alias("overlap_days"))
 
 
 def overlapping_versions(accounts: DataFrame, rates: DataFrame) -> DataFrame:
@@ -97,12 +115,14 @@ def overlapping_versions(accounts: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def ledger_type_conflicts(accounts: DataFrame, first_month, last_month) -> DataFrame:
-    spark = accounts.sparkSession
-    months = spark.createDataFrame(
-        [(m, (m.replace(day=28) + dt.timedelta(days=4)).replace(day=1) - dt.timedelta(days=1))
-         for m in month_starts(first_month, last_month)], "month_start date, month_end date")
-    j = accounts.join(F.broadcast(months), (accounts["data_actual_date"] <= months["month_end"])
-                      & (accounts["data_actual_end_date"] >= months["month_start"]))
+    months = F.array(*[
+        F.struct(F.lit(m).alias("s"),
+                 F.lit((m.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+                       - dt.timedelta(days=1)).alias("e"))
+        for m in month_starts(first_month, last_month)])
+    frm, to = F.col("data_actual_date"), F.col("data_actual_end_date")
+    j = accounts.withColumn("month_start", F.explode(F.transform(
+        F.filter(months, lambda m: (frm <= m["e"]) & (to >= m["s"])), lambda m: m["s"])))
     return (j.groupBy("month_start", ledger_code().alias("ledger_account"))
             .agg(F.count_distinct("char_type").cast("int").alias("types"),
                  F.count_distinct("account_rk").alias("accounts"))

@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 
 def row_counts(**tables: DataFrame) -> DataFrame:
-    """One row holding the row count of each named table (``<name>`` columns)."""
-    parts = [df.agg(F.count(F.lit(1)).alias(name)) for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.crossJoin(p)  # one-row aggregates: a 1 x 1 product
-    return out
+    """One row holding the row count of each named table (``<name>`` columns).
+
+    The counts are stacked as (name, n) rows and pivoted into one row.
+    """
+    names = list(tables)
+    stacked = None
+    for name, df in tables.items():
+        part = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n")
+        stacked = part if stacked is None else stacked.unionByName(part)
+    wide = stacked.groupBy().pivot("name", names).agg(F.first("n"))
+    return wide.select(*[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in names])
 
 
 def orphan_counts(deals: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -28,15 +33,23 @@ def orphan_counts(deals: DataFrame, holidays: DataFrame) -> DataFrame:
 
 
 def missing_from_mart(holidays: DataFrame, mart: DataFrame, limit: int = 100) -> DataFrame:
-    """Holiday rows whose deal is NOT IN the mart (SQL's null-aware semantics).
-
-    Spark plans ``NOT IN`` as a null-aware anti join: one NULL key in the mart
-    empties the result, and a NULL source key qualifies only when the mart is
-    empty. The mart side is reduced to its distinct keys first. ``limit`` is
-    the report's page size; the rows are ordered so the page is stable.
+    """Holiday rows whose deal is NOT IN the mart, with SQL's null-aware semantics.
+
+    One NULL key in the mart empties the result; a NULL holiday key
+    qualifies only when the mart is empty; otherwise a row qualifies when
+    its non-NULL key is absent from the mart. Two counts over the mart decide
+    the case, and the general case is an ordinary anti join on the key, so
+    the plan never needs a nested-loop join, however large the mart.
+    ``limit`` is the report's page size; rows are ordered so the page is stable.
     """
-    spark = holidays.sparkSession
-    keys = mart.select(F.col("deal_rk").alias("mart_deal_rk")).distinct()
-    out = spark.sql("SELECT * FROM {h} WHERE deal_rk NOT IN (SELECT mart_deal_rk FROM {k})",
-                    h=holidays, k=keys)
+    stats = mart.agg(F.count(F.lit(1)).alias("n"),
+                     F.count(F.when(F.col("deal_rk").isNull(), 1)).alias("nulls")).first()
+    if stats["nulls"]:
+        out = holidays.limit(0)
+    elif stats["n"] == 0:
+        out = holidays
+    else:
+        keys = mart.select(F.col("deal_rk").alias("_mart_rk")).distinct()
+        out = (holidays.where(F.col("deal_rk").isNotNull())
+               .join(keys, F.col("deal_rk") == F.col("_mart_rk"), "left_anti"))
     return out.orderBy(*holidays.columns).limit(limit)

@@ -212,11 +212,11 @@ def form_101_roundtrip(spark: SparkSession, source_dir: str,
     mismatched = (j.select(F.coalesce(a["count"], F.lit(0)).alias("x"),
                            F.coalesce(b["count"], F.lit(0)).alias("y"))
                   .agg(F.coalesce(F.sum(F.abs(F.col("x") - F.col("y"))), F.lit(0)).alias("m")))
-    counts = (exported.agg(F.count(F.lit(1)).alias("exported_rows"))
-              .crossJoin(copy.agg(F.count(F.lit(1)).alias("imported_rows")))
-              .crossJoin(mismatched))
+    from ..operators.reconcile import row_counts
+    counts = row_counts(exported_rows=exported, imported_rows=copy)
+    m = int(mismatched.first()["m"])
     return counts.select("exported_rows", "imported_rows",
-                         F.col("m").cast("long").alias("mismatched_rows"),
+                         F.lit(m).cast("long").alias("mismatched_rows"),
                          F.lit(not imported).alias("import_failed"))
 
 
