@@ -249,7 +249,13 @@ class Warehouse:
             out = out.unionByName(kept)
         out = out.withColumn(PERIOD, self._period(column)).observe(
             out_obs, F.collect_set(PERIOD).alias("parts"))
-        (out.repartition(PERIOD).sortWithinPartitions(column).write.mode("overwrite")
+        # each partition is written by several tasks when the cluster has
+        # more shuffle partitions than the period has months (or days)
+        spread = max(1, self._shuffle_partitions() // max(1, self._period_count(lo, hi)))
+        keys = [F.col(PERIOD)]
+        if spread > 1:
+            keys.append(F.pmod(F.xxhash64(*df.columns), F.lit(spread)))
+        (out.repartition(*keys).sortWithinPartitions(column).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).parquet(path))
         stats = observed(new_obs)
         filled = set(observed(out_obs).get("parts") or [])
@@ -258,6 +264,14 @@ class Warehouse:
             empty.write.mode("overwrite").parquet(f"{path}/{PERIOD}={part.isoformat()}")
         return int(stats.get("rows") or 0)
 
+    def _shuffle_partitions(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+    def _period_count(self, lo: dt.date, hi: dt.date) -> int:
+        if self.grain == "month":
+            return (hi.year - lo.year) * 12 + hi.month - lo.month + 1
+        return (hi - lo).days + 1
+
     def _period_value(self, d: dt.date) -> dt.date:
         return d.replace(day=1) if self.grain == "month" else d
 
