@@ -145,6 +145,17 @@ class Warehouse:
         self.publish(table, staged)
         return staged
 
+    def create_tables(self) -> list[str]:
+        """Create every snapshot table of the warehouse that does not exist yet,
+        empty and typed; period tables come into being with their first period."""
+        from ..schemas import snapshot_tables
+        made = []
+        for name, schema in snapshot_tables().items():
+            if not self.exists(name):
+                self.create_like(name, schema)
+                made.append(name)
+        return made
+
     def create_like(self, table: str, like: StructType) -> None:
         """Create an empty table of the given shape if it does not exist."""
         if not self.exists(table):

@@ -176,3 +176,20 @@ AUDIT_EVENT = _struct(("run_id", StringType()), ("process_name", StringType()),
 
 LOAD_LOG = _struct(("table_name", StringType()), ("load_date", TimestampType()),
                    ("records_loaded", LongType()))
+
+
+def snapshot_tables() -> dict[str, StructType]:
+    """Typed tables replaced or merged as a whole: the six feed tables, the
+    loan-holiday mart and the keyed report copy."""
+    out = {spec.table: spec.schema() for spec in FEEDS}
+    out["loan_holiday_info"] = LOAN_HOLIDAY_INFO
+    out["dm_f101_round_f_v2"] = F101
+    return out
+
+
+# Tables partitioned by the month of a date column, replaced period by period.
+PERIOD_TABLES = {
+    "dm_account_turnover_f": (TURNOVER, "on_date"),
+    "dm_account_balance_f": (BALANCE, "on_date"),
+    "dm_f101_round_f": (F101, "from_date"),
+}

@@ -186,3 +186,13 @@ def test_late_rows_update_their_day_in_the_stream(spark, warehouse):
     assert got == {(D(2018, 1, 2), 1): Decimal(15), (D(2018, 1, 2), 2): Decimal(0)}
     assert st.ingested_postings(spark, ingest_t).count() == 2
     assert spark.read.parquet(ingest_q).count() == 2
+
+
+def test_create_tables_declares_typed_empty_tables(spark, warehouse):
+    from ledgerspark.schemas import snapshot_tables
+    made = warehouse.create_tables()
+    assert set(made) == set(snapshot_tables())
+    assert warehouse.create_tables() == []
+    postings = warehouse.read("ft_posting_f")
+    assert postings.count() == 0
+    assert dict(postings.dtypes)["credit_amount"] == "decimal(19,4)"
