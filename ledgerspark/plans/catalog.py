@@ -73,60 +73,72 @@ def late_postings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unknown_account_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Posting legs whose account has no version valid on the operation day."""
     lg = Ledger(spark, source_dir)
     return quality.unknown_account_postings(lg.postings, lg.accounts)
 
 
 def account_currency_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Balance snapshots whose currency differs from that of the account version valid that day."""
     lg = Ledger(spark, source_dir)
     return quality.account_currency_mismatch(lg.balances, lg.accounts)
 
 
 def currency_code_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Currency dictionary rows whose numeric or letter code is malformed."""
     return quality.currency_code_anomalies(Ledger(spark, source_dir).raw("currency_ref"))
 
 
 def overlapping_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of overlapping versions of one account or one currency's rate."""
     lg = Ledger(spark, source_dir)
     return quality.overlapping_versions(lg.accounts, lg.rates)
 
 
 def ledger_type_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, ledger codes whose accounts carry more than one account type."""
     return quality.ledger_type_conflicts(Ledger(spark, source_dir).accounts, SPAN_START, SPAN_END)
 
 
 def unmapped_ledger_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ledger codes used by accounts that have no row in the ledger chart."""
     lg = Ledger(spark, source_dir)
     return quality.unmapped_ledger_accounts(lg.accounts, lg.chart)
 
 
 def missing_rate_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days on which a foreign-currency account is valid but its currency has no usable rate."""
     lg = Ledger(spark, source_dir)
     return quality.missing_rate_days(lg.accounts, joins.daily_rates(lg.rates, SPAN_START, SPAN_END),
                                      SPAN_START, SPAN_END)
 
 
 def posting_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and tail percentiles of credit amounts per month."""
     return stats.amount_quantiles(Ledger(spark, source_dir).postings)
 
 
 def approx_active_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate number of distinct accounts with postings per day."""
     return stats.active_accounts(Ledger(spark, source_dir).postings)
 
 
 # versioned dimensions ----------------------------------------------------------
 
 def valid_at(spark: SparkSession, source_dir: str, on=dt.date(2018, 6, 30)) -> DataFrame:
+    """Account versions valid on a date, both ends inclusive."""
     return _valid_at(Ledger(spark, source_dir).accounts, as_date(on)).select(*ACCOUNT_COLUMNS)
 
 
 def valid_at_open_ended(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
+    """Deal versions valid on a date, a NULL end meaning still valid."""
     return _valid_at_open_ended(Ledger(spark, source_dir).deals, as_date(as_of)).select(
         *loans.DEAL_COLUMNS)
 
 
 def valid_during(spark: SparkSession, source_dir: str, lo=dt.date(2018, 3, 1),
                  hi=dt.date(2018, 3, 31)) -> DataFrame:
+    """Account versions whose validity overlaps a period."""
     return _valid_during(Ledger(spark, source_dir).accounts, as_date(lo), as_date(hi)).select(
         *ACCOUNT_COLUMNS)
 
@@ -143,11 +155,13 @@ def point_in_time_join(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fx_convert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each posting's debit leg in roubles at its account's rate on the day (missing rate: 1)."""
     lg = Ledger(spark, source_dir)
     return joins.fx_convert(lg.postings, lg.accounts, lg.rates, side="debit")
 
 
 def ledger_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts with every chart row of their ledger code, regardless of dates."""
     lg = Ledger(spark, source_dir)
     return joins.with_ledger(lg.accounts, lg.chart).select(
         "account_rk", "data_actual_date", "ledger_account", "chapter", "ledger_account_name",
@@ -155,36 +169,43 @@ def ledger_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rate versions expanded to one row per currency, day and valid version."""
     return joins.daily_rates(Ledger(spark, source_dir).rates, SPAN_START, SPAN_END)
 
 
 # loan-holiday mart ---------------------------------------------------------------
 
 def loan_holiday_info(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
+    """The loan-holiday mart: current deals with their current holidays and product."""
     lg = Ledger(spark, source_dir)
     return loans.loan_holiday_info(lg.deals, lg.holidays, lg.products, as_of)
 
 
 def loan_holiday_monthly_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loan-holiday mart as it stood at every month end of the span."""
     lg = Ledger(spark, source_dir)
     return loans.loan_holiday_snapshots(lg.deals, lg.holidays, lg.products,
                                         month_ends(SPAN_START, SPAN_END))
 
 
 def validity_intersection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Common validity of each deal version and each holiday version of the deal."""
     lg = Ledger(spark, source_dir)
     return loans.holiday_validity_pairs(lg.deals, lg.holidays)
 
 
 def active_holidays_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deals on a current payment holiday per product and holiday type."""
     return loans.active_holidays_by_product(loan_holiday_info(spark, source_dir))
 
 
 def deal_version_conflicts(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
+    """Deals with more than one version current at a date."""
     return loans.deal_version_conflicts(Ledger(spark, source_dir).deals, as_of)
 
 
 def source_row_counts(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
+    """Row counts of the three loan sources and of the mart, in one row."""
     lg = Ledger(spark, source_dir)
     return reconcile.row_counts(deal_count=lg.deals, holiday_count=lg.holidays,
                                 product_count=lg.products,
@@ -192,17 +213,20 @@ def source_row_counts(spark: SparkSession, source_dir: str, as_of=AS_OF) -> Data
 
 
 def orphan_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Deal rows without holidays and holiday rows without deals, over all versions."""
     lg = Ledger(spark, source_dir)
     return reconcile.orphan_counts(lg.deals, lg.holidays)
 
 
 def rebuild_count_check(spark: SparkSession, source_dir: str,
                         live_as_of=dt.date(2019, 3, 31), candidate_as_of=AS_OF) -> DataFrame:
+    """Row counts of a live and a candidate loan-holiday mart, compared before a swap."""
     return reconcile.row_counts(old_count=loan_holiday_info(spark, source_dir, live_as_of),
                                 new_count=loan_holiday_info(spark, source_dir, candidate_as_of))
 
 
 def missing_from_mart(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
+    """A page of holiday rows whose deal is NOT IN the mart (null-aware)."""
     lg = Ledger(spark, source_dir)
     return reconcile.missing_from_mart(lg.holidays.select(*loans.HOLIDAY_COLUMNS),
                                        loan_holiday_info(spark, source_dir, as_of))
@@ -211,20 +235,24 @@ def missing_from_mart(spark: SparkSession, source_dir: str, as_of=AS_OF) -> Data
 # ledger marts and reports -----------------------------------------------------------
 
 def opening_balances(spark: SparkSession, source_dir: str, on=OPENING_DATE) -> DataFrame:
+    """Balance mart seed rows from one day's snapshot, converted to roubles."""
     return Ledger(spark, source_dir).opening(as_date(on))
 
 
 def account_turnover(spark: SparkSession, source_dir: str, start=SPAN_START,
                      end=SPAN_END) -> DataFrame:
+    """Daily credit and debit turnover per account, native and in roubles."""
     return Ledger(spark, source_dir).turnover(as_date(start), as_date(end))
 
 
 def account_turnover_day(spark: SparkSession, source_dir: str,
                          day=dt.date(2018, 1, 15)) -> DataFrame:
+    """Turnover of a single operation day."""
     return Ledger(spark, source_dir).turnover(as_date(day), as_date(day))
 
 
 def account_balance_range(spark: SparkSession, source_dir: str, end=SPAN_END) -> DataFrame:
+    """Daily closing balances for every valid account-day of the span."""
     return Ledger(spark, source_dir).balance_range(as_date(end))
 
 
@@ -240,12 +268,14 @@ def account_balance_day(spark: SparkSession, source_dir: str,
 
 def ledger_balances_at(spark: SparkSession, source_dir: str,
                        on=dt.date(2018, 12, 31)) -> DataFrame:
+    """Closing rouble balances at a date per ledger code, type and currency class."""
     lg = Ledger(spark, source_dir)
     on = as_date(on)
     return form101.ledger_balances_at(lg.balance_range(on, at_dates=[on]), lg.accounts, on)
 
 
 def currency_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly rouble turnover per ledger code and type, split by currency class."""
     lg = Ledger(spark, source_dir)
     return form101.currency_split(lg.turnover(), lg.accounts)
 
@@ -264,12 +294,14 @@ def _form_101_inputs(lg: Ledger, report_dates):
 
 
 def form_101(spark: SparkSession, source_dir: str, report_date=REPORT_DATE) -> DataFrame:
+    """Form 101 for one month, each balance counted once."""
     lg = Ledger(spark, source_dir)
     b, t = _form_101_inputs(lg, [report_date])
     return form101.form_101(lg.accounts, lg.chart, b, t, report_date)
 
 
 def form_101_compat(spark: SparkSession, source_dir: str, report_date=REPORT_DATE) -> DataFrame:
+    """Form 101 with the original fan-out semantics (balances repeated per turnover day)."""
     lg = Ledger(spark, source_dir)
     b, t = _form_101_inputs(lg, [report_date])
     return form101.form_101_compat(lg.accounts, lg.chart, b, t, report_date)
@@ -284,10 +316,12 @@ def form_101_range(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def trial_balance_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Form 101 rows whose closing balance does not follow from opening and turnover."""
     return form101.trial_balance_check(form_101_range(spark, source_dir))
 
 
 def turnover_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, posted native totals against the turnover mart's totals."""
     lg = Ledger(spark, source_dir)
     return quality.turnover_reconciliation(lg.postings, lg.turnover(), SPAN_START, SPAN_END)
 

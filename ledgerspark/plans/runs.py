@@ -53,22 +53,27 @@ def load_postings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert the balance snapshot feed; the later feed line wins per (on_date, account_rk)."""
     return _load(spark, source_dir, BALANCES)
 
 
 def load_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert account versions; the later feed line wins per (data_actual_date, account_rk)."""
     return _load(spark, source_dir, ACCOUNTS)
 
 
 def load_currencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert the currency dictionary, codes kept exactly as sent."""
     return _load(spark, source_dir, CURRENCIES)
 
 
 def load_exchange_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Upsert exchange-rate versions into the typed rate table."""
     return _load(spark, source_dir, RATES)
 
 
 def load_ledger_chart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full reload of the ledger chart; the later feed line wins per (ledger_account, start_date)."""
     return _load(spark, source_dir, LEDGER_CHART)
 
 
@@ -95,6 +100,7 @@ def run_status(spark: SparkSession, source_dir: str) -> DataFrame:
 # daily marts --------------------------------------------------------------------------
 
 def opening_balances(spark: SparkSession, source_dir: str, on=OPENING_DATE) -> DataFrame:
+    """Balance mart seed rows from one day's snapshot, converted to roubles."""
     m = _marts(spark, source_dir, "opening")
     m.build_opening(on)
     return m.balances().where(F.col("on_date") == F.lit(as_date(on)))
@@ -102,6 +108,7 @@ def opening_balances(spark: SparkSession, source_dir: str, on=OPENING_DATE) -> D
 
 def account_turnover(spark: SparkSession, source_dir: str, start=SPAN_START,
                      end=SPAN_END) -> DataFrame:
+    """Daily credit and debit turnover per account, native and in roubles."""
     m = _marts(spark, source_dir, "turnover")
     m.build_turnover(start, end)
     return m.turnover()
@@ -109,6 +116,7 @@ def account_turnover(spark: SparkSession, source_dir: str, start=SPAN_START,
 
 def account_turnover_day(spark: SparkSession, source_dir: str,
                          day=dt.date(2018, 1, 15)) -> DataFrame:
+    """Turnover of a single operation day."""
     m = _marts(spark, source_dir, "turnover-day")
     m.build_turnover(day, day)
     return m.turnover().where(F.col("on_date") == F.lit(as_date(day)))
@@ -124,6 +132,7 @@ def _backfilled(m: jobs.Marts, through: dt.date) -> jobs.Marts:
 
 
 def account_balance_range(spark: SparkSession, source_dir: str, end=SPAN_END) -> DataFrame:
+    """Daily closing balances for every valid account-day of the span."""
     m = _marts(spark, source_dir, "balances")
     end = as_date(end)
     m.build_opening(OPENING_DATE)
@@ -134,6 +143,7 @@ def account_balance_range(spark: SparkSession, source_dir: str, end=SPAN_END) ->
 
 def account_balance_day(spark: SparkSession, source_dir: str,
                         day=dt.date(2018, 1, 1)) -> DataFrame:
+    """Build the marts up to the day before, then that day's balances from the previous day."""
     m = _backfilled(_marts(spark, source_dir, "balance-day"), _day(as_date(day), -1))
     return jobs.daily_close(m, day)
 
@@ -146,6 +156,7 @@ def daily_close(spark: SparkSession, source_dir: str, day=dt.date(2018, 1, 2)) -
 
 def day_by_day_backfill(spark: SparkSession, source_dir: str, start=dt.date(2018, 1, 1),
                         end=dt.date(2018, 1, 31)) -> DataFrame:
+    """Backfill January one day at a time, each day rolled from the previous day's stored rows."""
     m = _marts(spark, source_dir, "day-by-day")
     m.build_opening(OPENING_DATE)
     return jobs.day_by_day_backfill(m, start, end)
@@ -161,11 +172,13 @@ def _form_101_marts(spark: SparkSession, source_dir: str, name: str, report_date
 
 
 def form_101(spark: SparkSession, source_dir: str, report_date=REPORT_DATE) -> DataFrame:
+    """Form 101 for one month, each balance counted once."""
     m = _form_101_marts(spark, source_dir, "form-101", [report_date])
     return m.form_101().where(F.col("from_date") == F.lit(report_period(report_date)[0]))
 
 
 def form_101_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Form 101 for every month of the span in one job."""
     dates = form101.report_dates_between(SPAN_START, SPAN_END)
     return _form_101_marts(spark, source_dir, "form-101-range", dates).form_101()
 
@@ -242,6 +255,7 @@ def csv_import(spark: SparkSession, source_dir: str, start=dt.date(2018, 1, 1),
 
 
 def month_close(spark: SparkSession, source_dir: str, report_date=REPORT_DATE) -> DataFrame:
+    """The monthly close: load feeds, build the marts, produce Form 101 and export it."""
     return jobs.month_close(spark, source_dir, _warehouse(spark, "month-close"), report_date)
 
 
@@ -253,11 +267,13 @@ def _loan_sources(spark: SparkSession, source_dir: str):
 
 
 def loan_holiday_refresh(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
+    """Replace the loan-holiday mart with a fresh build and log the rows loaded."""
     wh = _warehouse(spark, "loan-refresh")
     return jobs.refresh_loan_holidays(wh, *_loan_sources(spark, source_dir), as_of)
 
 
 def loan_holiday_rebuild(spark: SparkSession, source_dir: str, as_of=AS_OF) -> DataFrame:
+    """Build the loan-holiday mart beside the live one, check it, then swap it in."""
     wh = _warehouse(spark, "loan-rebuild")
     return jobs.rebuild_loan_holidays(wh, *_loan_sources(spark, source_dir), as_of)
 

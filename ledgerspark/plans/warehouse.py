@@ -8,7 +8,8 @@ shared ``spark.checkpoint.dir``):
   content only when a one-row pointer naming it is committed to the table's
   ``_log``. Readers always follow the newest committed pointer, so they see
   the old content or the new one, never a mix, and a failed or unchecked
-  write leaves the live table untouched. This is how full reloads, upserts,
+  write leaves the live table untouched. A pointer is one small file created
+  with create-if-absent, so two writers cannot commit the same version. This is how full reloads, upserts,
   appends and publish-after-check swaps stay atomic on plain Parquet.
 * **Period tables** (the daily marts and the monthly report), partitioned by
   the month of a date column (or by the day, for very large marts). A
@@ -67,6 +68,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.grain = grain
+        # newest pointer per table, as this writer last read or committed it
+        self._pointers: dict[str, dict] = {}
 
     @classmethod
     def for_run(cls, spark: SparkSession, name: str, grain: str = "month") -> "Warehouse":
@@ -82,6 +85,8 @@ class Warehouse:
         return f"{self.path(table)}/_log"
 
     def _pointer(self, table: str) -> dict | None:
+        if table in self._pointers:
+            return self._pointers[table]
         if not path_exists(self.spark, self._log(table)):
             return None
         log = self.spark.read.json(self._log(table))
@@ -90,6 +95,7 @@ class Warehouse:
             return None
         out = json.loads(row[0]["pointer"])
         out["n"] = row[0]["n"]
+        self._pointers[table] = out
         return out
 
     def exists(self, table: str) -> bool:
@@ -112,8 +118,9 @@ class Warehouse:
         current = self._pointer(table)
         n = 1 if current is None else current["n"] + 1
         pointer = json.dumps({k: v for k, v in version.items() if k != "n"})
-        (self.spark.createDataFrame([(pointer,)], "pointer string")
-         .coalesce(1).write.mode("errorifexists").json(f"{self._log(table)}/n={n:010d}"))
+        write_new_file(self.spark, f"{self._log(table)}/n={n:010d}/pointer.json",
+                       (json.dumps({"pointer": pointer}) + "\n").encode("utf-8"))
+        self._pointers[table] = {**json.loads(pointer), "n": n}
 
     def read_version(self, version: dict) -> DataFrame:
         schema = StructType.fromJson(json.loads(version["schema"]))

@@ -26,7 +26,11 @@ def spread(df: DataFrame) -> DataFrame:
     small file (one or two row groups) pays the shuffle, so its parsing and
     validation do not run on one or two cores while the others idle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores and cores > 1:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # a remote session exposes no partition count: leave the scan as is
+        return df
+    if splits * 2 <= cores and cores > 1:
         return df.repartition(cores)
     return df
