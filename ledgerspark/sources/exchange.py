@@ -1,8 +1,8 @@
 """Report exchange as headed UTF-8 comma-separated text.
 
-An export is a folder named ``<name>_<YYYYMMDD_HHMMSS>`` holding headed CSV
-part files written in parallel by the executors; every part carries the
-lower-case header, so the folder reads back as one table. Quoting is minimal
+An export is a folder named ``<name>_<YYYYMMDD_HHMMSS>`` holding one headed
+CSV file, or, for a table too large for one writer, headed parts written in
+parallel by the executors that read back as one table. Quoting is minimal
 (only values that need it, doubling embedded quotes), NULL is an empty field
 and an empty string is ``""``. Numbers keep their exact decimal text.
 """
@@ -29,13 +29,23 @@ def stamp(now: dt.datetime | None = None) -> str:
     return (now or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%d_%H%M%S")
 
 
-def export_csv(df: DataFrame, folder: str, name: str, when: dt.datetime | None = None) -> str:
+# Largest table exported as a single file; larger ones are written in parallel parts.
+SINGLE_FILE_MAX_ROWS = 1_000_000
+
+
+def export_csv(df: DataFrame, folder: str, name: str, when: dt.datetime | None = None,
+               single_file_max_rows: int = SINGLE_FILE_MAX_ROWS) -> str:
     """Write ``df`` under ``<folder>/<name>_<stamp>``; returns that path.
 
-    The header uses lower-case column names. Fails if the path exists.
+    The header uses lower-case column names. A table of at most
+    ``single_file_max_rows`` rows (counted first) is written as one file, as
+    a report is exchanged; a larger one as parallel headed parts that read
+    back as one table. Fails if the path exists.
     """
     path = f"{folder.rstrip('/')}/{name}_{stamp(when)}"
     out = df.select(*[F.col(c).alias(c.lower()) for c in df.columns])
+    if out.limit(single_file_max_rows + 1).count() <= single_file_max_rows:
+        out = out.coalesce(1)
     out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
 

@@ -125,6 +125,10 @@ def test_csv_round_trip_keeps_null_zero_and_text(spark, warehouse):
         "d date, s string, x decimal(23,8), y decimal(23,8)")
     path = exchange.export_csv(df, warehouse.root, "t")
     assert path.rsplit("_", 2)[-2].isdigit()
+    import glob
+    assert len(glob.glob(path.replace("file:", "") + "/*.csv")) == 1
+    parts = exchange.export_csv(df, warehouse.root, "p", single_file_max_rows=1)
+    assert exchange.read_csv(spark, parts, df.schema).count() == 2
     back = exchange.read_csv(spark, path, df.schema)
     assert as_set(back) == [(D(2018, 1, 1), "А, \"q\"", None, Decimal(0)),
                             (D(2018, 1, 2), None, Decimal("1.5"), None)]
