@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date, month_starts, parse_feed_date
 from ..functions.money import AMOUNT, MEASURE, is_rouble
 from .joins import broadcast_if_small, ledger_code
-from .turnover import posting_legs
 
 
 def late_postings(postings_with_feed_date: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from ..operators import balances as bal
 from ..operators import form101, loans
 from ..operators.turnover import account_turnover
 from ..schemas import (ACCOUNTS, BALANCE, BALANCES, F101, F101_KEY, LEDGER_CHART,
-                       LOAN_HOLIDAY_INFO, POSTINGS, RATES, TURNOVER)
+                       POSTINGS, RATES, TURNOVER)
 from ..sources import exchange
 from .audit import AuditLog, LoadLog
 from .ledger import OPENING_DATE, SPAN_END, SPAN_START
