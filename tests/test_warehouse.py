@@ -199,3 +199,11 @@ def test_create_tables_declares_typed_empty_tables(spark, warehouse):
     postings = warehouse.read("ft_posting_f")
     assert postings.count() == 0
     assert dict(postings.dtypes)["credit_amount"] == "decimal(19,4)"
+
+
+def test_streamed_turnover_leaves_the_mart_schema_alone(spark, warehouse):
+    from ledgerspark.schemas import TURNOVER as shared
+    from ledgerspark.streaming import postings as st
+    before = list(shared.names)
+    st.streamed_turnover(spark, warehouse.path("none"))
+    assert shared.names == before
