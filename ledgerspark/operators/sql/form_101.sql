@@ -53,16 +53,16 @@ sums AS (
     FROM per_account GROUP BY from_date, to_date, chapter, ledger_account, characteristic
 )
 SELECT from_date, to_date, chapter, ledger_account, characteristic,
-    CAST(balance_in_rub AS DECIMAL(23,8)), CAST(round(balance_in_rub, 2) AS DECIMAL(23,8)),
-    CAST(balance_in_val AS DECIMAL(23,8)), CAST(round(balance_in_val, 2) AS DECIMAL(23,8)),
-    CAST(balance_in_total AS DECIMAL(23,8)), CAST(round(balance_in_total, 2) AS DECIMAL(23,8)),
-    CAST(turn_deb_rub AS DECIMAL(23,8)), CAST(round(turn_deb_rub, 2) AS DECIMAL(23,8)),
-    CAST(turn_deb_val AS DECIMAL(23,8)), CAST(round(turn_deb_val, 2) AS DECIMAL(23,8)),
-    CAST(turn_deb_total AS DECIMAL(23,8)), CAST(round(turn_deb_total, 2) AS DECIMAL(23,8)),
-    CAST(turn_cre_rub AS DECIMAL(23,8)), CAST(round(turn_cre_rub, 2) AS DECIMAL(23,8)),
-    CAST(turn_cre_val AS DECIMAL(23,8)), CAST(round(turn_cre_val, 2) AS DECIMAL(23,8)),
-    CAST(turn_cre_total AS DECIMAL(23,8)), CAST(round(turn_cre_total, 2) AS DECIMAL(23,8)),
-    CAST(balance_out_rub AS DECIMAL(23,8)), CAST(round(balance_out_rub, 2) AS DECIMAL(23,8)),
-    CAST(balance_out_val AS DECIMAL(23,8)), CAST(round(balance_out_val, 2) AS DECIMAL(23,8)),
-    CAST(balance_out_total AS DECIMAL(23,8)), CAST(round(balance_out_total, 2) AS DECIMAL(23,8))
+    CAST(balance_in_rub AS DECIMAL(23,8)) AS balance_in_rub, CAST(round(balance_in_rub, 2) AS DECIMAL(23,8)) AS r_balance_in_rub,
+    CAST(balance_in_val AS DECIMAL(23,8)) AS balance_in_val, CAST(round(balance_in_val, 2) AS DECIMAL(23,8)) AS r_balance_in_val,
+    CAST(balance_in_total AS DECIMAL(23,8)) AS balance_in_total, CAST(round(balance_in_total, 2) AS DECIMAL(23,8)) AS r_balance_in_total,
+    CAST(turn_deb_rub AS DECIMAL(23,8)) AS turn_deb_rub, CAST(round(turn_deb_rub, 2) AS DECIMAL(23,8)) AS r_turn_deb_rub,
+    CAST(turn_deb_val AS DECIMAL(23,8)) AS turn_deb_val, CAST(round(turn_deb_val, 2) AS DECIMAL(23,8)) AS r_turn_deb_val,
+    CAST(turn_deb_total AS DECIMAL(23,8)) AS turn_deb_total, CAST(round(turn_deb_total, 2) AS DECIMAL(23,8)) AS r_turn_deb_total,
+    CAST(turn_cre_rub AS DECIMAL(23,8)) AS turn_cre_rub, CAST(round(turn_cre_rub, 2) AS DECIMAL(23,8)) AS r_turn_cre_rub,
+    CAST(turn_cre_val AS DECIMAL(23,8)) AS turn_cre_val, CAST(round(turn_cre_val, 2) AS DECIMAL(23,8)) AS r_turn_cre_val,
+    CAST(turn_cre_total AS DECIMAL(23,8)) AS turn_cre_total, CAST(round(turn_cre_total, 2) AS DECIMAL(23,8)) AS r_turn_cre_total,
+    CAST(balance_out_rub AS DECIMAL(23,8)) AS balance_out_rub, CAST(round(balance_out_rub, 2) AS DECIMAL(23,8)) AS r_balance_out_rub,
+    CAST(balance_out_val AS DECIMAL(23,8)) AS balance_out_val, CAST(round(balance_out_val, 2) AS DECIMAL(23,8)) AS r_balance_out_val,
+    CAST(balance_out_total AS DECIMAL(23,8)) AS balance_out_total, CAST(round(balance_out_total, 2) AS DECIMAL(23,8)) AS r_balance_out_total
 FROM sums
