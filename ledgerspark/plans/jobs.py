@@ -222,15 +222,38 @@ def refresh_loan_holidays(warehouse: Warehouse, deals: DataFrame, holidays: Data
     return warehouse.read(LOAN_MART)
 
 
-def rows_match(staged: DataFrame, live: DataFrame | None) -> bool:
-    """Default rebuild check: report both counts; publish a non-empty candidate."""
-    return staged.limit(1).count() > 0
+REBUILD_CHECKS = "loan_holiday_info_rebuild_checks"
+
+
+def non_empty(old_count: int, new_count: int) -> bool:
+    """Default rebuild rule: publish any candidate that has rows."""
+    return new_count > 0
 
 
 def rebuild_loan_holidays(warehouse: Warehouse, deals: DataFrame, holidays: DataFrame,
-                          products: DataFrame, as_of, check=rows_match) -> DataFrame:
-    """Build the mart beside the live one, check it, then swap it in atomically."""
+                          products: DataFrame, as_of, accept=non_empty) -> DataFrame:
+    """Build the mart beside the live one, compare row counts, then swap it in.
+
+    The candidate is staged as a new version; the live and candidate row
+    counts are computed and recorded in ``loan_holiday_info_rebuild_checks``;
+    ``accept(old_count, new_count)`` decides, and only then is the candidate
+    published. A failed build or a refused check leaves the live mart as it
+    was.
+    """
+    from ..operators.reconcile import row_counts
+    from pyspark.sql.types import LongType, StructField, StructType, TimestampType
     candidate = loans.loan_holiday_info(deals, holidays, products, as_of)
+    schema = StructType([StructField("checked_at", TimestampType()),
+                         StructField("old_count", LongType()), StructField("new_count", LongType())])
+
+    def check(staged: DataFrame, live: DataFrame | None) -> bool:
+        empty = warehouse.spark.createDataFrame([], staged.schema)
+        counts = row_counts(old_count=live if live is not None else empty,
+                            new_count=staged).first()
+        warehouse.append_rows(REBUILD_CHECKS, [(dt.datetime.now(dt.timezone.utc).replace(
+            tzinfo=None), counts["old_count"], counts["new_count"])], schema)
+        return accept(counts["old_count"], counts["new_count"])
+
     with AuditLog(warehouse).audited(f"{LOAN_MART}:rebuild") as run:
         version = warehouse.publish_checked(LOAN_MART, candidate, check)
         run.rows = warehouse.read_version(version).count()

@@ -207,3 +207,23 @@ def test_streamed_turnover_leaves_the_mart_schema_alone(spark, warehouse):
     before = list(shared.names)
     st.streamed_turnover(spark, warehouse.path("none"))
     assert shared.names == before
+
+
+def test_rebuild_compares_counts_before_the_swap(spark, warehouse, sf_small):
+    import datetime as dt
+    from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+    from ledgerspark.plans import jobs
+    from ledgerspark.plans.ledger import Ledger
+    lg = Ledger(spark, sf_small)
+    jobs.refresh_loan_holidays(warehouse, lg.deals, lg.holidays, lg.products, dt.date(2019, 3, 31))
+    live = warehouse.read(jobs.LOAN_MART).count()
+    with pytest.raises(CheckFailed):
+        jobs.rebuild_loan_holidays(warehouse, lg.deals, lg.holidays, lg.products,
+                                   dt.date(2019, 6, 30), accept=lambda old, new: False)
+    assert warehouse.read(jobs.LOAN_MART).count() == live
+    out = jobs.rebuild_loan_holidays(warehouse, lg.deals, lg.holidays, lg.products, dt.date(2019, 6, 30))
+    schema = StructType([StructField("checked_at", TimestampType()),
+                         StructField("old_count", LongType()), StructField("new_count", LongType())])
+    checks = warehouse.read_rows(jobs.REBUILD_CHECKS, schema).collect()
+    assert len(checks) == 2 and all(c.old_count == live for c in checks)
+    assert {c.new_count for c in checks} == {out.count()}
