@@ -157,7 +157,10 @@ def daily_close(spark: SparkSession, source_dir: str, day=dt.date(2018, 1, 2)) -
 def day_by_day_backfill(spark: SparkSession, source_dir: str, start=dt.date(2018, 1, 1),
                         end=dt.date(2018, 1, 31)) -> DataFrame:
     """Backfill January one day at a time, each day rolled from the previous day's stored rows."""
-    m = _marts(spark, source_dir, "day-by-day")
+    wh = _warehouse(spark, "day-by-day")
+    for spec in (POSTINGS, ACCOUNTS, RATES, BALANCES):
+        load_feed(wh, read_source(spark, source_dir, spec.feed), spec)
+    m = jobs.Marts(wh)  # each day reads the loaded tables, skipping other days' row groups
     m.build_opening(OPENING_DATE)
     return jobs.day_by_day_backfill(m, start, end)
 
