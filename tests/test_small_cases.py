@@ -204,3 +204,28 @@ def test_account_number_length(spark, text, ok):
                                 "account_number string, char_type string, currency_rk bigint, "
                                 "currency_code string, line_no bigint")
     assert feeds.accounts(raw).count() == (1 if ok else 0)
+
+
+def test_calendar_includes_both_ends_and_refuses_reversed_ranges(spark):
+    from ledgerspark.functions.dates import calendar
+    days = [r.on_date for r in calendar(spark, D(2018, 1, 30), D(2018, 2, 2)).collect()]
+    assert days == [D(2018, 1, 30), D(2018, 1, 31), D(2018, 2, 1), D(2018, 2, 2)]
+    with pytest.raises(ValueError):
+        calendar(spark, D(2018, 2, 2), D(2018, 1, 30))
+
+
+def test_report_period_selects_the_previous_month():
+    from ledgerspark.functions.dates import month_ends, report_period
+    assert report_period(D(2018, 2, 1)) == (D(2018, 1, 1), D(2018, 1, 31))
+    assert report_period(D(2018, 3, 17)) == (D(2018, 2, 1), D(2018, 2, 28))
+    assert report_period(D(2020, 1, 1)) == (D(2019, 12, 1), D(2019, 12, 31))
+    assert month_ends(D(2019, 1, 15), D(2019, 3, 1)) == [D(2019, 1, 31), D(2019, 2, 28), D(2019, 3, 31)]
+
+
+def test_duplicate_keys_and_repeated_rows(spark):
+    from ledgerspark.operators.validate import duplicate_keys, repeated_rows
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, None), (2, None), (3, "c")],
+                               "k bigint, v string")
+    assert sorted((r.k, r.rows) for r in duplicate_keys(df, ["k"]).collect()) == [(1, 3), (2, 2)]
+    assert sorted((r.k, r.v, r.copies) for r in repeated_rows(df).collect()) == \
+        [(1, "a", 2), (2, None, 2)]
