@@ -55,7 +55,9 @@ def brute_force(versions, opening, moves):
 @given(account_history())
 def test_range_backfill_matches_day_loop(spark, history):
     versions, opening, moves = history
-    day = lambda i: START + dt.timedelta(days=i)
+    def day(i):
+        return START + dt.timedelta(days=i)
+
     acc = spark.createDataFrame(
         [(day(lo), day(hi), 1, "30102810000000000001", t, 34, "810") for lo, hi, t in versions],
         "data_actual_date date, data_actual_end_date date, account_rk bigint, "
