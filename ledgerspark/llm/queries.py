@@ -7,10 +7,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import byte_bpe, packing, personal_data, secrets, spans, top_k
+from ledgerspark.llm import (byte_bpe, fingerprints, near_duplicates, packing, personal_data, secrets, spans, succession,
+                             top_k, toxicity)
+from ledgerspark.llm.tables import whole_text, written
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,3 +73,66 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     vectors = table.where(finite).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
     return top_k.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts with their ``toxic`` label, without the documents held out for testing."""
+    known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return docs.select("doc_id", "text").where(~_held_out()).join(known, "doc_id")
+
+
+def _held_out() -> Column:
+    """A quarter of all documents, by the checksum of their id; none of the rows without one."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The toxicity of every document, learnt from the labels of those not held out."""
+    docs = _documents(spark, source_dir)
+    model = toxicity.fit(labelled_documents(docs, spark.read.parquet(f"{source_dir}/labels.parquet")))
+    return toxicity.score(docs.select("doc_id", "text"), model).select(
+        "doc_id", _held_out().alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far fingerprints tell an edited text from an unrelated one.
+
+    The edited text has its last quarter replaced by the beginning of the next
+    document. ``near_documents`` counts the other documents within three bits.
+    """
+    ranged = succession.ranged(_documents(spark, source_dir)).withColumn("text", whole_text())
+    quarter = F.floor(F.col("n_chars") / 4).cast("int")
+    rows = ranged.select(
+        "doc_id", "range", "guest", "text", F.char_length("text").cast("long").alias("n_chars"),
+        F.lead("text").over(succession.in_order()).alias("next"),
+        F.row_number().over(succession.in_order()).alias("nr")).withColumn("edited", F.concat(
+            F.substring("text", F.lit(1), F.col("n_chars").cast("int") - quarter),
+            F.substring(F.coalesce("next", F.lit("")), F.lit(1), quarter)))
+    keys = ["range", "nr", "guest", "doc_id", "n_chars", "edited_sha256"]
+    sides = rows.withColumn("edited_sha256", F.sha2("edited", 256)).select(*keys, F.explode(F.array(
+        F.struct(F.lit(False).alias("is_edited"), F.col("text")),
+        F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))).alias("side"))
+    terms = sides.select(*keys, "side.is_edited", F.explode(fingerprints.term_votes(F.col("side.text"))).alias("term"))
+    prints = fingerprints.with_fingerprint(terms, [*keys, "is_edited"]).groupBy(*keys).agg(
+        F.max(F.when(~F.col("is_edited"), F.col("fingerprint"))).alias("fingerprint"),
+        F.max(F.when(F.col("is_edited"), F.col("fingerprint"))).alias("edited"))
+    following = F.lead("fingerprint").over(W.partitionBy("range").orderBy("nr"))
+    found = written(prints.withColumn("next", following).where(~F.col("guest")), "fingerprints")
+    own = F.col("fingerprint")
+    return found.join(fingerprints.near_counts(found.select("fingerprint")), "fingerprint").select(
+        "doc_id", "n_chars", "edited_sha256", fingerprints.as_text(own).alias("fingerprint"),
+        fingerprints.as_text(F.col("edited")).alias("edited_fingerprint"),
+        fingerprints.likeness(own, F.col("edited")).alias("near_edited"),
+        fingerprints.likeness(own, F.col("next")).alias("near_next"),
+        F.col("near").alias("near_documents"))
+
+
+def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Near copies among all documents; the one with the smallest id is kept."""
+    found = written(near_duplicates.near_duplicates(_documents(spark, source_dir)), "groups")
+    first = found.where("group_id is not null").groupBy("group_id").agg(F.min("doc_id").alias("component_id"))
+    component = F.coalesce("component_id", "doc_id")
+    return found.join(first, "group_id", "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"),
+        F.col("doc_id").eqNullSafe(component).alias("kept"))
