@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pandas as pd
 import pyarrow as pa
 
 # Characters after which a long text may be cut: a white-space character that
@@ -37,3 +38,30 @@ def chunks(text: str, size: int = CUT) -> Iterator[str]:
         yield text[start:cut]
         start = cut
     yield text[start:]
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], key: str, most: int, kept: slice) -> Iterator[pd.DataFrame]:
+    """Rows sorted by ``key``, in parts that hold all rows of each of their keys.
+
+    A key with more than ``most`` rows comes in several parts, so that memory stays
+    bounded; every part after the first begins with the ``kept`` rows of the one before.
+    """
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        rows = batch.to_pandas()
+        if not len(rows):
+            continue
+        last = rows[key].to_numpy() == rows[key].iloc[-1]
+        if not last.all():
+            yield pd.concat([*held, rows[~last]], ignore_index=True)
+            held = []
+        elif held and held[-1][key].iloc[-1] != rows[key].iloc[-1]:
+            yield pd.concat(held, ignore_index=True)
+            held = []
+        held.append(rows[last])
+        if sum(map(len, held)) > most:
+            run = pd.concat(held, ignore_index=True)
+            yield run
+            held = [run.iloc[kept]]
+    if held:
+        yield pd.concat(held, ignore_index=True)

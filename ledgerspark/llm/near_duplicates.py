@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import shingles
-from ledgerspark.llm.arrow import slices
+from ledgerspark.llm.arrow import slices, whole_runs
 from ledgerspark.llm.components import components
 from ledgerspark.llm.tables import whole_text, written
 
@@ -53,8 +53,6 @@ def _describe(words: int):
 
 def _likely_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between rows that share a key and most of their path; rows come sorted."""
-    held: list[pd.DataFrame] = []
-
     def links(rows: pd.DataFrame) -> pa.RecordBatch:
         key, node = rows["key"].to_numpy(), rows["node"].to_numpy()
         paths = np.frombuffer(b"".join(rows["path"]), np.uint8).reshape(-1, SKETCH)
@@ -77,21 +75,8 @@ def _likely_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         pairs = np.array(found, np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    for batch in batches:
-        rows = batch.to_pandas()
-        if not len(rows):
-            continue
-        last = rows["key"].to_numpy() == rows["key"].iloc[-1]
-        if not last.all():
-            yield links(pd.concat([*held, rows[~last]], ignore_index=True))
-            held = []
-        held.append(rows[last])
-        if sum(map(len, held)) > 16 * REGION:  # a long region goes on with its last neighbours
-            region = pd.concat(held, ignore_index=True)
-            yield links(region)
-            held = [region.tail(REGION // 2)]
-    if held:
-        yield links(pd.concat(held, ignore_index=True))
+    for rows in whole_runs(batches, "key", 16 * REGION, slice(-REGION // 2, None)):
+        yield links(rows)
 
 
 def _confirm(words: int, similar: float):

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import (byte_bpe, fingerprints, near_duplicates, packing, personal_data, secrets, spans, succession,
+from ledgerspark.llm import (byte_bpe, fingerprints, near_duplicates, packing, passages, personal_data, secrets, spans, succession,
                              top_k, toxicity)
 from ledgerspark.llm.tables import whole_text, written
 
@@ -136,3 +136,9 @@ def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.join(first, "group_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
         F.col("doc_id").eqNullSafe(component).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages that a document repeats from an earlier one, with both ids."""
+    return passages.shared_passages(_documents(spark, source_dir)).groupBy("doc_id", "doc", "first_doc_id").agg(
+        F.array_sort(F.collect_set(F.struct("start", "end"))).alias("words")).drop("doc")
