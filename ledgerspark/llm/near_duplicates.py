@@ -141,3 +141,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, similar: float = 0.75) -> D
     groups = components(exact).select("node", F.col("component").alias("group_id"))
     return rows.select("doc_id", "text_key", "n_shingles", "node").join(groups, "node", "left").select(
         "doc_id", "text_key", "n_shingles", F.coalesce("group_id", "node").alias("group_id"))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of near copies, that with the smallest id.
+
+    Rows without an id give way to others. Texts without words are all kept.
+    """
+    group = written(near_duplicates(docs), "groups").where("group_id is not null")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
+    best = group.groupBy("group_id").agg(F.min(order).alias("best")).select("best.id", "best.key")
+    rows = docs.select(F.struct("*").alias("row"), F.md5(whole_text()).alias("text_key"), F.col("doc_id").alias("row_id"))
+    words = whole_text("row.text").rlike(r"[^\x20\t-\r]")
+    kept = (rows.where(words).join(best, (F.col("text_key") == F.col("key")) & F.col("row_id").eqNullSafe(F.col("id")))
+            .dropDuplicates(["text_key", "row_id"]))
+    return kept.select("row.*").unionByName(rows.where(~words).select("row.*"))

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import (byte_bpe, fingerprints, near_duplicates, packing, passages, personal_data, secrets, spans, succession,
-                             top_k, toxicity)
+from ledgerspark.llm import (byte_bpe, fingerprints, near_duplicates, packing, passages, personal_data,
+                             pseudo_likelihood, secrets, spans, succession, top_k, toxicity)
 from ledgerspark.llm.tables import whole_text, written
 
 
@@ -142,3 +142,10 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages that a document repeats from an earlier one, with both ids."""
     return passages.shared_passages(_documents(spark, source_dir)).groupBy("doc_id", "doc", "first_doc_id").agg(
         F.array_sort(F.collect_set(F.struct("start", "end"))).alias("words")).drop("doc")
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well a network trained on all documents predicts each one's words."""
+    docs = _documents(spark, source_dir)
+    words = pseudo_likelihood.vocabulary(docs)
+    return pseudo_likelihood.score(docs, words, pseudo_likelihood.train(docs, words))
