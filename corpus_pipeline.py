@@ -10,6 +10,7 @@ import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.llm import near_duplicates, packing, passages, secrets, spans, toxicity
 from ledgerspark.llm.queries import labelled_documents
@@ -19,6 +20,11 @@ from ledgerspark.llm.tables import written
 TOXIC = 0.5
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars`` as long as the changed text."""
+    return docs.withColumn("n_chars", F.coalesce(F.char_length("text").cast("long"), "n_chars"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the labelled ones among them, accepts."""
     model = toxicity.fit(labelled_documents(docs, spark.read.parquet(f"{source_dir}/labels.parquet")))
@@ -32,12 +38,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Texts without the passages that an earlier document already has."""
-    return passages.without_repeats(docs)
+    return _measured(passages.without_repeats(docs))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Texts with every credential replaced by a mark."""
-    return spans.masked(docs, secrets.find_secrets(docs)[1], "[SECRET]")
+    return _measured(spans.masked(docs, secrets.find_secrets(docs)[1], "[SECRET]"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
