@@ -77,7 +77,7 @@ def _accepted(spans: DataFrame, sample: int, precision: float) -> DataFrame:
     seen = labelled.where(fold != 0)
     total = seen.groupBy("label").count().collect()
     if len(total) < 2:
-        return spans.limit(0)
+        return spans.withColumn("level", F.lit(0)).limit(0)
     rows = sum(r["count"] for r in total)
     if rows > sample:
         seen = seen.sample(sample / rows, seed=1)

@@ -23,7 +23,7 @@ from ledgerspark.llm.tables import written
 
 KNOWN, CLASSES, WIDTH = 4096, 64, 16
 AROUND = (-2, -1, 1, 2)
-STEP, RATE = 8192, 0.5
+STEP, RATE = 2048, 0.5
 # Weights are averaged in pieces of this many numbers.
 PIECE = 1 << 14
 
