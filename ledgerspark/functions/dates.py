@@ -18,11 +18,14 @@ DATE_FORMATS = [
     ("ymd", r"^(\d{4})-(\d{1,2})-(\d{1,2})$", "$1-$2-$3"),
 ]
 
+# Spaces, tabs, line ends and no-break spaces around a date do not matter.
+WHITE_SPACE = " \t\n\r\x0b\x0c\x85\xa0"
+
 OPEN_END = dt.date(9999, 12, 31)
 
 
 def _attempts(text: Column) -> list[tuple[str, Column]]:
-    trimmed = F.trim(text)
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
     return [
         (name, F.when(trimmed.rlike(shape),
                       F.regexp_replace(trimmed, shape, iso).try_cast("date")))

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from ..functions.money import AMOUNT, MEASURE, RATE
 
-# Largest dimension, in rows, that is ever broadcast. Beyond it the join
-# falls back to a shuffle (and adaptive execution may still broadcast it
-# after measuring the actual size at run time).
-BROADCAST_MAX_ROWS = 2_000_000
+# Largest dimension, in bytes by the optimizer's estimate, that is ever broadcast.
+# Beyond it the join shuffles, and adaptive execution may still broadcast it after
+# measuring its actual size.
+BROADCAST_MAX_BYTES = 16 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting that ``df`` is small.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast if the statistics of the tables behind ``df`` say it is small.
 
-    ``df`` should be a dimension or a reduced table; the count runs a job.
+    No job runs for it; an unknown size counts as large.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def daily_rates(rates: DataFrame, start, end) -> DataFrame:

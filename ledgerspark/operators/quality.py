@@ -62,8 +62,8 @@ def account_currency_mismatch(balances: DataFrame, accounts: DataFrame) -> DataF
 def currency_code_anomalies(currencies: DataFrame) -> DataFrame:
     """Currency rows whose numeric code is not three ASCII digits, or whose
     letter code is not three ASCII upper-case letters (one row per issue)."""
-    bad_num = ~F.coalesce(F.col("currency_code").rlike("^[0-9]{3}$"), F.lit(False))
-    bad_chr = ~F.coalesce(F.col("code_iso_char").rlike("^[A-Z]{3}$"), F.lit(False))
+    bad_num = ~F.coalesce(F.col("currency_code").rlike(r"\A[0-9]{3}\z"), F.lit(False))
+    bad_chr = ~F.coalesce(F.col("code_iso_char").rlike(r"\A[A-Z]{3}\z"), F.lit(False))
     issues = F.array_compact(F.array(F.when(bad_num, F.lit("bad_currency_code")),
                                      F.when(bad_chr, F.lit("bad_iso_char"))))
     return currencies.select("currency_rk", "data_actual_date",

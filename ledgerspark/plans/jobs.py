@@ -9,6 +9,7 @@ back from the warehouse, so a job's lineage starts at stored tables.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ BALANCE_TABLE = "dm_account_balance_f"
 F101_TABLE = "dm_f101_round_f"
 F101_COPY = "dm_f101_round_f_v2"
 LOAN_MART = "loan_holiday_info"
+REFUSED_TABLE = "dm_account_balance_f_refused"
 
 
 def _day(d: dt.date, n: int) -> dt.date:
@@ -99,8 +101,8 @@ class Marts:
     def turnover(self, start=None, end=None) -> DataFrame:
         return self.wh.read_period(TURNOVER_TABLE, TURNOVER, "on_date", start, end)
 
-    def balances(self, start=None, end=None) -> DataFrame:
-        return self.wh.read_period(BALANCE_TABLE, BALANCE, "on_date", start, end)
+    def balances(self, start=None, end=None, days=None) -> DataFrame:
+        return self.wh.read_period(BALANCE_TABLE, BALANCE, "on_date", start, end, days)
 
     def form_101(self, start=None, end=None) -> DataFrame:
         return self.wh.read_period(F101_TABLE, F101, "from_date", start, end)
@@ -136,7 +138,7 @@ class Marts:
 
         The previous day's mart rows are the opening; accounts are refused as
         the backfill from the opening snapshot to ``refuse_until`` (default
-        ``end``) refuses them.
+        ``end``) refuses them, and listed in ``dm_account_balance_f_refused``.
         """
         start, end = as_date(start), as_date(end)
         with self.audit.audited(BALANCE_TABLE, run_id) as run:
@@ -144,6 +146,8 @@ class Marts:
             opening = self.balances(prev, prev)
             refused = self.refused(_day(as_date(opening_date), 1),
                                    as_date(refuse_until) if refuse_until else end, opening_date)
+            self.wh.overwrite(REFUSED_TABLE, refused)
+            refused = self.wh.read(REFUSED_TABLE)
             turnover = self.turnover(start, end)
             rows = bal.account_balances(opening, turnover, self.accounts, start, end,
                                         refused=refused)
@@ -172,16 +176,17 @@ class Marts:
         """
         dates = [as_date(r) for r in report_dates]
         with self.audit.audited(F101_TABLE, run_id) as run:
-            report = form101.form_101_months(self.accounts, self.chart, self.balances(),
-                                             self.turnover(), dates)
-            key = list(F101_KEY) if strict_key else ["from_date", "chapter", "ledger_account",
-                                                     "characteristic"]
-            repeated = (report.groupBy(*key).count().where(F.col("count") > 1)
-                        .limit(5).collect())
-            if repeated:
-                raise KeyViolation(
-                    f"Form 101 key {key} repeats, e.g. {[tuple(r)[:len(key)] for r in repeated]}")
             periods = [report_period(r) for r in dates]
+            # Only the days before and at the end of each month, and the months' turnover.
+            edges = self.balances(days=[d for a, b in periods for d in (_day(a, -1), b)])
+            turnover = self.turnover(min(p[0] for p in periods), max(p[1] for p in periods))
+            report = form101.form_101_months(self.accounts, self.chart, edges, turnover, dates)
+            if strict_key:
+                key = list(F101_KEY)
+                repeated = report.groupBy(*key).count().where(F.col("count") > 1).limit(5).collect()
+                if repeated:
+                    raise KeyViolation(
+                        f"Form 101 key {key} repeats, e.g. {[tuple(r)[:len(key)] for r in repeated]}")
             run.rows = self.wh.replace_period(F101_TABLE, report, "from_date",
                                               min(p[0] for p in periods),
                                               max(p[0] for p in periods),
@@ -271,10 +276,9 @@ def month_close(spark: SparkSession, source_dir: str, warehouse: Warehouse,
     are refused as the backfill of the whole span refuses them, so the
     report equals the standalone Form 101 for the month.
     """
-    import uuid
     audit = AuditLog(warehouse)
     run_id = uuid.uuid4().hex
-    results = load_all(warehouse, source_dir, audit=audit)
+    results = load_all(warehouse, source_dir, audit=audit, run_id=run_id)
     failed = [r for r in results if r.status != "SUCCESS"]
     if failed:
         raise RuntimeError(f"feed load failed: {failed[0].feed}: {failed[0].error}")
@@ -295,7 +299,7 @@ def daily_close(marts: Marts, day, run_id: str | None = None) -> DataFrame:
     day = as_date(day)
     marts.build_turnover(day, day, run_id)
     marts.build_balance_day(day, run_id)
-    return marts.balances().where(F.col("on_date") == F.lit(day))
+    return marts.balances(day, day)
 
 
 def day_by_day_backfill(marts: Marts, start, end) -> DataFrame:
@@ -306,7 +310,7 @@ def day_by_day_backfill(marts: Marts, start, end) -> DataFrame:
     while d <= end:
         daily_close(marts, d)
         d = _day(d, 1)
-    return marts.balances().where(F.col("on_date").between(start, end))
+    return marts.balances(start, end)
 
 
 def backfill_balances(marts: Marts, start, end, chunk_days: int = 31,
@@ -316,42 +320,47 @@ def backfill_balances(marts: Marts, start, end, chunk_days: int = 31,
 
     The range is processed in chunks of ``chunk_days``; after each chunk is
     written its last day is recorded as completed. A rerun with the same
-    parameters resumes after the last completed day and rewrites the next
-    chunk whole, so a chunk broken by a crash is replaced, never doubled.
+    parameters resumes an unfinished run after its last completed day and
+    rewrites the next chunk whole, so a chunk broken by a crash is replaced,
+    never doubled. Once a run has reached the end, the next call starts anew.
     Every chunk refuses the accounts the full range refuses.
     ``on_chunk(last_day)`` is called after each completed chunk.
     """
     from pyspark.sql.types import DateType, StringType, StructField, StructType
     start, end = as_date(start), as_date(end)
     key = f"{start.isoformat()}..{end.isoformat()}"
-    schema = StructType([StructField("range", StringType()), StructField("through", DateType())])
-    done = (marts.wh.read_rows(progress_table, schema).where(F.col("range") == key)
-            .agg(F.max("through")).first()[0])
-    d = _day(done, 1) if done else start
+    schema = StructType([StructField("range", StringType()), StructField("run", StringType()),
+                         StructField("through", DateType())])
+    open_run = (marts.wh.read_rows(progress_table, schema).where(F.col("range") == key)
+                .groupBy("run").agg(F.max("through").alias("through"))
+                .where(F.col("through") < end).orderBy(F.desc("through")).first())
+    run = open_run["run"] if open_run else uuid.uuid4().hex
+    d = _day(open_run["through"], 1) if open_run else start
     horizon = as_date(refuse_until) if refuse_until else end
     while d <= end:
         last = min(_day(d, chunk_days - 1), end)
         marts.build_balances(d, last, refuse_until=horizon)
-        marts.wh.append_rows(progress_table, [(key, last)], schema)
+        marts.wh.append_rows(progress_table, [(key, run, last)], schema)
         if on_chunk is not None:
             on_chunk(last)
         d = _day(last, 1)
-    return marts.balances().where(F.col("on_date").between(start, end))
+    return marts.balances(start, end)
 
 
 def restate_late_postings(marts: Marts, late: DataFrame, through, first=SPAN_START,
-                          refuse_until=None) -> DataFrame:
+                          refuse_until=None, batch: str | None = None) -> DataFrame:
     """Apply postings that arrived late.
 
     The late rows are appended to the posting table; turnover is recomputed
     for exactly the operation days (within ``first..through``) they touch,
     and balances from the earliest touched day through ``through``. The set
-    of touched days is bounded by the length of the span.
+    of touched days is bounded by the length of the span. ``batch`` names the
+    rows, so that a repeat after a failure appends them only once.
     """
     through, first = as_date(through), as_date(first)
     days = sorted(r[0] for r in late.select("oper_date").distinct()
                   .where(F.col("oper_date").between(first, through)).collect())
-    marts.wh.append(POSTINGS.table, late.select(*POSTINGS.targets))
+    marts.wh.append(POSTINGS.table, late.select(*POSTINGS.targets), batch)
     if not days:
         return marts.balances()
     postings = marts.postings.where(F.col("oper_date").isin(days))

@@ -71,7 +71,7 @@ def load_feed(warehouse: Warehouse, raw: DataFrame, spec: FeedSpec,
 
 
 def load_all(warehouse: Warehouse, source_dir: str, specs=FEEDS,
-             audit: AuditLog | None = None) -> list[LoadResult]:
+             audit: AuditLog | None = None, run_id: str | None = None) -> list[LoadResult]:
     """Load the feeds in their fixed order, stopping at the first failure.
 
     Earlier writes stay; the failed load is reported with status FAILED and
@@ -83,7 +83,7 @@ def load_all(warehouse: Warehouse, source_dir: str, specs=FEEDS,
     for seq, spec in enumerate(specs, start=1):
         try:
             raw = read_source(spark, source_dir, spec.feed)
-            results.append(load_feed(warehouse, raw, spec, audit, seq=seq))
+            results.append(load_feed(warehouse, raw, spec, audit, run_id, seq))
         except Exception as exc:
             results.append(LoadResult(seq, spec.label, 0, 0, 0, "FAILED", str(exc)[:255]))
             break

@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import re
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ..functions.dates import as_date
-from ..session import path_exists, shared_dir, write_new_file
+from ..session import folder_names, path_exists, shared_dir, write_new_file
 
 
 # Partition column of period tables: the first day of the month (or the day).
@@ -85,18 +84,15 @@ class Warehouse:
         return f"{self.path(table)}/_log"
 
     def _pointer(self, table: str) -> dict | None:
-        if table in self._pointers:
-            return self._pointers[table]
-        if not path_exists(self.spark, self._log(table)):
+        # Another writer may have committed since: the log's folder names tell.
+        newest = max(folder_names(self.spark, self._log(table)), default=None)
+        if newest is None:
             return None
-        log = self.spark.read.json(self._log(table))
-        row = log.orderBy(F.desc("n")).select("n", "pointer").limit(1).collect()
-        if not row:
-            return None
-        out = json.loads(row[0]["pointer"])
-        out["n"] = row[0]["n"]
-        self._pointers[table] = out
-        return out
+        n = int(newest.removeprefix("n="))
+        if self._pointers.get(table, {}).get("n") != n:
+            row = self.spark.read.json(f"{self._log(table)}/{newest}").first()
+            self._pointers[table] = {**json.loads(row["pointer"]), "n": n}
+        return self._pointers[table]
 
     def exists(self, table: str) -> bool:
         return self._pointer(table) is not None
@@ -124,11 +120,7 @@ class Warehouse:
 
     def read_version(self, version: dict) -> DataFrame:
         schema = StructType.fromJson(json.loads(version["schema"]))
-        frames = [self.spark.read.schema(schema).parquet(f) for f in version["folders"]]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out.select(*version["columns"])
+        return self.spark.read.schema(schema).parquet(*version["folders"]).select(*version["columns"])
 
     def read(self, table: str) -> DataFrame:
         version = self._pointer(table)
@@ -142,13 +134,21 @@ class Warehouse:
         self.publish(table, version)
         return version
 
-    def append(self, table: str, df: DataFrame) -> dict:
-        """Add rows without touching existing ones; the pointer lists both folders."""
+    def append(self, table: str, df: DataFrame, batch: str | None = None) -> dict:
+        """Add rows without touching existing ones; the pointer lists both folders.
+
+        ``batch`` names the rows: the commit that adds them records it, and
+        appending the same batch again changes nothing.
+        """
         current = self._pointer(table)
+        batches = (current or {}).get("batches", [])
+        if batch is not None and batch in batches:
+            return current
         staged = self.stage(table, df, current.get("sort_by") if current else None)
         if current is not None:
             staged["folders"] = current["folders"] + staged["folders"]
             staged["schema"], staged["columns"] = current["schema"], current["columns"]
+        staged["batches"] = batches + [batch] * (batch is not None)
         self.publish(table, staged)
         return staged
 
@@ -213,16 +213,12 @@ class Warehouse:
     # period tables -------------------------------------------------------------
 
     def _partition_values(self, path: str) -> set[dt.date]:
-        """Values of the period partitions present (a file listing, no scan)."""
-        if not path_exists(self.spark, path):
-            return set()
-        files = self.spark.read.schema("_x int").parquet(path).inputFiles()
-        found = set()
-        for f in files:
-            m = re.search(rf"/{PERIOD}=(\d{{4}}-\d{{2}}-\d{{2}})/", f)
-            if m:
-                found.add(dt.date.fromisoformat(m.group(1)))
-        return found
+        """Values of the period partitions present (a folder listing, no scan)."""
+        return {dt.date.fromisoformat(name.removeprefix(f"{PERIOD}="))
+                for name in folder_names(self.spark, path) if name.startswith(f"{PERIOD}=")}
+
+    def _files(self, path: str, part: dt.date) -> set[str]:
+        return folder_names(self.spark, f"{path}/{PERIOD}={part.isoformat()}")
 
     def _period(self, col):
         c = F.col(col) if isinstance(col, str) else col
@@ -238,8 +234,7 @@ class Warehouse:
         new rows; Spark stages the files and swaps the partitions at commit,
         so reading the old partition while writing it is safe. A partition
         left with no rows is overwritten with an empty one, so stale rows
-        never survive. Row count and partitions written are taken with
-        observations during the same write. Returns the new rows written.
+        never survive. The row count is observed during the same write. Returns the new rows written.
         """
         lo, hi = as_date(start), as_date(end)
         path = self.path(table)
@@ -254,7 +249,8 @@ class Warehouse:
         else:
             touched = {p for p in existing if self._period_overlaps(p, lo, hi)}
         affected = existing & touched
-        new_obs, out_obs = Observation(f"new_{_stamp()}"), Observation(f"out_{_stamp()}")
+        before = {part: self._files(path, part) for part in affected}
+        new_obs = Observation(f"new_{_stamp()}")
         # a row outside the replaced days fails the job before anything commits
         guarded = F.when(replaced, F.col(column)).otherwise(
             F.raise_error(F.concat(F.lit(f"row outside {lo}..{hi} offered for {table}: "),
@@ -265,8 +261,7 @@ class Warehouse:
             kept = (old.where(self._period(column).isin(sorted(affected)) & ~replaced)
                     .select(*df.columns))
             out = out.unionByName(kept)
-        out = out.withColumn(PERIOD, self._period(column)).observe(
-            out_obs, F.collect_set(PERIOD).alias("parts"))
+        out = out.withColumn(PERIOD, self._period(column))
         # each partition is written by several tasks when the cluster has
         # more shuffle partitions than the period has months (or days)
         spread = max(1, self._shuffle_partitions() // max(1, self._period_count(lo, hi)))
@@ -276,9 +271,9 @@ class Warehouse:
         (out.repartition(*keys).sortWithinPartitions(column).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).parquet(path))
         stats = observed(new_obs)
-        filled = set(observed(out_obs).get("parts") or [])
+        # a partition whose files are still the old ones has no rows any more
         empty = self.spark.createDataFrame([], df.schema)
-        for part in sorted(affected - filled):
+        for part in sorted(p for p in affected if self._files(path, p) == before[p]):
             empty.write.mode("overwrite").parquet(f"{path}/{PERIOD}={part.isoformat()}")
         return int(stats.get("rows") or 0)
 
@@ -300,10 +295,11 @@ class Warehouse:
         return part <= hi and nxt > lo
 
     def read_period(self, table: str, schema: StructType, column: str,
-                    start=None, end=None) -> DataFrame:
+                    start=None, end=None, days=None) -> DataFrame:
         """Read a period table with its declared schema (empty when absent).
 
-        ``start``/``end`` restrict the rows and prune partitions outside them.
+        ``start``/``end`` or a few ``days`` restrict the rows and prune the
+        partitions outside them.
         """
         path = self.path(table)
         full = StructType(schema.fields + [StructField(PERIOD, DateType())])
@@ -317,6 +313,10 @@ class Warehouse:
         if end is not None:
             hi = as_date(end)
             df = df.where((F.col(PERIOD) <= F.lit(hi)) & (F.col(column) <= F.lit(hi)))
+        if days is not None:
+            wanted = sorted({as_date(d) for d in days})
+            df = df.where(F.col(PERIOD).isin(sorted({self._period_value(d) for d in wanted}))
+                          & F.col(column).isin(wanted))
         return df.select(*schema.names)
 
     # small append-only logs ------------------------------------------------------

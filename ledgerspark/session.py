@@ -62,6 +62,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of the files and folders directly under ``path``; none if it is absent."""
+    if not path_exists(spark, path):
+        return set()
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {s.getPath().getName() for s in fs.listStatus(p)}
+
+
 def write_new_file(spark: SparkSession, path: str, data: bytes) -> None:
     """Create ``path`` holding ``data``; fails if it already exists."""
     jvm = spark.sparkContext._jvm

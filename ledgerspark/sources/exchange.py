@@ -1,8 +1,7 @@
 """Report exchange as headed UTF-8 comma-separated text.
 
-An export is a folder named ``<name>_<YYYYMMDD_HHMMSS>`` holding one headed
-CSV file, or, for a table too large for one writer, headed parts written in
-parallel by the executors that read back as one table. Quoting is minimal
+An export is one headed file named ``<name>_<YYYYMMDD_HHMMSS>.csv`` or, on
+request, a folder of headed parts written in parallel. Quoting is minimal
 (only values that need it, doubling embedded quotes), NULL is an empty field
 and an empty string is ``""``. Numbers keep their exact decimal text.
 """
@@ -10,11 +9,13 @@ and an empty string is ``""``. Numbers keep their exact decimal text.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ..session import folder_names
 from ..sources.conform import MissingColumnError
 
 CSV_OPTIONS = {
@@ -29,25 +30,30 @@ def stamp(now: dt.datetime | None = None) -> str:
     return (now or dt.datetime.now(dt.timezone.utc)).strftime("%Y%m%d_%H%M%S")
 
 
-# Largest table exported as a single file; larger ones are written in parallel parts.
-SINGLE_FILE_MAX_ROWS = 1_000_000
-
-
 def export_csv(df: DataFrame, folder: str, name: str, when: dt.datetime | None = None,
-               single_file_max_rows: int = SINGLE_FILE_MAX_ROWS) -> str:
-    """Write ``df`` under ``<folder>/<name>_<stamp>``; returns that path.
+               parts: bool = False) -> str:
+    """Write ``df`` to the file ``<folder>/<name>_<stamp>.csv``; returns that path.
 
-    The header uses lower-case column names. A table of at most
-    ``single_file_max_rows`` rows (counted first) is written as one file, as
-    a report is exchanged; a larger one as parallel headed parts that read
-    back as one table. Fails if the path exists.
+    The header uses lower-case column names. With ``parts`` the path is a folder
+    of headed files written in parallel, which read back as one table. Fails if
+    the path exists.
     """
     path = f"{folder.rstrip('/')}/{name}_{stamp(when)}"
     out = df.select(*[F.col(c).alias(c.lower()) for c in df.columns])
-    if out.limit(single_file_max_rows + 1).count() <= single_file_max_rows:
-        out = out.coalesce(1)
-    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
-    return path
+    if parts:
+        out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+        return path
+    # One writer makes one file in a folder of its own; the file then moves to its name.
+    made = f"{path}-{uuid.uuid4().hex}"
+    out.repartition(1).write.mode("errorifexists").options(**CSV_OPTIONS).csv(made)
+    part = next(n for n in folder_names(df.sparkSession, made) if n.startswith("part-"))
+    jvm = df.sparkSession.sparkContext._jvm
+    source, target = (jvm.org.apache.hadoop.fs.Path(p) for p in (f"{made}/{part}", f"{path}.csv"))
+    fs = source.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target) or not fs.rename(source, target):
+        raise FileExistsError(f"{path}.csv")
+    fs.delete(source.getParent(), True)
+    return f"{path}.csv"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -82,3 +82,30 @@ def test_codes_keep_leading_zeros_and_control_characters(spark, tmp_path, wareho
     rows = {r.currency_rk: r for r in warehouse.read(CURRENCIES.table).collect()}
     assert rows[373].currency_code == "012" and rows[294].code_iso_char == "\u0098"
     assert rows[294].data_actual_end_date is None
+
+
+def test_a_folder_of_csv_feeds_loads(spark, warehouse, tmp_path):
+    """Six made-up feed files: the later line wins, and quotes and backslashes survive."""
+    from ledgerspark.plans.loads import load_all
+    files = {
+        "posting_feed": ["oper_date;credit_account_rk;debet_account_rk;credit_amount;debet_amount",
+                         "\t02.01.2018 ;1;2;10.5;10.5"],
+        "balance_feed": ["on_date;account_rk;currency_rk;balance_out", "31.12.2017;1;1;5", "2017-12-31;1;1;7"],
+        "account_versions": ["data_actual_date;data_actual_end_date;account_rk;account_number;char_type;currency_rk;currency_code",
+                             "2018-01-01;2050-12-31;1;40702810000000000001;А;1;810"],
+        "currency_ref": ["currency_rk;data_actual_date;data_actual_end_date;currency_code;code_iso_char",
+                         "1;2018-01-01;2050-12-31;643;RUB"],
+        "fx_rates": ["data_actual_date;data_actual_end_date;currency_rk;reduced_cource;code_iso_num",
+                     "2018-01-01;2018-01-01;2;57.6;840"],
+        "ledger_chart": ["chapter;chapter_name;section_number;section_name;subsection_name;ledger1_account;"
+                         "ledger1_account_name;ledger_account;ledger_account_name;characteristic;start_date;end_date",
+                         "А;x;1;x;x;407;x;40702;first;П;2018-01-01;",
+                         'А;x;1;x;x;407;x;40702;"a ""b""; c\\";П;2018-01-01;'],
+    }
+    for name, lines in files.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    results = load_all(warehouse, str(tmp_path))
+    assert [(r.status, r.error) for r in results] == [("SUCCESS", None)] * 6
+    assert [float(r.balance_out) for r in warehouse.read("ft_balance_f").collect()] == [7.0]
+    assert [r.ledger_account_name for r in warehouse.read("md_ledger_account_s").collect()] == ['a "b"; c\\']
+    assert warehouse.read("ft_posting_f").count() == 1

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerspark.plans.audit import AuditLog, run_status
-from ledgerspark.plans.warehouse import CheckFailed, KeyViolation
+from ledgerspark.plans.warehouse import CheckFailed, KeyViolation, Warehouse
 from ledgerspark.schemas import TURNOVER
 from ledgerspark.sources import exchange
 
@@ -123,10 +123,12 @@ def test_csv_round_trip_keeps_null_zero_and_text(spark, warehouse):
         [(D(2018, 1, 1), "А, \"q\"", None, Decimal(0)), (D(2018, 1, 2), "", Decimal("1.5"), None)],
         "d date, s string, x decimal(23,8), y decimal(23,8)")
     path = exchange.export_csv(df, warehouse.root, "t")
-    assert path.rsplit("_", 2)[-2].isdigit()
-    import glob
-    assert len(glob.glob(path.replace("file:", "") + "/*.csv")) == 1
-    parts = exchange.export_csv(df, warehouse.root, "p", single_file_max_rows=1)
+    import os
+    import re
+    assert re.fullmatch(r"t_\d{8}_\d{6}\.csv", os.path.basename(path))
+    assert os.path.isfile(path.removeprefix("file:"))
+    parts = exchange.export_csv(df.repartition(2), warehouse.root, "p", parts=True)
+    assert os.path.isdir(parts.removeprefix("file:"))
     assert exchange.read_csv(spark, parts, df.schema).count() == 2
     back = exchange.read_csv(spark, path, df.schema)
     assert as_set(back) == [(D(2018, 1, 1), "А, \"q\"", None, Decimal(0)),
@@ -136,7 +138,6 @@ def test_csv_round_trip_keeps_null_zero_and_text(spark, warehouse):
 def test_chunked_backfill_equals_one_job(spark, sf_small):
     from ledgerspark.plans import jobs
     from ledgerspark.plans.ledger import Ledger
-    from ledgerspark.plans.warehouse import Warehouse
     lg = Ledger(spark, sf_small)
     m = jobs.Marts(Warehouse.for_run(spark, "chunks"), lg)
     m.build_opening()
@@ -149,7 +150,6 @@ def test_chunked_backfill_equals_one_job(spark, sf_small):
 def test_day_by_day_equals_range_for_single_version_accounts(spark, sf_small):
     from ledgerspark.plans import jobs
     from ledgerspark.plans.ledger import Ledger
-    from ledgerspark.plans.warehouse import Warehouse
     lg = Ledger(spark, sf_small)
     m = jobs.Marts(Warehouse.for_run(spark, "daily"), lg)
     m.build_opening()
@@ -227,3 +227,65 @@ def test_rebuild_compares_counts_before_the_swap(spark, warehouse, sf_small):
     checks = warehouse.read_rows(jobs.REBUILD_CHECKS, schema).collect()
     assert len(checks) == 2 and all(c.old_count == live for c in checks)
     assert {c.new_count for c in checks} == {out.count()}
+
+
+def test_another_writer_sees_a_new_version(spark, warehouse):
+    other = Warehouse(spark, warehouse.root)
+    for n in (1, 2):
+        warehouse.overwrite("t", spark.range(n))
+        assert other.read("t").count() == n
+
+
+def test_a_repeated_batch_is_appended_once(spark, warehouse):
+    for batch in ("a", "a", "b", None, None):
+        warehouse.append("t", spark.range(1), batch)
+    assert warehouse.read("t").count() == 4
+
+
+def test_emptied_partition_keeps_no_rows(spark, warehouse):
+    rows = spark.createDataFrame([(D(2018, 1, 1), 1), (D(2018, 2, 1), 2)], "d date, n int")
+    warehouse.replace_period("t", rows, "d", D(2018, 1, 1), D(2018, 2, 28))
+    warehouse.replace_period("t", rows.where("n = 2"), "d", D(2018, 1, 1), D(2018, 2, 28))
+    assert [r.n for r in warehouse.read_period("t", rows.schema, "d").collect()] == [2]
+    assert warehouse.read_period("t", rows.schema, "d", days=[D(2018, 1, 1)]).count() == 0
+
+
+def test_balance_stream_after_a_failed_batch(spark, warehouse, monkeypatch):
+    """A batch that fails once its posting is stored gives the same balances when replayed."""
+    from ledgerspark.plans import jobs
+    from ledgerspark.schemas import POSTINGS
+    from ledgerspark.streaming import postings as st
+    warehouse.create_tables()
+    warehouse.overwrite("md_account_d", spark.createDataFrame(
+        [(D(2018, 1, 1), D(2050, 12, 31), rk, "40702810" + "0" * 12, "П", 1, "810") for rk in (1, 2)],
+        "data_actual_date date, data_actual_end_date date, account_rk long, account_number string, "
+        "char_type string, currency_rk long, currency_code string"))
+    marts = jobs.Marts(warehouse)
+    landing = warehouse.path("landing")
+    feed = spark.createDataFrame([("02.01.2018", 1, 2, 10.0, 10.0, D(2018, 1, 3))],
+                                 "oper_date string, credit_account_rk bigint, debet_account_rk bigint, "
+                                 "credit_amount double, debet_amount double, feed_date date")
+    feed.write.parquet(landing)
+    build = jobs.Marts.build_balances
+
+    def run():
+        st.maintain_balances(st.feed_stream(spark, landing, feed.schema), marts, warehouse.path("ckpt"), D(2018, 1, 5))
+
+    def fail(*args, **kwargs):
+        raise RuntimeError("lost")
+
+    monkeypatch.setattr(jobs.Marts, "build_balances", fail)
+    with pytest.raises(Exception):
+        run()
+    monkeypatch.setattr(jobs.Marts, "build_balances", build)
+    run()
+    assert warehouse.read(POSTINGS.table).count() == 1
+    last = {r.account_rk: r.balance_out for r in marts.balances(days=[D(2018, 1, 5)]).collect()}
+    assert last == {1: Decimal(10), 2: Decimal(-10)}
+
+
+def test_month_close_audits_every_step_with_one_run_id(spark, warehouse, sf_small):
+    from ledgerspark.plans import jobs
+    jobs.month_close(spark, sf_small, warehouse, D(2018, 2, 1))
+    assert AuditLog(warehouse).events().select("run_id").distinct().count() == 1
+    assert warehouse.read(jobs.REFUSED_TABLE).count() > 0
