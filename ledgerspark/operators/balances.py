@@ -160,9 +160,8 @@ def account_balances(opening: DataFrame, turnover: DataFrame, accounts: DataFram
     running sums are taken over those sparse points alone: per account and
     segment, each point carries the balance from its day up to the day
     before the next point, and the days of that interval are generated from
-    it. The only shuffle is by account over the points (segment starts plus
-    turnover rows); the account-days themselves are produced by a narrow
-    ``explode`` and never sorted. A busy account has at most one point per
+    it. The only shuffle here is by account over the points (segment starts
+    plus turnover rows); the account-days come from a narrow ``explode``. A busy account has at most one point per
     day, so no group outgrows the length of the range.
     """
     first, last = as_date(start), as_date(end)
