@@ -5,14 +5,13 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import models
 
 from ledgerspark.llm.arrow import chunks, slices
 from ledgerspark.llm.shingles import text_bytes
@@ -21,7 +20,7 @@ from ledgerspark.llm.shingles import text_bytes
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Distinct pieces whose ids a worker remembers.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 800_000
 
 
 def byte_characters() -> list[str]:
@@ -42,29 +41,33 @@ class ByteBpe(dict):
         # Two neighbours merge whenever together they are a token, lowest rank first.
         merges = [(spell(t[:i]), spell(t[i:])) for t in sorted(tokens, key=tokens.get)
                   for i in range(1, len(t)) if t[:i] in tokens and t[i:] in tokens]
-        self.tokenizer = Tokenizer(models.BPE({spell(t): r for t, r in tokens.items()}, merges))
-        self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        vocabulary = {spell(t): r for t, r in tokens.items()}
+        self.model, self.characters = models.BPE(vocabulary, merges), dict(enumerate(characters))
         self.pieces = regex.compile(SPLIT).findall
         # The reversed byte table: each id's bytes.
         byte = {c: b for b, c in enumerate(characters)}
-        self.bytes = [b""] * (max(tokens.values()) + 1)
-        for token, i in self.tokenizer.get_vocab().items():
-            self.bytes[i] = bytes(byte[c] for c in token)
-        self.lengths = np.array([len(b) for b in self.bytes])
-
-    def __missing__(self, piece: str) -> list[int]:
+        spelled = [b""] * (max(tokens.values()) + 1)
+        for token, i in vocabulary.items():
+            spelled[i] = bytes(byte[c] for c in token)
+        self.lengths = np.array([len(b) for b in spelled])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.bytes = np.frombuffer(b"".join(spelled), np.uint8)
+
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= CACHED_PIECES:
             self.clear()
-        ids = self[piece] = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        return ids
+        spelled = piece.encode().decode("latin-1").translate(self.characters)
+        packed = self[piece] = np.array([t.id for t in self.model.tokenize(spelled)], np.int32).tobytes()
+        return packed
 
     def encode(self, text: str) -> np.ndarray:
-        parts = [np.fromiter(chain.from_iterable(map(self.__getitem__, self.pieces(part))), np.int32)
-                 for part in chunks(text)]
-        return np.concatenate(parts)
+        return np.frombuffer(b"".join(
+            b"".join(map(self.__getitem__, self.pieces(part))) for part in chunks(text)), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.bytes.__getitem__, ids))
+        length = self.lengths[ids]
+        first = np.cumsum(length) - length
+        return self.bytes[np.repeat(self.starts[ids] - first, length) + np.arange(length.sum())].tobytes()
 
 
 @lru_cache(maxsize=2)
@@ -124,7 +127,8 @@ def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _bpe(shared.value)
         for batch in slices(batches, "ids"):
-            decoded = [None if ids is None else bpe.decode(ids) for ids in batch["ids"].to_pylist()]
+            decoded = [None if ids is None else bpe.decode(ids.values.to_numpy()) for ids in
+                       (x if x.is_valid else None for x in batch["ids"])]
             columns = [c for n, c in zip(batch.schema.names, batch.columns) if n != "decoded"]
             names = [n for n in batch.schema.names if n != "decoded"]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(decoded, pa.binary())], [*names, "decoded"])

@@ -83,7 +83,7 @@ def test_byte_bpe_equals_tiktoken_and_decodes(odd):
     balloon = next(r for r in got if r.doc_id == 4)
     assert balloon.starts[0] == 0 and balloon.starts[-1] == len("zwei Wörter ") and balloon.starts == sorted(balloon.starts)
     # A run of ids may begin inside a character.
-    assert byte_bpe.ByteBpe(open(path, "rb").read()).decode(balloon.ids[-1:]) in [b"\x88", "🎈".encode()]
+    assert byte_bpe.ByteBpe(open(path, "rb").read()).decode(np.array(balloon.ids[-1:])) in [b"\x88", "🎈".encode()]
 
 
 def test_packing_is_tight_and_complete(spark, odd):
