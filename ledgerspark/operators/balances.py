@@ -143,10 +143,11 @@ def _segments(versions: DataFrame) -> DataFrame:
             .drop("_start", "_seg"))
 
 
-def account_balances(opening: DataFrame, turnover: DataFrame, accounts: DataFrame,
-                     start, end, opening_date=None, refuse_until=None,
-                     refused: DataFrame | None = None, at_dates=None) -> DataFrame:
-    """Closing balances for every valid account-day from ``start`` to ``end``.
+def balance_spans(opening: DataFrame, turnover: DataFrame, accounts: DataFrame,
+                  start, end, opening_date=None, refuse_until=None,
+                  refused: DataFrame | None = None) -> DataFrame:
+    """Closing balances from ``start`` to ``end``, one row for each run of days
+    (``span_lo`` to ``span_hi``) on which an account's balance stays the same.
 
     ``opening`` holds the balance rows of the day before ``start``
     (``opening_date``, default ``start - 1``). Accounts listed by
@@ -154,15 +155,13 @@ def account_balances(opening: DataFrame, turnover: DataFrame, accounts: DataFram
     ``end``) are left out on every day; a later horizon lets a partial
     backfill refuse the same accounts as the full one. ``refused`` gives the
     refused accounts explicitly instead (for a backfill resumed mid-range).
-    ``at_dates`` limits the output to those dates (for month-end reports).
 
     The balance only changes on turnover days and at segment starts, so the
     running sums are taken over those sparse points alone: per account and
     segment, each point carries the balance from its day up to the day
-    before the next point, and the days of that interval are generated from
-    it. The only shuffle here is by account over the points (segment starts
-    plus turnover rows); the account-days come from a narrow ``explode``. A busy account has at most one point per
-    day, so no group outgrows the length of the range.
+    before the next point. The only shuffle here is by account over the points
+    (segment starts plus turnover rows). A busy account has at most one point
+    per day, so no group outgrows the length of the range.
     """
     first, last = as_date(start), as_date(end)
     if first > last:
@@ -211,7 +210,16 @@ def account_balances(opening: DataFrame, turnover: DataFrame, accounts: DataFram
     zeros = segs.where(~F.col("known")).select(
         "account_rk", F.col("seg_lo").alias("span_lo"), F.col("seg_hi").alias("span_hi"),
         _zero().alias("balance_out"), _zero().alias("balance_out_rub"))
-    spans = spans.unionByName(zeros)
+    return spans.unionByName(zeros)
+
+
+def account_balances(opening: DataFrame, turnover: DataFrame, accounts: DataFrame,
+                     start, end, opening_date=None, refuse_until=None,
+                     refused: DataFrame | None = None, at_dates=None) -> DataFrame:
+    """Closing balances for every valid account-day from ``start`` to ``end``:
+    the days of :func:`balance_spans`, or only those of ``at_dates``."""
+    spans = balance_spans(opening, turnover, accounts, start, end, opening_date, refuse_until,
+                          refused)
     if at_dates is None:
         days = F.sequence("span_lo", "span_hi")
     else:

@@ -32,13 +32,11 @@ def unknown_account_postings(postings: DataFrame, accounts: DataFrame) -> DataFr
     Legs are first summed per (day, account, side), so the anti join sees one
     row per group however busy the account is.
     """
-    credit = postings.select("oper_date", F.col("credit_account_rk").alias("account_rk"),
-                             F.lit("credit").alias("side"),
-                             F.col("credit_amount").cast(AMOUNT).alias("amount"))
-    debit = postings.select("oper_date", F.col("debit_account_rk").alias("account_rk"),
-                            F.lit("debit").alias("side"),
-                            F.col("debit_amount").cast(AMOUNT).alias("amount"))
-    legs = (credit.unionByName(debit).groupBy("oper_date", "account_rk", "side")
+    sides = F.array(*[F.struct(F.col(f"{side}_account_rk").alias("account_rk"),
+                               F.lit(side).alias("side"),
+                               F.col(f"{side}_amount").cast(AMOUNT).alias("amount"))
+                      for side in ("credit", "debit")])
+    legs = (postings.select("oper_date", F.inline(sides)).groupBy("oper_date", "account_rk", "side")
             .agg(F.count(F.lit(1)).alias("legs"), F.sum("amount").cast(MEASURE).alias("amount")))
     v = accounts.select(F.col("account_rk").alias("_a_rk"), "data_actual_date",
                         "data_actual_end_date")
@@ -137,20 +135,35 @@ def unmapped_ledger_accounts(accounts: DataFrame, chart: DataFrame) -> DataFrame
 
 
 def missing_rate_days(accounts: DataFrame, rates_daily: DataFrame, start, end) -> DataFrame:
-    """Days on which a foreign account is valid but its currency has no usable rate."""
+    """Days on which a foreign account is valid but its currency has no usable rate.
+
+    Accounts are counted by where their periods begin and end, so the days that
+    are generated are those of currencies, not of accounts.
+    """
     lo, hi = F.lit(as_date(start)), F.lit(as_date(end))
-    v = (accounts.where(~is_rouble("currency_code"))
-         .select("account_rk", "currency_rk", F.greatest("data_actual_date", lo).alias("f"),
-                 F.least("data_actual_end_date", hi).alias("t"))
-         .where(F.col("f") <= F.col("t")))
-    days = (v.select("account_rk", "currency_rk", F.explode(F.sequence("f", "t")).alias("on_date"))
-            .groupBy("on_date", "currency_rk")
-            .agg(F.count_distinct("account_rk").alias("accounts")))
+    earlier = (Window.partitionBy("currency_rk", "account_rk").orderBy("f")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    # overlapping versions of an account count once: each adds only its later days
+    periods = (accounts.where(~is_rouble("currency_code") & F.col("account_rk").isNotNull())
+               .select("account_rk", "currency_rk", F.greatest("data_actual_date", lo).alias("f"),
+                       F.least("data_actual_end_date", hi).alias("t"))
+               .where(F.col("f") <= F.col("t"))
+               .withColumn("f", F.greatest("f", F.date_add(F.max("t").over(earlier), 1)))
+               .where(F.col("f") <= F.col("t")))
+    one = F.lit(1).cast("long")
+    changes = (periods.select("currency_rk", F.inline(F.array(
+        F.struct(F.col("f").alias("day"), one.alias("n")),
+        F.struct(F.date_add("t", 1).alias("day"), (-one).alias("n")))))
+        .groupBy("currency_rk", "day").agg(F.sum("n").alias("n")))
+    by_day = Window.partitionBy("currency_rk").orderBy("day")
+    days = (changes.select("currency_rk", F.sum("n").over(by_day).alias("accounts"), "day",
+                           F.date_sub(F.lead("day").over(by_day), 1).alias("until"))
+            .where(F.col("accounts") > 0)
+            .select(F.explode(F.sequence("day", "until")).alias("on_date"), "currency_rk", "accounts"))
     usable = (rates_daily.where(F.col("reduced_cource").isNotNull())
               .select("on_date", F.col("currency_rk").alias("_r_cur")).distinct())
-    return days.join(broadcast_if_small(usable),
-                     (days["on_date"] == usable["on_date"]) & (days["currency_rk"] == usable["_r_cur"]),
-                     "left_anti")
+    return days.join(usable, (days["on_date"] == usable["on_date"])
+                     & (days["currency_rk"] == usable["_r_cur"]), "left_anti")
 
 
 def key_violations(feed: str, df: DataFrame, key_date: str, key_rk: str,
@@ -166,13 +179,17 @@ def key_violations(feed: str, df: DataFrame, key_date: str, key_rk: str,
                     "distinct_values"))
 
 
-def turnover_reconciliation(postings: DataFrame, turnover: DataFrame, start, end) -> DataFrame:
-    """Per day: posted native totals against the turnover mart's totals."""
+def turnover_reconciliation(totals: DataFrame, turnover: DataFrame, start, end) -> DataFrame:
+    """Per day: posted native totals against the turnover mart's totals.
+
+    ``totals`` are the posted :func:`~ledgerspark.operators.turnover.day_totals`;
+    a mart computed from the same ones shares their scan and shuffle.
+    """
     lo, hi = F.lit(as_date(start)), F.lit(as_date(end))
-    posted = (postings.where((F.col("oper_date") >= lo) & (F.col("oper_date") <= hi))
-              .groupBy(F.col("oper_date").alias("on_date"))
-              .agg(F.sum(F.col("credit_amount").cast(AMOUNT)).cast(MEASURE).alias("posted_credit"),
-                   F.sum(F.col("debit_amount").cast(AMOUNT)).cast(MEASURE).alias("posted_debit")))
+    posted = (totals.where((F.col("on_date") >= lo) & (F.col("on_date") <= hi))
+              .groupBy("on_date")
+              .agg(F.sum("credit").cast(MEASURE).alias("posted_credit"),
+                   F.sum("debit").cast(MEASURE).alias("posted_debit")))
     mart = (turnover.where((F.col("on_date") >= lo) & (F.col("on_date") <= hi))
             .groupBy("on_date")
             .agg(F.sum("credit_amount").cast(MEASURE).alias("mart_credit"),

@@ -18,7 +18,7 @@ from ..functions.temporal import valid_at as _valid_at
 from ..functions.temporal import valid_at_open_ended as _valid_at_open_ended
 from ..functions.temporal import valid_during as _valid_during
 from ..operators import balances as bal
-from ..operators import form101, joins, loans, quality, reconcile, stats, validate
+from ..operators import form101, joins, loans, quality, reconcile, stats, turnover, validate
 from ..operators.feeds import typed_rows
 from ..schemas import FEEDS, POSTINGS
 from .ledger import AS_OF, OPENING_DATE, REPORT_DATE, SPAN_END, SPAN_START, Ledger
@@ -300,13 +300,6 @@ def form_101(spark: SparkSession, source_dir: str, report_date=REPORT_DATE) -> D
     return form101.form_101(lg.accounts, lg.chart, b, t, report_date)
 
 
-def form_101_compat(spark: SparkSession, source_dir: str, report_date=REPORT_DATE) -> DataFrame:
-    """Form 101 with the original fan-out semantics (balances repeated per turnover day)."""
-    lg = Ledger(spark, source_dir)
-    b, t = _form_101_inputs(lg, [report_date])
-    return form101.form_101_compat(lg.accounts, lg.chart, b, t, report_date)
-
-
 def form_101_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Form 101 for every month of the posting span, in one job."""
     lg = Ledger(spark, source_dir)
@@ -315,15 +308,12 @@ def form_101_range(spark: SparkSession, source_dir: str) -> DataFrame:
     return form101.form_101_months(lg.accounts, lg.chart, b, t, dates)
 
 
-def trial_balance_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Form 101 rows whose closing balance does not follow from opening and turnover."""
-    return form101.trial_balance_check(form_101_range(spark, source_dir))
-
-
 def turnover_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day, posted native totals against the turnover mart's totals."""
     lg = Ledger(spark, source_dir)
-    return quality.turnover_reconciliation(lg.postings, lg.turnover(), SPAN_START, SPAN_END)
+    totals = turnover.day_totals(lg.postings, SPAN_START, SPAN_END)
+    mart = turnover.convert_totals(totals, lg.accounts, lg.rates, SPAN_START, SPAN_END)
+    return quality.turnover_reconciliation(totals, mart, SPAN_START, SPAN_END)
 
 
 def backfill_refused_accounts(spark: SparkSession, source_dir: str, end=SPAN_END) -> DataFrame:

@@ -149,9 +149,9 @@ class Marts:
             self.wh.overwrite(REFUSED_TABLE, refused)
             refused = self.wh.read(REFUSED_TABLE)
             turnover = self.turnover(start, end)
-            rows = bal.account_balances(opening, turnover, self.accounts, start, end,
-                                        refused=refused)
-            run.rows = self.wh.replace_period(BALANCE_TABLE, rows, "on_date", start, end)
+            rows = bal.balance_spans(opening, turnover, self.accounts, start, end, refused=refused)
+            run.rows = self.wh.replace_period(BALANCE_TABLE, rows, "on_date", start, end,
+                                              spans=("span_lo", "span_hi"))
         return run.rows
 
     def build_balance_day(self, day, run_id: str | None = None) -> int:

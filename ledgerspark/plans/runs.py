@@ -186,6 +186,19 @@ def form_101_range(spark: SparkSession, source_dir: str) -> DataFrame:
     return _form_101_marts(spark, source_dir, "form-101-range", dates).form_101()
 
 
+def form_101_compat(spark: SparkSession, source_dir: str, report_date=REPORT_DATE) -> DataFrame:
+    """Form 101 with the original fan-out semantics (balances repeated per turnover day)."""
+    first, last = report_period(report_date)
+    m = _backfilled(_marts(spark, source_dir, "form-101-compat"), last)
+    return form101.form_101_compat(m.accounts, m.chart, m.balances(days=[_day(first, -1), last]),
+                                   m.turnover(first, last), report_date)
+
+
+def trial_balance_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Form 101 rows whose closing balance does not follow from opening and turnover."""
+    return form101.trial_balance_check(form_101_range(spark, source_dir))
+
+
 def form_101_export(spark: SparkSession, source_dir: str, report_date=REPORT_DATE) -> DataFrame:
     """Export the Form 101 table (holding one month) and read the file back."""
     m = _form_101_marts(spark, source_dir, "form-101-export", [report_date])

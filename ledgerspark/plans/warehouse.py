@@ -225,7 +225,7 @@ class Warehouse:
         return F.trunc(c, "MM") if self.grain == "month" else c
 
     def replace_period(self, table: str, df: DataFrame, column: str, start, end,
-                       days: set | None = None) -> int:
+                       days: set | None = None, spans: tuple[str, str] | None = None) -> int:
         """Replace every day of ``start..end`` (or just ``days``) of a period table.
 
         The table is partitioned by the month (or, with ``grain="day"``, the
@@ -235,13 +235,23 @@ class Warehouse:
         so reading the old partition while writing it is safe. A partition
         left with no rows is overwritten with an empty one, so stale rows
         never survive. The row count is observed during the same write. Returns the new rows written.
+
+        ``spans`` names two date columns that ``df`` has in place of ``column``:
+        each of its rows then holds for every day from the first to the second.
+        Spans are cut and shuffled by partition, and their days generated after that.
         """
         lo, hi = as_date(start), as_date(end)
         path = self.path(table)
         chosen = {as_date(d) for d in days} if days is not None else None
-        replaced = (F.col(column) >= F.lit(lo)) & (F.col(column) <= F.lit(hi))
-        if chosen is not None:
-            replaced = replaced & F.col(column).isin(sorted(chosen))
+        if spans and chosen is not None:
+            raise ValueError("spans replace whole periods, not chosen days")
+        first, last = spans or (column, column)
+        values = [c for c in df.columns if c not in (first, last)]
+
+        def within(a: str, b: str):
+            inside = (F.col(a) >= F.lit(lo)) & (F.col(b) <= F.lit(hi))
+            return inside if chosen is None else inside & F.col(a).isin(sorted(chosen))
+
         touched_days = chosen if chosen is not None else None
         existing = self._partition_values(path)
         if touched_days is not None:
@@ -252,31 +262,49 @@ class Warehouse:
         before = {part: self._files(path, part) for part in affected}
         new_obs = Observation(f"new_{_stamp()}")
         # a row outside the replaced days fails the job before anything commits
-        guarded = F.when(replaced, F.col(column)).otherwise(
+        guarded = F.when(within(first, last), F.col(first)).otherwise(
             F.raise_error(F.concat(F.lit(f"row outside {lo}..{hi} offered for {table}: "),
-                                   F.col(column).cast("string"))).cast("date"))
-        out = df.withColumn(column, guarded).observe(new_obs, F.count(F.lit(1)).alias("rows"))
+                                   F.col(first).cast("string"))).cast("date"))
+        out = df.withColumn(first, guarded).observe(
+            new_obs, F.sum(F.datediff(last, first) + 1).alias("rows"))
+        schema = StructType([StructField(column, DateType()), *[df.schema[c] for c in values]]) \
+            if spans else df.schema
+        if spans:
+            out = self._cut(out, first, last)
         if affected and self.grain == "month":
-            old = self.read_period(table, df.schema, column)
-            kept = (old.where(self._period(column).isin(sorted(affected)) & ~replaced)
-                    .select(*df.columns))
+            old = self.read_period(table, schema, column)
+            kept = old.where(self._period(column).isin(sorted(affected)) & ~within(column, column))
+            if spans:
+                kept = kept.select(F.col(column).alias(first), F.col(column).alias(last), *values)
             out = out.unionByName(kept)
-        out = out.withColumn(PERIOD, self._period(column))
+        out = out.withColumn(PERIOD, self._period(first))
         # each partition is written by several tasks when the cluster has
         # more shuffle partitions than the period has months (or days)
         spread = max(1, self._shuffle_partitions() // max(1, self._period_count(lo, hi)))
         keys = [F.col(PERIOD)]
         if spread > 1:
             keys.append(F.pmod(F.xxhash64(*df.columns), F.lit(spread)))
-        (out.repartition(*keys).sortWithinPartitions(column).write.mode("overwrite")
+        out = out.repartition(*keys)
+        if spans:
+            out = out.select(F.explode(F.sequence(first, last)).alias(column), *values, PERIOD)
+        (out.sortWithinPartitions(PERIOD, column).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).parquet(path))
         stats = observed(new_obs)
         # a partition whose files are still the old ones has no rows any more
-        empty = self.spark.createDataFrame([], df.schema)
+        empty = self.spark.createDataFrame([], schema)
         for part in sorted(p for p in affected if self._files(path, p) == before[p]):
             empty.write.mode("overwrite").parquet(f"{path}/{PERIOD}={part.isoformat()}")
         return int(stats.get("rows") or 0)
 
+    def _cut(self, spans: DataFrame, first: str, last: str) -> DataFrame:
+        """``spans`` cut where a partition ends."""
+        step = F.expr(f"interval 1 {self.grain}")
+        part = F.explode(F.sequence(self._period(first), self._period(last), step))
+        ends = F.last_day("_part") if self.grain == "month" else F.col("_part")
+        return (spans.withColumn("_part", part)
+                .withColumns({first: F.greatest(first, "_part"), last: F.least(last, ends)})
+                .drop("_part"))
+
     def _shuffle_partitions(self) -> int:
         return int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
 

@@ -102,7 +102,7 @@ def test_daily_close_equals_rolling_from_the_backfill(spark, sf_small):
                                   "source_row_counts", "orphan_counts", "fx_convert"])
 def test_plans_stay_jvm_side(spark, sf_small, name):
     """No Python UDF in the plan, and no nested-loop or cartesian join."""
-    plan = getattr(catalog, name)(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    plan = (getattr(catalog, name, None) or getattr(runs, name))(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     for bad in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
         assert bad not in plan, bad
 

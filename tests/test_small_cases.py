@@ -229,3 +229,17 @@ def test_duplicate_keys_and_repeated_rows(spark):
     assert sorted((r.k, r.rows) for r in duplicate_keys(df, ["k"]).collect()) == [(1, 3), (2, 2)]
     assert sorted((r.k, r.v, r.copies) for r in repeated_rows(df).collect()) == \
         [(1, "a", 2), (2, None, 2)]
+
+
+def test_missing_rate_days_count_each_account_once(spark):
+    """Two overlapping versions of account 1, one of account 2; a rate on the third only."""
+    from ledgerspark.operators import quality
+    a = accounts(spark, [(1, D(2018, 1, 1), D(2018, 1, 3), A, 7, "840", "1"),
+                         (1, D(2018, 1, 2), D(2018, 1, 4), A, 7, "840", "1"),
+                         (2, D(2018, 1, 4), D(2050, 1, 1), A, 7, "840", "2"),
+                         (3, D(2018, 1, 1), D(2050, 1, 1), A, 8, "643", "3")])
+    r = spark.createDataFrame([(D(2018, 1, 3), 7, Decimal(60)), (D(2018, 1, 4), 7, None)],
+                              "on_date date, currency_rk bigint, reduced_cource decimal(18,8)")
+    got = sorted(tuple(x) for x in quality.missing_rate_days(a, r, D(2018, 1, 1), D(2018, 1, 5))
+                 .select("on_date", "currency_rk", "accounts").collect())
+    assert got == [(D(2018, 1, 1), 7, 1), (D(2018, 1, 2), 7, 1), (D(2018, 1, 4), 7, 2), (D(2018, 1, 5), 7, 1)]

@@ -165,8 +165,9 @@ def test_month_close_output_equals_form_101(spark, sf_small):
     assert as_set(runs.month_close(spark, sf_small)) == as_set(catalog.form_101(spark, sf_small))
 
 
-def test_late_rows_update_their_day_in_the_stream(spark, warehouse):
-    """Two feed files arrive with a stop in between; the second holds a late row."""
+def test_late_rows_update_their_day_in_the_stream(spark, warehouse, monkeypatch):
+    """Two feed files arrive with a stop in between; the second holds a late row.
+    Every turnover batch fails once after writing, and is run again."""
     from ledgerspark.streaming import postings as st
     schema = ("oper_date string, credit_account_rk bigint, debet_account_rk bigint, "
               "credit_amount double, debet_amount double, feed_date date")
@@ -177,15 +178,26 @@ def test_late_rows_update_their_day_in_the_stream(spark, warehouse):
                                       "currency_rk bigint, reduced_cource decimal(18,8)")
     waves = [[("02.01.2018", 1, 2, 10.0, 10.0, D(2018, 1, 3)), ("bad", 1, 2, 1.0, 1.0, D(2018, 1, 3))],
              [("2018-01-02", 1, 2, 5.0, 5.0, D(2018, 1, 20)), ("03.01.2018", 1, None, 1.0, 1.0, D(2018, 1, 20))]]
-    changes, ckpt = warehouse.path("changes"), warehouse.path("ckpt")
+    write = st._write_batch
+
+    def lost_after_writing(*args):
+        write(*args)
+        raise RuntimeError("lost after writing")
+
+    totals, ckpt = warehouse.path("totals"), warehouse.path("ckpt")
     ingest_t, ingest_q, ingest_ckpt = warehouse.path("p"), warehouse.path("q"), warehouse.path("ick")
     for rows in waves:
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="lost after writing"):
+            patch.setattr(st, "_write_batch", lost_after_writing)
+            st.maintain_turnover(st.feed_stream(spark, landing, spark.createDataFrame([], schema).schema),
+                                 totals, ckpt)
         st.maintain_turnover(st.feed_stream(spark, landing, spark.createDataFrame([], schema).schema),
-                             accounts, rates, changes, ckpt)
+                             totals, ckpt)
         st.ingest_postings(st.feed_stream(spark, landing, spark.createDataFrame([], schema).schema),
                            ingest_t, ingest_q, ingest_ckpt)
-    got = {(r.on_date, r.account_rk): r.credit_amount for r in st.streamed_turnover(spark, changes).collect()}
+    got = {(r.on_date, r.account_rk): r.credit_amount
+           for r in st.streamed_turnover(spark, totals, accounts, rates).collect()}
     assert got == {(D(2018, 1, 2), 1): Decimal(15), (D(2018, 1, 2), 2): Decimal(0)}
     assert st.ingested_postings(spark, ingest_t).count() == 2
     assert spark.read.parquet(ingest_q).count() == 2
@@ -201,12 +213,20 @@ def test_create_tables_declares_typed_empty_tables(spark, warehouse):
     assert dict(postings.dtypes)["credit_amount"] == "decimal(19,4)"
 
 
-def test_streamed_turnover_leaves_the_mart_schema_alone(spark, warehouse):
-    from ledgerspark.schemas import TURNOVER as shared
-    from ledgerspark.streaming import postings as st
-    before = list(shared.names)
-    st.streamed_turnover(spark, warehouse.path("none"))
-    assert shared.names == before
+def test_spans_are_written_as_days(spark, warehouse):
+    """A span over a month's end, beside a kept day of the first month."""
+    schema = "on_date date, account_rk bigint"
+    days = spark.createDataFrame([(D(2018, 1, 5), 1), (D(2018, 1, 30), 1)], schema)
+    warehouse.replace_period("t", days, "on_date", D(2018, 1, 1), D(2018, 1, 31))
+    spans = spark.createDataFrame([(2, D(2018, 1, 30), D(2018, 2, 2)), (3, D(2018, 3, 1), D(2018, 3, 1))],
+                                  "account_rk bigint, a date, b date")
+    rows = warehouse.replace_period("t", spans, "on_date", D(2018, 1, 20), D(2018, 3, 31), spans=("a", "b"))
+    assert rows == 5
+    got = sorted(tuple(r) for r in warehouse.read_period("t", days.schema, "on_date").collect())
+    assert got == [(D(2018, 1, 5), 1), (D(2018, 1, 30), 2), (D(2018, 1, 31), 2), (D(2018, 2, 1), 2),
+                   (D(2018, 2, 2), 2), (D(2018, 3, 1), 3)]
+    with pytest.raises(Exception, match="row outside"):
+        warehouse.replace_period("t", spans, "on_date", D(2018, 1, 31), D(2018, 3, 31), spans=("a", "b"))
 
 
 def test_rebuild_compares_counts_before_the_swap(spark, warehouse, sf_small):
