@@ -47,9 +47,12 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Each document's place in training sequences of 2048 tokens."""
+    """Each document's token ids and their place in training sequences of 2048 tokens.
+
+    ``packing.sequences`` joins them to whole sequences.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack(packing.token_pieces(docs, tokenizer).drop("ids"))
+    return packing.pack(packing.token_pieces(docs, tokenizer))
 
 
 STAGES = [

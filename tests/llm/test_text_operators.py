@@ -97,6 +97,16 @@ def test_packing_is_tight_and_complete(spark, odd):
     assert packing.best_fit(sizes, 512)[0].max() + 1 <= -(-sizes.sum() // 512) * 1.01
 
 
+def test_pipeline_result_holds_the_training_sequences(spark, odd):
+    import corpus_pipeline
+
+    placed = corpus_pipeline.pack_sequences(spark, odd[0], "")
+    got = [np.frombuffer(r.ids, "<u4") for r in packing.sequences(placed).collect()]
+    encoder = packing._encoder(open(vocabulary_file("byte_bpe_50k.json"), "rb").read())
+    want = Counter(i for _, t in odd[1] for i in [*encoder.encode_ordinary(t or ""), 0])
+    assert Counter(np.concatenate(got).tolist()) == want and max(map(len, got)) <= 2048
+
+
 def test_shared_passages_are_cut_from_later_documents(spark):
     rng = random.Random(2)
     shared, near = words(rng, 60), None
