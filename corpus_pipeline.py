@@ -16,9 +16,6 @@ from ledgerspark.llm import near_duplicates, packing, passages, secrets, spans,
 from ledgerspark.llm.queries import labelled_documents
 from ledgerspark.llm.tables import written
 
-# Documents at least this likely to be toxic go.
-TOXIC = 0.5
-
 
 def _measured(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_chars`` as long as the changed text."""
@@ -28,7 +25,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the labelled ones among them, accepts."""
     model = toxicity.fit(labelled_documents(docs, spark.read.parquet(f"{source_dir}/labels.parquet")))
-    return toxicity.score(docs, model).where(f"toxicity < {TOXIC}").select(*docs.columns)
+    return toxicity.score(docs, model).where(F.col("toxicity") < toxicity.TOXIC).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

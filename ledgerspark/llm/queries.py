@@ -92,7 +92,7 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     model = toxicity.fit(labelled_documents(docs, spark.read.parquet(f"{source_dir}/labels.parquet")))
     return toxicity.score(docs.select("doc_id", "text"), model).select(
         "doc_id", _held_out().alias("held_out"), F.col("toxicity").alias("score"),
-        (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+        (F.col("toxicity") >= toxicity.TOXIC).cast("int").alias("predicted"))
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ WINDOW = 96  # bytes compressed at a time; short, so that one word shows
 LEVEL = 12
 GRAM = 5     # characters of a fragment whose frequency in both classes is compared
 CHUNK = 1 << 20
+TOXIC = 0.3  # score from which a text counts as toxic
 
 
 def windows(text: str) -> Iterator[bytes]:

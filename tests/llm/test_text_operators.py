@@ -151,6 +151,15 @@ def test_toxicity_on_unseen_texts(spark):
     assert sum((r.toxicity >= 0.5) == r.toxic for r in scored) >= 0.95 * len(scored)
 
 
+def test_pipeline_drops_what_counts_as_toxic(spark, tmp_path, monkeypatch):
+    import corpus_pipeline
+
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    monkeypatch.setattr(toxicity, "score", lambda docs, model: docs.withColumn("toxicity", F.col("doc_id") / 10))
+    kept = corpus_pipeline.drop_toxic(spark, table(spark, [(i, "some text") for i in range(10)]), str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng, rows = random.Random(5), []
     for family in range(12):
