@@ -120,6 +120,17 @@ def test_shared_passages_are_cut_from_later_documents(spark):
     assert left[3] == rows[2][1].replace(shared + "\n", "") and len(left[4].split()) == 70
 
 
+def test_edited_passages_are_found(spark):
+    rng, rows = random.Random(9), []
+    for i in range(0, 600, 2):
+        passage = words(rng, 50).split()
+        rows.append((i, " ".join([words(rng, 45), *passage, words(rng, 45)])))
+        passage[25] = "changed"
+        rows.append((i + 1, " ".join([words(rng, 45), *passage, words(rng, 45)])))
+    found = {(r.doc_id, r.first_doc_id) for r in passages.shared_passages(table(spark, rows)).collect()}
+    assert found <= {(i + 1, i) for i in range(0, 600, 2)} and len(found) >= 0.98 * 300
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-5, 6, (700, 8))
