@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -131,6 +132,16 @@ def test_edited_passages_are_found(spark):
     assert found <= {(i + 1, i) for i in range(0, 600, 2)} and len(found) >= 0.98 * 300
 
 
+def test_places_of_a_very_large_band_are_all_compared():
+    around = np.random.default_rng(10).integers(1, 2**24, (6000, 2 * passages.PARAGRAPH - 1))
+    around[5500:] = around[1000:1500]  # far apart, among thousands of other surroundings
+    number = np.arange(len(around))
+    rows = pa.table({"band": np.zeros(len(around), int), "doc_id": number, "doc": number, "word": number * 0 + 90,
+                     "around": passages._packed(around)})
+    found = [r for part in passages._matches(iter(rows.to_batches(500))) for r in part.to_pylist()]
+    assert {(r["doc_id"], r["first_doc_id"]) for r in found} == {(i + 4500, i) for i in range(1000, 1500)}
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-5, 6, (700, 8))
