@@ -252,6 +252,15 @@ def test_pseudo_likelihood_prefers_text_in_context(spark):
     assert got[3] is None
 
 
+def test_pseudo_likelihood_tells_rare_words_apart(spark):
+    common = " ".join(f"w{i}" for i in range(5000))
+    rows = [(i, common) for i in range(30)] + [(100 + i, "seldom") for i in range(20)] + [(200, "xqzzkv")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    known = pseudo_likelihood.vocabulary(docs)
+    got = {r.doc_id: r.per_word for r in pseudo_likelihood.score(docs, known, pseudo_likelihood.train(docs, known)).collect()}
+    assert got[100] > got[200] + 1, (got[100], got[200])
+
+
 def per_row(docs):
     """Operators with one result row per document."""
     path = vocabulary_file("byte_bpe_50k.tiktoken")
