@@ -84,7 +84,7 @@ class Model:
     @classmethod
     def trained(cls, texts: pd.Series, toxic: np.ndarray) -> "Model":
         telling = _telling(texts, toxic)
-        ordinary = [w for t in texts[toxic == 0] for w in list(windows(t))[:40]]
+        ordinary = [w for t in texts[toxic == 0] for w in windows(t)]
         fragments = [f for t in texts[toxic == 1] if (f := _fragments(t, telling))]
         return cls(_dictionary(1 << 14, ordinary), _dictionary(1 << 12, fragments))
 

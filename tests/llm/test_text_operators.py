@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 import tiktoken
@@ -173,6 +174,12 @@ def test_toxicity_on_unseen_texts(spark):
     assert sum((r.toxicity >= 0.5) == r.toxic for r in scored) >= 0.95 * len(scored)
 
 
+def test_toxicity_learns_from_whole_texts():
+    texts = [" ".join([words(random.Random(i), 800), *["plainlate"] * 400]) for i in range(20)]
+    model = toxicity.Model.trained(pd.Series([*texts, *["snarkwort"] * 20]), np.repeat([0, 1], 20))
+    assert b"plainlate" in model.ordinary
+
+
 def test_pipeline_drops_what_counts_as_toxic(spark, tmp_path, monkeypatch):
     import corpus_pipeline
 
