@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import (byte_bpe, fingerprints, near_duplicates, packing, passages, personal_data,
-                             pseudo_likelihood, secrets, spans, succession, top_k, toxicity)
+from ledgerspark.llm import (byte_bpe, fill_in_middle, fingerprints, line_dedup, merkle, near_duplicates,
+                             packing, passages, personal_data, pseudo_likelihood, secrets, spans, succession, top_k, toxicity)
 from ledgerspark.llm.tables import whole_text, written
 
 
@@ -75,10 +75,9 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_k.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their ``toxic`` label, without the documents held out for testing."""
-    known = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    return docs.select("doc_id", "text").where(~_held_out()).join(known, "doc_id")
+def training_labels(labels: DataFrame) -> DataFrame:
+    """``doc_id, toxic`` of the labelled documents that are not held out for testing."""
+    return labels.where(F.col("toxic").isNotNull() & ~_held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
 
 
 def _held_out() -> Column:
@@ -89,7 +88,7 @@ def _held_out() -> Column:
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     """The toxicity of every document, learnt from the labels of those not held out."""
     docs = _documents(spark, source_dir)
-    model = toxicity.fit(labelled_documents(docs, spark.read.parquet(f"{source_dir}/labels.parquet")))
+    model = toxicity.fit(docs, training_labels(spark.read.parquet(f"{source_dir}/labels.parquet")))
     return toxicity.score(docs.select("doc_id", "text"), model).select(
         "doc_id", _held_out().alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= toxicity.TOXIC).cast("int").alias("predicted"))
@@ -149,3 +148,31 @@ def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _documents(spark, source_dir)
     words = pseudo_likelihood.vocabulary(docs)
     return pseudo_likelihood.score(docs, words, pseudo_likelihood.train(docs, words))
+
+
+def document_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the lines that at least ten documents share."""
+    docs = _documents(spark, source_dir)
+    counted = docs.select("doc_id", "text", F.size(line_dedup.lines(whole_text())).cast("long").alias("n_lines"))
+    return line_dedup.without_lines(counted, line_dedup.keep_bitmaps(docs, 10)).select(
+        "doc_id", "n_lines", F.col("dropped").alias("n_dropped"), F.sha2(whole_text(), 256).alias("kept_sha256"))
+
+
+def document_middles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document arranged for filling in its middle, and restored from that."""
+    return fill_in_middle.digests(fill_in_middle.pieces(_documents(spark, source_dir)))
+
+
+def document_manifest(spark: SparkSession, source_dir: str, block: int = merkle.BLOCK) -> DataFrame:
+    """Every document's proof that it belongs to the table, tried on texts of which half lost their line ends."""
+    docs = _documents(spark, source_dir)
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.lit(False)) & F.col("text").contains("\n")
+    about = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = docs.select(
+        F.col("source").alias("grp"), "doc_id", merkle.row_hash(*about, F.col("text")).alias("node"),
+        F.when(changed, merkle.row_hash(*about, F.replace("text", F.lit("\n"), F.lit("")))).alias("changed"))
+    way = [F.col(c) for c in ("witness", "place", "total", "group_place", "group_total")]
+    return merkle.manifest(leaves, ["doc_id"], block).select(
+        "doc_id", F.col("node").alias("leaf"), "subroot", "root", F.sha2("witness", 256).alias("proof_sha256"),
+        merkle.folded_root(F.coalesce("changed", "node"), *way).alias("folded_root")).withColumn(
+            "verified", F.col("folded_root") == F.col("root"))

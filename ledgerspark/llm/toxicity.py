@@ -15,10 +15,10 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.tables import whole_text
+from ledgerspark.llm.tables import whole_text, written
 
 WINDOW = 96  # bytes compressed at a time; short, so that one word shows
 LEVEL = 12
@@ -118,18 +118,24 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit(labelled: DataFrame, sample: int = 4000) -> Model:
-    """Learn from rows with ``text`` and ``toxic`` (0 or 1), at most ``sample`` of each label.
+def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Model:
+    """Learn from the texts of labelled documents, at most ``sample`` of each label.
 
-    Rows without a label are ignored. With fewer than two rows of either label the
+    ``labels`` has one row per ``doc_id`` with ``toxic`` 0 or 1; other values, and ids
+    that ``docs`` lacks, are ignored. The sample is drawn from ids alone, so only the
+    chosen texts ever leave the scan. With fewer than two rows of either label the
     model scores every text close to 0.
     """
-    rows = labelled.where(F.col("toxic").isin(0, 1)).select(whole_text().alias("text"), "toxic")
-    total = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    present = written(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "labelled")
+    total = {r["toxic"]: r["count"] for r in present.groupBy("toxic").count().collect()}
     if min(total.get(0, 0), total.get(1, 0)) < 2:
         return Model()
-    chosen = [rows.where(F.col("toxic") == t).orderBy(F.xxhash64("text")).limit(sample).toPandas() for t in (0, 1)]
-    both = pd.concat(chosen, ignore_index=True)
+    drawn = [present.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for t in (0, 1)]
+    # At most twice ``sample`` ids, however many documents there are.
+    chosen = F.broadcast(written(drawn[0].union(drawn[1]), "sample"))
+    texts = written(docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id"), "sample")
+    both = texts.dropDuplicates(["doc_id"]).orderBy("toxic", F.xxhash64("doc_id")).toPandas()
     toxic = both["toxic"].to_numpy().astype(int)
     # Calibrate on savings measured with dictionaries that have not seen the text.
     half = np.arange(len(both)) % 2
@@ -137,22 +143,23 @@ def fit(labelled: DataFrame, sample: int = 4000) -> Model:
     for part in (0, 1):
         other = half != part
         seen[half == part] = Model.trained(both["text"][other], toxic[other]).features(both["text"][half == part])
-    weight = np.array([total[t] / len(chosen[t]) for t in toxic])
+    weight = np.array([total[t] for t in toxic]) / np.bincount(toxic)[toxic]
     model = Model.trained(both["text"], toxic)
     model.weights = _logistic(seen, toxic, weight)
     return model
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``toxicity``, from 0 to 1, of each whole text.
-
-    A missing text counts as empty; equal texts score alike. An older column of
-    that name is replaced.
-    """
+def scored(docs: DataFrame, model: Model) -> Column:
+    """The toxicity, from 0 to 1, of each whole text of ``docs``; a missing text counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def toxicity(texts: pd.Series) -> pd.Series:
         return pd.Series(shared.value.score(texts))
 
-    return docs.withColumn("toxicity", toxicity(whole_text()))
+    return toxicity(whole_text())
+
+
+def score(docs: DataFrame, model: Model) -> DataFrame:
+    """``docs`` with :func:`scored` as ``toxicity``; an older column of that name is replaced."""
+    return docs.withColumn("toxicity", scored(docs, model))

@@ -168,12 +168,19 @@ def test_toxicity_on_unseen_texts(spark):
             out.insert(rng.randrange(80), rng.choice(bad))
         return " ".join(out)
 
-    rows = [(text(i % 2), i % 2) for i in range(240)]
-    model = toxicity.fit(spark.createDataFrame(rows[:160], "text string, toxic int"))
-    scored = toxicity.score(spark.createDataFrame(rows[160:], "text string, toxic int"), model).collect()
+    rows = [(i, text(i % 2), i % 2) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.drop("toxic"), docs.where("doc_id < 160").select("doc_id", "toxic"), sample=70)
+    scored = toxicity.score(docs.where("doc_id >= 160"), model).collect()
     assert sum((r.toxicity >= 0.5) == r.toxic for r in scored) >= 0.95 * len(scored)
 
 
+def test_toxicity_without_enough_labels(spark, odd):
+    labels = spark.createDataFrame([(1, 1), (2, 0), (4, 0), (5, None), (6, 7), (99, 1)], "doc_id long, toxic int")
+    model = toxicity.fit(odd[0], labels)
+    assert {round(r.toxicity, 3) for r in toxicity.score(odd[0], model).collect()} == {0}
+
+
 def test_toxicity_learns_from_whole_texts():
     texts = [" ".join([words(random.Random(i), 800), *["plainlate"] * 400]) for i in range(20)]
     model = toxicity.Model.trained(pd.Series([*texts, *["snarkwort"] * 20]), np.repeat([0, 1], 20))
@@ -184,9 +191,10 @@ def test_pipeline_drops_what_counts_as_toxic(spark, tmp_path, monkeypatch):
     import corpus_pipeline
 
     spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
-    monkeypatch.setattr(toxicity, "score", lambda docs, model: docs.withColumn("toxicity", F.col("doc_id") / 10))
-    kept = corpus_pipeline.drop_toxic(spark, table(spark, [(i, "some text") for i in range(10)]), str(tmp_path))
-    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
+    monkeypatch.setattr(toxicity, "scored", lambda docs, model: F.col("doc_id") / 10)
+    docs = table(spark, [(i, "some text") for i in range(10)]).withColumn("toxicity", F.lit("theirs"))
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert sorted((r.doc_id, r.toxicity) for r in kept.collect()) == [(i, "theirs") for i in range(3)]
 
 
 def test_near_duplicates_equal_brute_force(spark):
