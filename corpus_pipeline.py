@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import near_duplicates, packing, passages, secrets, spans, toxicity
-from ledgerspark.llm.queries import labelled_documents
+from ledgerspark.llm.queries import training_labels
 from ledgerspark.llm.tables import written
 
 
@@ -24,8 +24,8 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the labelled ones among them, accepts."""
-    model = toxicity.fit(labelled_documents(docs, spark.read.parquet(f"{source_dir}/labels.parquet")))
-    return toxicity.score(docs, model).where(F.col("toxicity") < toxicity.TOXIC).select(*docs.columns)
+    model = toxicity.fit(docs, training_labels(spark.read.parquet(f"{source_dir}/labels.parquet")))
+    return docs.where(toxicity.scored(docs, model) < toxicity.TOXIC)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
