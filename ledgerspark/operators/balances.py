@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import as_date
 from ..functions.money import ASSET, LIABILITY, MEASURE, RATE
+from .history import joined_runs
 from .joins import broadcast_if_small
 
 
@@ -220,6 +221,11 @@ def account_balances(opening: DataFrame, turnover: DataFrame, accounts: DataFram
     the days of :func:`balance_spans`, or only those of ``at_dates``."""
     spans = balance_spans(opening, turnover, accounts, start, end, opening_date, refuse_until,
                           refused)
+    return days_of(spans, at_dates)
+
+
+def days_of(spans: DataFrame, at_dates=None) -> DataFrame:
+    """One balance row for every day of the spans, or only for those of ``at_dates``."""
     if at_dates is None:
         days = F.sequence("span_lo", "span_hi")
     else:
@@ -227,3 +233,15 @@ def account_balances(opening: DataFrame, turnover: DataFrame, accounts: DataFram
         days = F.filter(wanted, lambda d: (d >= F.col("span_lo")) & (d <= F.col("span_hi")))
     return spans.select(F.explode(days).alias("on_date"), "account_rk", "balance_out",
                         "balance_out_rub")
+
+
+def red_periods(spans: DataFrame) -> DataFrame:
+    """Longest runs of days on which an account's balance is below 0.
+
+    Takes the rows of :func:`balance_spans`, so no day is made. A day without a balance
+    row ends a run.
+    """
+    runs = joined_runs(spans.where(F.col("balance_out") < 0), "account_rk", [],
+                       [F.min("balance_out").alias("lowest_balance")])
+    return runs.select("account_rk", F.col("span_lo").alias("from_date"), F.col("span_hi").alias("to_date"),
+                       (F.datediff("span_hi", "span_lo") + 1).alias("days"), "lowest_balance")

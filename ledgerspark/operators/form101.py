@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, month_starts, report_period
 from ..functions.money import ASSET, LIABILITY, MEASURE, is_rouble, kopecks
-from ..schemas import F101_COLUMNS
+from ..schemas import F101_COLUMNS, F101_MEASURES
 from .joins import broadcast_if_small, ledger_code
 
 MEASURES = ("balance_in", "turn_deb", "turn_cre", "balance_out")
@@ -257,3 +257,18 @@ def trial_balance_check(report: DataFrame) -> DataFrame:
             .withColumn("difference", (F.coalesce(F.col("balance_out_total"), z)
                                        - F.col("expected_out")).cast(MEASURE))
             .where(F.col("difference") != 0))
+
+
+def changed_measures(sent: DataFrame, current: DataFrame) -> DataFrame:
+    """Rounded measures that differ between two states of the same report lines.
+
+    One row per line and measure, NULL differing from every number.
+    """
+    line = ["from_date", "chapter", "ledger_account", "characteristic"]
+    both = sent.withColumn("_now", F.lit(False)).unionByName(current.withColumn("_now", F.lit(True)))
+    measures = F.array(*[F.struct(F.lit(f"r_{m}").alias("measure"), F.col(f"r_{m}").alias("value"))
+                         for m in F101_MEASURES])
+    return (both.select(*line, "_now", F.inline(measures)).groupBy(*line, "measure")
+            .agg(F.max(F.when(~F.col("_now"), F.col("value"))).alias("sent_value"),
+                 F.max(F.when(F.col("_now"), F.col("value"))).alias("current_value"))
+            .where(~F.col("sent_value").eqNullSafe(F.col("current_value"))))

@@ -9,9 +9,10 @@ from ..functions.money import AMOUNT, MEASURE, RATE
 from .joins import daily_rates, join_valid_at, with_rates
 
 
-def posting_legs(postings: DataFrame, start=None, end=None) -> DataFrame:
+def posting_legs(postings: DataFrame, start=None, end=None, keep=()) -> DataFrame:
     """Both legs of every posting from one scan: credit to the credit account,
-    debit to the debit account. Output: on_date, account_rk, credit, debit."""
+    debit to the debit account. Output: on_date, the ``keep`` columns, account_rk,
+    credit, debit."""
     p = postings
     if start is not None:
         p = p.where(F.col("oper_date") >= F.lit(start).cast("date"))
@@ -24,11 +25,11 @@ def posting_legs(postings: DataFrame, start=None, end=None) -> DataFrame:
         F.struct(F.col("debit_account_rk").alias("account_rk"),
                  F.lit(None).cast(AMOUNT).alias("credit"),
                  F.col("debit_amount").cast(AMOUNT).alias("debit")))
-    return p.select(F.col("oper_date").alias("on_date"), F.inline(legs))
+    return p.select(F.col("oper_date").alias("on_date"), *keep, F.inline(legs))
 
 
-def day_totals(postings: DataFrame, start=None, end=None) -> DataFrame:
-    """Native leg totals per (on_date, account_rk), before any dimension join.
+def day_totals(postings: DataFrame, start=None, end=None, keep=()) -> DataFrame:
+    """Native leg totals per (on_date, account_rk) and ``keep``, before any dimension join.
 
     Summing first makes partial aggregation absorb busy accounts on the map
     side, so a correspondent account that takes a tenth of all legs costs one
@@ -36,8 +37,8 @@ def day_totals(postings: DataFrame, start=None, end=None) -> DataFrame:
     that does not fit it would not fit the mart either, and ANSI mode fails
     the job instead of wrapping.
     """
-    return (posting_legs(postings, start, end)
-            .groupBy("on_date", "account_rk")
+    return (posting_legs(postings, start, end, keep)
+            .groupBy("on_date", "account_rk", *keep)
             .agg(F.sum("credit").cast(AMOUNT).alias("credit"),
                  F.sum("debit").cast(AMOUNT).alias("debit")))
 

@@ -13,15 +13,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import as_date, month_ends, report_period
+from ..functions.dates import as_date, month_ends
 from ..functions.temporal import valid_at as _valid_at
 from ..functions.temporal import valid_at_open_ended as _valid_at_open_ended
 from ..functions.temporal import valid_during as _valid_during
-from ..operators import balances as bal
-from ..operators import form101, joins, loans, quality, reconcile, stats, turnover, validate
+from ..operators import (correspondence, form101, history, joins, loans, quality, reconcile, stats,
+                         turnover, validate)
 from ..operators.feeds import typed_rows
 from ..schemas import FEEDS, POSTINGS
-from .ledger import AS_OF, OPENING_DATE, REPORT_DATE, SPAN_END, SPAN_START, Ledger
+from .ledger import AS_OF, SPAN_END, SPAN_START, Ledger
 
 ACCOUNT_COLUMNS = ["data_actual_date", "data_actual_end_date", "account_rk", "account_number",
                    "char_type", "currency_rk", "currency_code"]
@@ -143,6 +143,12 @@ def valid_during(spark: SparkSession, source_dir: str, lo=dt.date(2018, 3, 1),
         *ACCOUNT_COLUMNS)
 
 
+def account_history_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Account versions rebuilt so that every account has one version a day."""
+    values = [c for c in ACCOUNT_COLUMNS[2:] if c != "account_rk"]
+    return history.repaired(Ledger(spark, source_dir).accounts, "account_rk", values)
+
+
 def point_in_time_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each posting's credit leg with every account version valid on its date."""
     lg = Ledger(spark, source_dir)
@@ -234,37 +240,6 @@ def missing_from_mart(spark: SparkSession, source_dir: str, as_of=AS_OF) -> Data
 
 # ledger marts and reports -----------------------------------------------------------
 
-def opening_balances(spark: SparkSession, source_dir: str, on=OPENING_DATE) -> DataFrame:
-    """Balance mart seed rows from one day's snapshot, converted to roubles."""
-    return Ledger(spark, source_dir).opening(as_date(on))
-
-
-def account_turnover(spark: SparkSession, source_dir: str, start=SPAN_START,
-                     end=SPAN_END) -> DataFrame:
-    """Daily credit and debit turnover per account, native and in roubles."""
-    return Ledger(spark, source_dir).turnover(as_date(start), as_date(end))
-
-
-def account_turnover_day(spark: SparkSession, source_dir: str,
-                         day=dt.date(2018, 1, 15)) -> DataFrame:
-    """Turnover of a single operation day."""
-    return Ledger(spark, source_dir).turnover(as_date(day), as_date(day))
-
-
-def account_balance_range(spark: SparkSession, source_dir: str, end=SPAN_END) -> DataFrame:
-    """Daily closing balances for every valid account-day of the span."""
-    return Ledger(spark, source_dir).balance_range(as_date(end))
-
-
-def account_balance_day(spark: SparkSession, source_dir: str,
-                        day=dt.date(2018, 1, 1)) -> DataFrame:
-    """One day's balances rolled from the previous day's mart rows."""
-    lg = Ledger(spark, source_dir)
-    day = as_date(day)
-    prev_day = day - dt.timedelta(days=1)
-    previous = lg.opening() if prev_day == OPENING_DATE else lg.balance_range(prev_day)
-    return bal.roll_balance(previous, lg.turnover(day, day), lg.accounts, day)
-
 
 def ledger_balances_at(spark: SparkSession, source_dir: str,
                        on=dt.date(2018, 12, 31)) -> DataFrame:
@@ -274,38 +249,16 @@ def ledger_balances_at(spark: SparkSession, source_dir: str,
     return form101.ledger_balances_at(lg.balance_range(on, at_dates=[on]), lg.accounts, on)
 
 
-def currency_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monthly rouble turnover per ledger code and type, split by currency class."""
+def ledger_correspondence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly turnover between every debited and every credited ledger account, in roubles."""
     lg = Ledger(spark, source_dir)
-    return form101.currency_split(lg.turnover(), lg.accounts)
+    return correspondence.ledger_correspondence(lg.postings, lg.accounts, lg.rates)
 
 
-def _form_101_inputs(lg: Ledger, report_dates):
-    """Turnover up to the last reported month end, and the balance rows the
-    reports read: the opening rows and the balances at each month end.
-    Accounts are refused as the backfill of the whole span refuses them."""
-    periods = [report_period(r) for r in report_dates]
-    last_day = max(p[1] for p in periods)
-    t = lg.turnover(SPAN_START, last_day)
-    ends = [p[1] for p in periods] + [p[0] - dt.timedelta(days=1) for p in periods]
-    b = lg.opening().unionByName(lg.balance_range(last_day, turnover=t, refuse_until=SPAN_END,
-                                                  at_dates=ends))
-    return b, t
-
-
-def form_101(spark: SparkSession, source_dir: str, report_date=REPORT_DATE) -> DataFrame:
-    """Form 101 for one month, each balance counted once."""
-    lg = Ledger(spark, source_dir)
-    b, t = _form_101_inputs(lg, [report_date])
-    return form101.form_101(lg.accounts, lg.chart, b, t, report_date)
-
-
-def form_101_range(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Form 101 for every month of the posting span, in one job."""
+def currency_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly rouble turnover per ledger code and type, split by currency class."""
     lg = Ledger(spark, source_dir)
-    dates = form101.report_dates_between(SPAN_START, SPAN_END)
-    b, t = _form_101_inputs(lg, dates)
-    return form101.form_101_months(lg.accounts, lg.chart, b, t, dates)
+    return form101.currency_split(lg.turnover(), lg.accounts)
 
 
 def turnover_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, report_period
+from ..functions.money import AMOUNT
 from ..operators import balances as bal
 from ..operators import form101, loans
-from ..operators.turnover import account_turnover
+from ..operators.turnover import account_turnover, convert_totals, day_totals
 from ..schemas import (ACCOUNTS, BALANCE, BALANCES, F101, F101_KEY, LEDGER_CHART,
                        POSTINGS, RATES, TURNOVER)
 from ..sources import exchange
@@ -110,12 +111,16 @@ class Marts:
     # builders ------------------------------------------------------------------
 
     def build_turnover(self, start, end, run_id: str | None = None,
-                       postings: DataFrame | None = None) -> int:
-        """Recompute the turnover mart for every day of ``start..end``."""
+                       postings: DataFrame | None = None, totals: DataFrame | None = None) -> int:
+        """Recompute the turnover mart for every day of ``start..end``.
+
+        ``totals`` gives native day totals that are summed already.
+        """
         start, end = as_date(start), as_date(end)
         with self.audit.audited(TURNOVER_TABLE, run_id) as run:
-            t = account_turnover(postings if postings is not None else self.postings,
-                                 self.accounts, self.rates, start, end)
+            if totals is None:
+                totals = day_totals(postings if postings is not None else self.postings, start, end)
+            t = convert_totals(totals, self.accounts, self.rates, start, end)
             run.rows = self.wh.replace_period(TURNOVER_TABLE, t, "on_date", start, end)
         return run.rows
 
@@ -132,6 +137,20 @@ class Marts:
         o = as_date(opening_date)
         return bal.rejected_accounts(self.balances(o, o), self.accounts, start, end)
 
+    def balance_spans(self, start, end, refuse_until=None, opening_date=OPENING_DATE) -> DataFrame:
+        """Balances of ``start..end`` from the stored opening rows and turnover, as runs of equal days.
+
+        Refused accounts (see :meth:`build_balances`) are left out and listed in
+        ``dm_account_balance_f_refused``.
+        """
+        start, end = as_date(start), as_date(end)
+        prev = _day(start, -1)
+        refused = self.refused(_day(as_date(opening_date), 1),
+                               as_date(refuse_until) if refuse_until else end, opening_date)
+        self.wh.overwrite(REFUSED_TABLE, refused)
+        return bal.balance_spans(self.balances(prev, prev), self.turnover(start, end), self.accounts,
+                                 start, end, refused=self.wh.read(REFUSED_TABLE))
+
     def build_balances(self, start, end, run_id: str | None = None,
                        refuse_until=None, opening_date=OPENING_DATE) -> int:
         """Backfill the balance mart from ``start`` to ``end`` in one job.
@@ -142,14 +161,7 @@ class Marts:
         """
         start, end = as_date(start), as_date(end)
         with self.audit.audited(BALANCE_TABLE, run_id) as run:
-            prev = _day(start, -1)
-            opening = self.balances(prev, prev)
-            refused = self.refused(_day(as_date(opening_date), 1),
-                                   as_date(refuse_until) if refuse_until else end, opening_date)
-            self.wh.overwrite(REFUSED_TABLE, refused)
-            refused = self.wh.read(REFUSED_TABLE)
-            turnover = self.turnover(start, end)
-            rows = bal.balance_spans(opening, turnover, self.accounts, start, end, refused=refused)
+            rows = self.balance_spans(start, end, refuse_until, opening_date)
             run.rows = self.wh.replace_period(BALANCE_TABLE, rows, "on_date", start, end,
                                               spans=("span_lo", "span_hi"))
         return run.rows
@@ -211,6 +223,31 @@ class Marts:
         return run.rows
 
 
+def form_101_corrections(warehouse: Warehouse, tables, postings: DataFrame, report_date,
+                         sent_on) -> DataFrame:
+    """Figures of a sent Form 101 that postings arriving after ``sent_on`` have changed.
+
+    ``postings`` carries the ``feed_date`` on which each row arrived. They are summed once,
+    apart for early and late arrivals; from these sums the marts and the report are built
+    as they stood on ``sent_on`` and as they stand now, and both reports are kept.
+    """
+    _, last = report_period(report_date)
+    late = (F.col("feed_date") > F.lit(as_date(sent_on))).alias("late")
+    warehouse.overwrite("posting_totals", day_totals(postings.select("*", late), SPAN_START, last, keep=("late",)))
+    totals = warehouse.read("posting_totals")
+    now = totals.groupBy("on_date", "account_rk").agg(
+        *[F.sum(c).cast(AMOUNT).alias(c) for c in ("credit", "debit")])
+    reports = []
+    for state, known in (("sent", totals.where(~F.col("late"))), ("current", now)):
+        m = Marts(Warehouse(warehouse.spark, warehouse.path(state), warehouse.grain), tables)
+        m.build_opening()
+        m.build_turnover(SPAN_START, last, totals=known)
+        m.build_balances(SPAN_START, last, refuse_until=max(last, SPAN_END))
+        m.build_form_101([report_date])
+        reports.append(m.form_101())
+    return form101.changed_measures(*reports)
+
+
 # loan-holiday mart --------------------------------------------------------------
 
 def refresh_loan_holidays(warehouse: Warehouse, deals: DataFrame, holidays: DataFrame,

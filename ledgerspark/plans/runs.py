@@ -14,8 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import as_date, report_period
-from ..operators import form101
+from ..functions.dates import as_date, month_ends, report_period
+from ..operators import balances as bal
+from ..operators import correspondence, form101
+from ..operators.feeds import typed_rows
 from ..schemas import (ACCOUNTS, BALANCES, CURRENCIES, F101, LEDGER_CHART, POSTINGS, RATES,
                        TURNOVER)
 from ..sources import exchange
@@ -154,6 +156,24 @@ def daily_close(spark: SparkSession, source_dir: str, day=dt.date(2018, 1, 2)) -
     return jobs.daily_close(m, day)
 
 
+def red_balance_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Periods in which an account's closing balance is negative."""
+    m = _marts(spark, source_dir, "red-balances")
+    m.build_opening(OPENING_DATE)
+    m.build_turnover(SPAN_START, SPAN_END)
+    return bal.red_periods(m.balance_spans(SPAN_START, SPAN_END))
+
+
+def fx_revaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Foreign-currency balances at every month end, converted anew at the day's rate."""
+    m = _marts(spark, source_dir, "revaluation")
+    m.build_opening(OPENING_DATE)
+    m.build_turnover(SPAN_START, SPAN_END)
+    days = month_ends(SPAN_START, SPAN_END)
+    ends = bal.days_of(m.balance_spans(SPAN_START, SPAN_END), days)
+    return correspondence.fx_revaluation(ends, m.accounts, m.rates, days)
+
+
 def day_by_day_backfill(spark: SparkSession, source_dir: str, start=dt.date(2018, 1, 1),
                         end=dt.date(2018, 1, 31)) -> DataFrame:
     """Backfill January one day at a time, each day rolled from the previous day's stored rows."""
@@ -194,6 +214,14 @@ def form_101_compat(spark: SparkSession, source_dir: str, report_date=REPORT_DAT
                                    m.turnover(first, last), report_date)
 
 
+def form_101_corrections(spark: SparkSession, source_dir: str, report_date=REPORT_DATE,
+                         sent_on=dt.date(2018, 2, 8)) -> DataFrame:
+    """Form 101 figures that postings changed which arrived after the report was sent."""
+    lg = Ledger(spark, source_dir)
+    postings = typed_rows(lg.raw(POSTINGS.feed), POSTINGS, keep=("feed_date",))
+    return jobs.form_101_corrections(_warehouse(spark, "corrections"), lg, postings, report_date, sent_on)
+
+
 def trial_balance_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Form 101 rows whose closing balance does not follow from opening and turnover."""
     return form101.trial_balance_check(form_101_range(spark, source_dir))

@@ -10,7 +10,7 @@ from ledgerspark.plans import catalog, runs
 
 # Queries whose statement takes long in DuckDB's recursive walk run at the
 # smallest size only; all others also run on the table copy with odd rows.
-WALK = {"account_balance_range", "form_101", "form_101_compat", "form_101_range",
+WALK = {"account_balance_range", "fx_revaluation", "red_balance_periods", "form_101", "form_101_compat", "form_101_range",
         "ledger_balances_at", "trial_balance_check"}
 
 

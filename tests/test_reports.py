@@ -89,7 +89,7 @@ def test_load_log_rows_count_each_refresh(spark, sf_small):
 def test_daily_close_equals_rolling_from_the_backfill(spark, sf_small):
     day = D(2018, 1, 2)
     got = sorted((tuple(r) for r in runs.daily_close(spark, sf_small, day).collect()), key=repr)
-    want = sorted((tuple(r) for r in catalog.account_balance_day(spark, sf_small, day).collect()),
+    want = sorted((tuple(r) for r in runs.account_balance_day(spark, sf_small, day).collect()),
                   key=repr)
     assert got == want
 

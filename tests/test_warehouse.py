@@ -162,7 +162,7 @@ def test_day_by_day_equals_range_for_single_version_accounts(spark, sf_small):
 
 def test_month_close_output_equals_form_101(spark, sf_small):
     from ledgerspark.plans import catalog, runs
-    assert as_set(runs.month_close(spark, sf_small)) == as_set(catalog.form_101(spark, sf_small))
+    assert as_set(runs.month_close(spark, sf_small)) == as_set(runs.form_101(spark, sf_small))
 
 
 def test_late_rows_update_their_day_in_the_stream(spark, warehouse, monkeypatch):
