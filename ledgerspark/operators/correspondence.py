@@ -11,12 +11,19 @@ from .history import in_force
 from .joins import broadcast_if_small, join_valid_at, ledger_code, to_roubles
 
 
-def _one_rate(rates: DataFrame) -> DataFrame:
-    """Spans of days with the one rate in force of each currency, small enough to broadcast or not."""
+def _with_rate(rows: DataFrame, rates: DataFrame, currency: str, on: str) -> DataFrame:
+    """``rows`` with the one ``rate`` in force of their currency on their date, NULL if there is none.
+
+    Rates change daily, so they are matched by month first; a row then meets a month's rates.
+    """
     r = in_force(rates, "currency_rk", ["reduced_cource"])
-    return broadcast_if_small(r.select(
-        F.col("currency_rk").alias("_r_cur"), F.col("span_lo").alias("_r_lo"),
-        F.col("span_hi").alias("_r_hi"), F.col("reduced_cource").cast(RATE).alias("rate")))
+    months = F.sequence(F.trunc("span_lo", "month"), F.trunc("span_hi", "month"), F.expr("interval 1 month"))
+    r = broadcast_if_small(r.select(
+        F.col("currency_rk").alias("_r_cur"), F.col("span_lo").alias("_r_lo"), F.col("span_hi").alias("_r_hi"),
+        F.explode(months).alias("_r_month"), F.col("reduced_cource").cast(RATE).alias("rate")))
+    same = (F.col(currency) == F.col("_r_cur")) & (F.trunc(on, "month") == F.col("_r_month"))
+    return (rows.join(r, same & F.col(on).between(F.col("_r_lo"), F.col("_r_hi")), "left")
+            .drop("_r_cur", "_r_lo", "_r_hi", "_r_month"))
 
 
 def ledger_correspondence(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
@@ -26,30 +33,26 @@ def ledger_correspondence(postings: DataFrame, accounts: DataFrame, rates: DataF
     its currency's rate then, so each posting counts once. Without a version the ledger
     is NULL, without a rate the amount counts at 1.
 
-    Postings are summed per day and pair of accounts first. Versions and rates are then
-    looked up once per day and account, and joined back on both: an account that takes
-    part in a large share of all postings is spread over its days.
+    Postings are summed per day and pair of accounts before the lookups, in one scan. An
+    account that takes part in a large share of them makes a skewed join, whose rows
+    adaptive execution may split freely, as the sums that follow go by ledger.
     """
-    pairs = postings.groupBy("oper_date", "debit_account_rk", "credit_account_rk").agg(
+    out = postings.groupBy("oper_date", "debit_account_rk", "credit_account_rk").agg(
         F.count("*").alias("postings"), F.sum("debit_amount").cast(AMOUNT).alias("debit"),
         F.sum("credit_amount").cast(AMOUNT).alias("credit"))
-    named = pairs.select("oper_date", F.explode(F.array("debit_account_rk", "credit_account_rk"))
-                         .alias("account_rk")).distinct()
-    versions = in_force(accounts, "account_rk", ["account_number", "currency_rk"]).withColumnRenamed(
-        "account_rk", "_a_rk")
-    told = join_valid_at(named, versions, "account_rk", "_a_rk", "oper_date", "span_lo", "span_hi")
-    told = join_valid_at(told, _one_rate(rates), "currency_rk", "_r_cur", "oper_date", "_r_lo", "_r_hi")
-    out = pairs
+    versions = in_force(accounts, "account_rk", ["account_number", "currency_rk"])
     for side in ("debit", "credit"):
-        out = out.join(told.select(
-            "oper_date", F.col("account_rk").alias(f"{side}_account_rk"),
-            ledger_code().alias(f"{side}_ledger"),
-            F.coalesce("rate", F.lit(1).cast(RATE)).alias(f"{side}_rate")),
-            ["oper_date", f"{side}_account_rk"])
+        v = versions.select(F.col("account_rk").alias("_a_rk"), F.col("span_lo").alias("_a_lo"),
+                            F.col("span_hi").alias("_a_hi"), F.col("currency_rk").alias("_a_cur"),
+                            ledger_code().alias(f"{side}_ledger"))
+        out = join_valid_at(out, v, f"{side}_account_rk", "_a_rk", "oper_date", "_a_lo", "_a_hi")
+        out = _with_rate(out, rates, "_a_cur", "oper_date")
+        out = (out.withColumn(f"{side}_rub", F.col(side) * F.coalesce("rate", F.lit(1).cast(RATE)))
+               .drop("_a_rk", "_a_lo", "_a_hi", "_a_cur", "rate"))
     zero = F.lit(0).cast(MEASURE)
     return (out.groupBy(F.trunc("oper_date", "month").alias("month_start"), "debit_ledger", "credit_ledger")
             .agg(F.sum("postings").alias("postings"),
-                 *[F.coalesce(F.sum(F.col(side) * F.col(f"{side}_rate")).cast(MEASURE), zero)
+                 *[F.coalesce(F.sum(f"{side}_rub").cast(MEASURE), zero)
                    .alias(f"{side}_amount_rub") for side in ("debit", "credit")]))
 
 
@@ -63,7 +66,7 @@ def fx_revaluation(balances: DataFrame, accounts: DataFrame, rates: DataFrame, d
         F.col("account_rk").alias("_a_rk"), "currency_rk", "data_actual_date", "data_actual_end_date")
     at = balances.where(F.col("on_date").isin([as_date(d) for d in days]))
     held = join_valid_at(at, versions, "account_rk", "_a_rk", "on_date", how="inner")
-    rated = join_valid_at(held, _one_rate(rates), "currency_rk", "_r_cur", "on_date", "_r_lo", "_r_hi")
+    rated = _with_rate(held, rates, "currency_rk", "on_date")
     return rated.select("on_date", "account_rk", "currency_rk", "balance_out", "balance_out_rub", "rate",
                         to_roubles("balance_out").alias("revalued_rub")).withColumn(
         "difference", (F.col("revalued_rub") - F.col("balance_out_rub")).cast(MEASURE))
