@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DateType, StringType
 
 from ..functions.dates import parse_feed_date
 from ..schemas import FeedSpec
-from ..sources.conform import resolve
+from ..sources.conform import from_text, resolve
 
 
 def rule_checks(df: DataFrame, spec: FeedSpec) -> list[tuple[str, Column]]:
     """Every rule of ``spec`` as ``(reason, broken)`` pairs, in column order.
 
-    ``bad_<col>``: date text unreadable by the feed date rule, or text that
-    cannot be cast to the column's type; ``null_<col>``: a required column is
+    ``bad_<col>``: text that cannot be read as the column's type, or a required
+    date sent as text that is empty; ``null_<col>``: a required column is
     NULL; ``long_<col>``: text longer than its limit in characters. Each
     ``broken`` is a non-NULL boolean.
     """
@@ -27,12 +27,13 @@ def rule_checks(df: DataFrame, spec: FeedSpec) -> list[tuple[str, Column]]:
             continue
         src = F.col(actual)
         name = col.source
-        if col.date_text:
+        is_text = (isinstance(df.schema[actual].dataType, StringType)
+                   and not isinstance(col.dtype, StringType))
+        if col.date_text or (is_text and col.required and isinstance(col.dtype, DateType)):
             checks.append((f"bad_{name}", parse_feed_date(src).isNull()))
         else:
-            if (isinstance(df.schema[actual].dataType, StringType)
-                    and not isinstance(col.dtype, StringType)):
-                checks.append((f"bad_{name}", src.isNotNull() & src.try_cast(col.dtype).isNull()))
+            if is_text:
+                checks.append((f"bad_{name}", src.isNotNull() & from_text(src, col.dtype).isNull()))
             if col.required:
                 checks.append((f"null_{name}", src.isNull()))
         if col.max_len is not None:
@@ -92,3 +93,23 @@ def repeated_rows(df: DataFrame, count_name: str = "copies") -> DataFrame:
     """Distinct rows occurring two or more times (NULL equal to NULL)."""
     return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_name))
             .where(F.col(count_name) > 1))
+
+
+def reason_trend(loads: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Rejected rows of each feed over its loads, per reason, without gaps.
+
+    ``loads`` has ``feed, delivered_on, load_rows``, ``rejected`` one row per rejected row
+    with ``feed, delivered_on, reasons``. Every reason that a feed ever had gives one row
+    per load of the feed. ``starts`` marks where a reason appears for the first time,
+    unless that is the feed's first load.
+    """
+    counts = (rejected.select("feed", "delivered_on", F.explode("reasons").alias("reason"))
+              .groupBy("feed", "delivered_on", "reason").agg(F.count(F.lit(1)).alias("rejected_rows")))
+    series = loads.join(counts.select("feed", "reason").distinct(), "feed").join(
+        counts, ["feed", "delivered_on", "reason"], "left").fillna(0, "rejected_rows")
+    earlier = (Window.partitionBy("feed", "reason").orderBy("delivered_on")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    # NULL for a feed's first load, which has none before it.
+    starts = (F.col("rejected_rows") > 0) & (F.sum("rejected_rows").over(earlier) == 0)
+    return series.select("feed", "delivered_on", "reason", "load_rows", "rejected_rows",
+                         F.coalesce(starts, F.lit(False)).alias("starts"))

@@ -9,6 +9,7 @@ The jobs that write (loads, marts, exchange, streams) live in
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from ..operators import (correspondence, form101, history, joins, loans, quality
                          turnover, validate)
 from ..operators.feeds import typed_rows
 from ..schemas import FEEDS, POSTINGS
+from ..sources.deliveries import delivered_rows
 from .ledger import AS_OF, SPAN_END, SPAN_START, Ledger
 
 ACCOUNT_COLUMNS = ["data_actual_date", "data_actual_end_date", "account_rk", "account_number",
@@ -49,6 +51,15 @@ def rejected_rows_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
+def quarantine_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rejected rows per feed, delivered file and reason, to spot a feed that starts breaking a rule."""
+    lines = Ledger(spark, source_dir).raw("feed_lines")
+    loads = lines.groupBy("feed", "delivered_on").agg(F.count(F.lit(1)).alias("load_rows"))
+    rejected = [validate.rejected_rows(delivered_rows(lines.where(F.col("feed") == spec.feed), spec), spec)
+                .select(F.lit(spec.feed).alias("feed"), "delivered_on", "reasons") for spec in FEEDS]
+    return validate.reason_trend(loads, reduce(DataFrame.unionByName, rejected))
+
+
 def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys sent more than once in the balance and account feeds."""
     from ..functions.dates import parse_feed_date

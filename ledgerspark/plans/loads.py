@@ -9,7 +9,8 @@ rule, each with all its reasons; write the accepted rows by the feed's mode
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as dt
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from ..operators.feeds import latest_per_key, typed_rows
 from ..operators.validate import rejected_rows
 from ..schemas import FEEDS, POSTINGS, FeedSpec
 from ..sources.conform import resolve
+from ..sources.deliveries import delivered_files, read_delivery
 from ..sources.raw import read_source
 from .audit import AuditLog
 from .warehouse import Warehouse, observed
@@ -26,6 +28,8 @@ from .warehouse import Warehouse, observed
 # row-group statistics let day-level recomputes skip the other days.
 SORT_BY = {POSTINGS.table: "oper_date"}
 
+REJECTED_DELIVERIES = "rejected_deliveries"
+
 
 @dataclass
 class LoadResult:
@@ -44,17 +48,25 @@ def quarantine_table(spec: FeedSpec) -> str:
 
 def load_feed(warehouse: Warehouse, raw: DataFrame, spec: FeedSpec,
               audit: AuditLog | None = None, run_id: str | None = None,
-              seq: int = 0) -> LoadResult:
+              seq: int = 0, delivered_on: dt.date | None = None) -> LoadResult:
     """Load one feed into its typed table; returns what was accepted and written.
 
-    Raises after auditing ``FAILED`` if the load cannot complete.
+    Raises after auditing ``FAILED`` if the load cannot complete. Rejected rows replace
+    those of the feed's last load; with ``delivered_on`` they join those of all other
+    deliveries in ``rejected_deliveries``, each row as JSON.
     """
     audit = audit or AuditLog(warehouse)
-    with audit.audited(spec.table, run_id) as run:
+    process = spec.table if delivered_on is None else f"{spec.table}:{delivered_on}"
+    with audit.audited(process, run_id) as run:
         resolve(raw, spec)  # a missing required column fails before any write
         rej_obs, acc_obs = Observation(), Observation()
         rejected = rejected_rows(raw, spec).observe(rej_obs, F.count(F.lit(1)).alias("n"))
-        warehouse.overwrite(quarantine_table(spec), rejected)
+        if delivered_on is None:
+            warehouse.overwrite(quarantine_table(spec), rejected)
+        else:
+            row = F.to_json(F.struct(*[F.col(f"`{c}`") for c in raw.columns]))
+            warehouse.append(REJECTED_DELIVERIES, rejected.select(
+                F.lit(spec.feed).alias("feed"), F.lit(delivered_on).alias("delivered_on"), "reasons", row.alias("row")))
         keep = (spec.order_by,) if spec.order_by else ()
         accepted = typed_rows(raw, spec, keep=keep).observe(acc_obs, F.count(F.lit(1)).alias("n"))
         if spec.mode == "reload":
@@ -70,6 +82,25 @@ def load_feed(warehouse: Warehouse, raw: DataFrame, spec: FeedSpec,
                           written, "SUCCESS")
 
 
+def load_deliveries(warehouse: Warehouse, folder: str, audit: AuditLog | None = None,
+                    run_id: str | None = None) -> DataFrame:
+    """Load every delivered file below ``folder`` (see ``sources.deliveries``), oldest first.
+
+    Each file goes through its feed's load; a later line of a file stands for the later
+    row. The first file that fails stops the run with its error, after the earlier ones
+    are loaded. Returns one row per file: ``delivered_on, feed, rows_accepted,
+    rows_rejected`` and ``table_rows``, the size of its table after the load.
+    """
+    audit = audit or AuditLog(warehouse)
+    report = []
+    for seq, (day, spec, path) in enumerate(delivered_files(warehouse.spark, folder), start=1):
+        ordered = replace(spec, order_by="line_no") if spec.key else spec
+        r = load_feed(warehouse, read_delivery(warehouse.spark, path), ordered, audit, run_id, seq, day)
+        report.append((day, spec.feed, r.rows_accepted, r.rows_rejected, r.rows_written))
+    return warehouse.spark.createDataFrame(
+        report, "delivered_on date, feed string, rows_accepted bigint, rows_rejected bigint, table_rows bigint")
+
+
 def load_all(warehouse: Warehouse, source_dir: str, specs=FEEDS,
              audit: AuditLog | None = None, run_id: str | None = None) -> list[LoadResult]:
     """Load the feeds in their fixed order, stopping at the first failure.

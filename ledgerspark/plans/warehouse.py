@@ -8,9 +8,11 @@ shared ``spark.checkpoint.dir``):
   content only when a one-row pointer naming it is committed to the table's
   ``_log``. Readers always follow the newest committed pointer, so they see
   the old content or the new one, never a mix, and a failed or unchecked
-  write leaves the live table untouched. A pointer is one small file created
-  with create-if-absent, so two writers cannot commit the same version. This is how full reloads, upserts,
-  appends and publish-after-check swaps stay atomic on plain Parquet.
+  write leaves the live table untouched. A pointer is one small file, written
+  aside and then renamed to a name that must be free: it is never seen half
+  written, and two writers cannot commit the same version. This is how full
+  reloads, upserts, appends and publish-after-check swaps stay atomic on plain
+  Parquet.
 * **Period tables** (the daily marts and the monthly report), partitioned by
   the month of a date column (or by the day, for very large marts). A
   recompute of some days rewrites exactly the partitions holding them with
@@ -29,7 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from ..functions.dates import as_date
-from ..session import folder_names, path_exists, shared_dir, write_new_file
+from ..session import (commit_new_file, folder_names, path_exists, shared_dir,
+                       write_new_file)
 
 
 # Partition column of period tables: the first day of the month (or the day).
@@ -85,10 +88,11 @@ class Warehouse:
 
     def _pointer(self, table: str) -> dict | None:
         # Another writer may have committed since: the log's folder names tell.
-        newest = max(folder_names(self.spark, self._log(table)), default=None)
-        if newest is None:
+        committed = [f for f in folder_names(self.spark, self._log(table)) if f.startswith("n=")]
+        if not committed:
             return None
-        n = int(newest.removeprefix("n="))
+        newest = max(committed)
+        n = int(newest.removeprefix("n=").removesuffix(".json"))
         if self._pointers.get(table, {}).get("n") != n:
             row = self.spark.read.json(f"{self._log(table)}/{newest}").first()
             self._pointers[table] = {**json.loads(row["pointer"]), "n": n}
@@ -114,8 +118,8 @@ class Warehouse:
         current = self._pointer(table)
         n = 1 if current is None else current["n"] + 1
         pointer = json.dumps({k: v for k, v in version.items() if k != "n"})
-        write_new_file(self.spark, f"{self._log(table)}/n={n:010d}/pointer.json",
-                       (json.dumps({"pointer": pointer}) + "\n").encode("utf-8"))
+        commit_new_file(self.spark, f"{self._log(table)}/n={n:010d}.json",
+                        (json.dumps({"pointer": pointer}) + "\n").encode("utf-8"))
         self._pointers[table] = {**json.loads(pointer), "n": n}
 
     def read_version(self, version: dict) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -81,3 +82,25 @@ def write_new_file(spark: SparkSession, path: str, data: bytes) -> None:
         out.write(bytearray(data))
     finally:
         out.close()
+
+
+def commit_new_file(spark: SparkSession, path: str, data: bytes) -> None:
+    """Create ``path`` with all of ``data`` or not at all; fails if it already exists.
+
+    The bytes are written under another name in the same folder, beginning with a dot,
+    and then renamed, so a writer that stops half-way leaves nothing under ``path``.
+    """
+    folder, _, name = path.rpartition("/")
+    pending = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    write_new_file(spark, pending, data)
+    rename_new(spark, pending, path)
+
+
+def rename_new(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file; fails if ``target`` exists."""
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    to = hadoop.Path(target)
+    context = hadoop.FileContext.getFileContext(to.toUri(), sc._jsc.hadoopConfiguration())
+    keep_existing = sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    context.rename(hadoop.Path(source), to, keep_existing)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DateType, StringType
 
+from ..functions.dates import parse_feed_date
 from ..schemas import Col, FeedSpec
 
 
@@ -32,6 +33,17 @@ def resolve(df: DataFrame, spec: FeedSpec) -> dict[str, str]:
     return found
 
 
+# Numbers as feeds write them: an optional minus, digits and at most one point.
+NUMBER = r"\A-?(\d+\.?\d*|\.\d+)\z"
+
+
+def from_text(value: Column, dtype) -> Column:
+    """What feed text says as a date or number; NULL if it cannot be read as one."""
+    if isinstance(dtype, DateType):
+        return parse_feed_date(value)
+    return F.when(value.rlike(NUMBER), value.try_cast(dtype))
+
+
 def typed(df: DataFrame, col: Col, actual: str | None) -> Column:
     """The column cast to its table type; date text stays text."""
     if actual is None:
@@ -40,7 +52,7 @@ def typed(df: DataFrame, col: Col, actual: str | None) -> Column:
     if col.date_text:
         return F.col(actual).cast(StringType())
     if isinstance(df.schema[actual].dataType, StringType) and not isinstance(col.dtype, StringType):
-        return F.col(actual).try_cast(col.dtype)
+        return from_text(F.col(actual), col.dtype)
     return F.col(actual).cast(col.dtype)
 
 

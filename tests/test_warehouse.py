@@ -309,3 +309,32 @@ def test_month_close_audits_every_step_with_one_run_id(spark, warehouse, sf_smal
     jobs.month_close(spark, sf_small, warehouse, D(2018, 2, 1))
     assert AuditLog(warehouse).events().select("run_id").distinct().count() == 1
     assert warehouse.read(jobs.REFUSED_TABLE).count() > 0
+
+
+@pytest.mark.parametrize("step", ["write_new_file", "rename_new"])
+def test_commit_that_breaks_off_leaves_the_table_usable(spark, warehouse, monkeypatch, step):
+    """Whether the pointer is half written or not yet renamed, the old rows stay and writes go on."""
+    from ledgerspark import session
+    warehouse.overwrite("t", spark.range(3))
+    original = session.write_new_file
+
+    def stop(spark, path, *rest):
+        if step == "write_new_file":
+            original(spark, path, b"")
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(session, step, stop)
+        with pytest.raises(OSError):
+            warehouse.overwrite("t", spark.range(5))
+    later = type(warehouse)(spark, warehouse.root)
+    assert later.read("t").count() == 3
+    later.append("t", spark.range(4))
+    assert warehouse.read("t").count() == 7
+
+
+def test_two_writers_cannot_commit_the_same_version(spark, warehouse):
+    from ledgerspark.session import commit_new_file
+    commit_new_file(spark, f"{warehouse.root}/x/n=1.json", b"first")
+    with pytest.raises(Exception, match="exist"):
+        commit_new_file(spark, f"{warehouse.root}/x/n=1.json", b"second")
