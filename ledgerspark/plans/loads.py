@@ -10,7 +10,9 @@ rule, each with all its reasons; write the accepted rows by the feed's mode
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +30,6 @@ from .warehouse import Warehouse, observed
 # row-group statistics let day-level recomputes skip the other days.
 SORT_BY = {POSTINGS.table: "oper_date"}
 
-REJECTED_DELIVERIES = "rejected_deliveries"
-
 
 @dataclass
 class LoadResult:
@@ -46,14 +46,18 @@ def quarantine_table(spec: FeedSpec) -> str:
     return f"{spec.table}_rejected"
 
 
+def rejected_deliveries(spec: FeedSpec) -> str:
+    return f"{quarantine_table(spec)}_by_delivery"
+
+
 def load_feed(warehouse: Warehouse, raw: DataFrame, spec: FeedSpec,
               audit: AuditLog | None = None, run_id: str | None = None,
               seq: int = 0, delivered_on: dt.date | None = None) -> LoadResult:
     """Load one feed into its typed table; returns what was accepted and written.
 
     Raises after auditing ``FAILED`` if the load cannot complete. Rejected rows replace
-    those of the feed's last load; with ``delivered_on`` they join those of all other
-    deliveries in ``rejected_deliveries``, each row as JSON.
+    those of the feed's last load; with ``delivered_on`` they join those of its other
+    deliveries in a table of their own, each row as JSON.
     """
     audit = audit or AuditLog(warehouse)
     process = spec.table if delivered_on is None else f"{spec.table}:{delivered_on}"
@@ -65,7 +69,7 @@ def load_feed(warehouse: Warehouse, raw: DataFrame, spec: FeedSpec,
             warehouse.overwrite(quarantine_table(spec), rejected)
         else:
             row = F.to_json(F.struct(*[F.col(f"`{c}`") for c in raw.columns]))
-            warehouse.append(REJECTED_DELIVERIES, rejected.select(
+            warehouse.append(rejected_deliveries(spec), rejected.select(
                 F.lit(spec.feed).alias("feed"), F.lit(delivered_on).alias("delivered_on"), "reasons", row.alias("row")))
         keep = (spec.order_by,) if spec.order_by else ()
         accepted = typed_rows(raw, spec, keep=keep).observe(acc_obs, F.count(F.lit(1)).alias("n"))
@@ -87,16 +91,23 @@ def load_deliveries(warehouse: Warehouse, folder: str, audit: AuditLog | None =
     """Load every delivered file below ``folder`` (see ``sources.deliveries``), oldest first.
 
     Each file goes through its feed's load; a later line of a file stands for the later
-    row. The first file that fails stops the run with its error, after the earlier ones
-    are loaded. Returns one row per file: ``delivered_on, feed, rows_accepted,
-    rows_rejected`` and ``table_rows``, the size of its table after the load.
+    row. The feeds of one day load side by side, as each has its own tables, and the next
+    day follows when all are in. If one fails, the run stops there with its error.
+    Returns one row per file: ``delivered_on, feed, rows_accepted, rows_rejected`` and
+    ``table_rows``, the size of its table after the load.
     """
     audit = audit or AuditLog(warehouse)
-    report = []
-    for seq, (day, spec, path) in enumerate(delivered_files(warehouse.spark, folder), start=1):
+
+    def load(delivery: tuple) -> tuple:
+        day, spec, path = delivery
         ordered = replace(spec, order_by="line_no") if spec.key else spec
-        r = load_feed(warehouse, read_delivery(warehouse.spark, path), ordered, audit, run_id, seq, day)
-        report.append((day, spec.feed, r.rows_accepted, r.rows_rejected, r.rows_written))
+        r = load_feed(warehouse, read_delivery(warehouse.spark, path), ordered, audit, run_id, delivered_on=day)
+        return day, spec.feed, r.rows_accepted, r.rows_rejected, r.rows_written
+
+    report = []
+    with ThreadPoolExecutor(len(FEEDS)) as pool:
+        for _, files in groupby(delivered_files(warehouse.spark, folder), key=lambda f: f[0]):
+            report += pool.map(load, files)
     return warehouse.spark.createDataFrame(
         report, "delivered_on date, feed string, rows_accepted bigint, rows_rejected bigint, table_rows bigint")
 

@@ -114,7 +114,8 @@ def test_files_load_in_date_order(spark, delivered, warehouse, tmp_path):
     got = {(r.delivered_on, r.feed): (r.rows_accepted, r.rows_rejected, r.table_rows)
            for r in loads.load_deliveries(warehouse, str(tmp_path)).collect()}
     assert got == {k: (*counts[k], sizes[k]) for k in files}
-    kept = Counter((r.delivered_on, r.feed) for r in warehouse.read(loads.REJECTED_DELIVERIES).collect())
+    kept = Counter((r.delivered_on, r.feed) for feed in {feed for _, feed in files} for r in
+                   warehouse.read(loads.rejected_deliveries(FEEDS_BY_NAME[feed])).collect())
     assert kept == {k: n[1] for k, n in counts.items() if n[1]}
     assert {r.status for r in run_status(AuditLog(warehouse).events()).collect()} == {"SUCCESS"}
 
