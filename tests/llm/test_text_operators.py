@@ -122,6 +122,17 @@ def test_shared_passages_are_cut_from_later_documents(spark):
     assert left[3] == rows[2][1].replace(shared + "\n", "") and len(left[4].split()) == 70
 
 
+def test_equal_texts_repeat_the_first_as_a_whole(spark):
+    rng = random.Random(12)
+    long, short = words(rng, 70), words(rng, 20)
+    rows = [(3, long), (1, long), (1, long), (None, long), (5, short), (6, short), (7, words(rng, 9) + " " + long), (0, None)]
+    found = {tuple(r) for r in passages.shared_passages(table(spark, rows)).select("doc_id", "first_doc_id").collect()}
+    assert found == {(3, 1), (None, 1), (7, 1)}
+    left = passages.without_repeats(table(spark, rows)).collect()
+    assert sorted(str((r.doc_id, r.text)) for r in left) == sorted(str((i, t)) for i, t in [
+        (3, ""), (1, long), (1, long), (None, ""), (5, short), (6, short), (7, rows[6][1][:54]), (0, None)])
+
+
 def test_edited_passages_are_found(spark):
     rng, rows = random.Random(9), []
     for i in range(0, 600, 2):
@@ -134,7 +145,7 @@ def test_edited_passages_are_found(spark):
 
 
 def test_places_of_a_very_large_band_are_all_compared():
-    around = np.random.default_rng(10).integers(1, 2**24, (6000, 2 * passages.PARAGRAPH - 1))
+    around = np.random.default_rng(10).integers(1, 2**16, (6000, 2 * passages.PARAGRAPH - 1))
     around[5500:] = around[1000:1500]  # far apart, among thousands of other surroundings
     number = np.arange(len(around))
     rows = pa.table({"band": np.zeros(len(around), int), "doc_id": number, "doc": number, "word": number * 0 + 90,
