@@ -8,22 +8,13 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date
 from ..functions.money import AMOUNT, MEASURE, RATE, is_rouble
 from .history import in_force
-from .joins import broadcast_if_small, join_valid_at, ledger_code, to_roubles
+from .joins import join_valid_at, ledger_code, rates_by_month, to_roubles, with_valid_rates
 
 
 def _with_rate(rows: DataFrame, rates: DataFrame, currency: str, on: str) -> DataFrame:
-    """``rows`` with the one ``rate`` in force of their currency on their date, NULL if there is none.
-
-    Rates change daily, so they are matched by month first; a row then meets a month's rates.
-    """
-    r = in_force(rates, "currency_rk", ["reduced_cource"])
-    months = F.sequence(F.trunc("span_lo", "month"), F.trunc("span_hi", "month"), F.expr("interval 1 month"))
-    r = broadcast_if_small(r.select(
-        F.col("currency_rk").alias("_r_cur"), F.col("span_lo").alias("_r_lo"), F.col("span_hi").alias("_r_hi"),
-        F.explode(months).alias("_r_month"), F.col("reduced_cource").cast(RATE).alias("rate")))
-    same = (F.col(currency) == F.col("_r_cur")) & (F.trunc(on, "month") == F.col("_r_month"))
-    return (rows.join(r, same & F.col(on).between(F.col("_r_lo"), F.col("_r_hi")), "left")
-            .drop("_r_cur", "_r_lo", "_r_hi", "_r_month"))
+    """``rows`` with the one ``rate`` in force of their currency on their date, NULL if there is none."""
+    r = rates_by_month(in_force(rates, "currency_rk", ["reduced_cource"]), "span_lo", "span_hi")
+    return with_valid_rates(rows, r, currency, on)
 
 
 def ledger_correspondence(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:

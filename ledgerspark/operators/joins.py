@@ -65,6 +65,25 @@ def with_rates(df: DataFrame, rates_daily: DataFrame, currency: str = "currency_
             .drop("_r_cur", "_r_day"))
 
 
+def rates_by_month(rates: DataFrame, start: str = "data_actual_date", end: str = "data_actual_end_date") -> DataFrame:
+    """Rate versions repeated for every month that they are valid in.
+
+    Rates change daily; matched by currency and month, a row meets a month's versions only
+    and no range of dates needs to be known. Output: _r_cur, _r_month, _r_lo, _r_hi, rate.
+    """
+    months = F.sequence(F.trunc(start, "month"), F.trunc(end, "month"), F.expr("interval 1 month"))
+    return broadcast_if_small(rates.where(F.col(start) <= F.col(end)).select(
+        F.col("currency_rk").alias("_r_cur"), F.col(start).alias("_r_lo"), F.col(end).alias("_r_hi"),
+        F.explode(months).alias("_r_month"), F.col("reduced_cource").cast(RATE).alias("rate")))
+
+
+def with_valid_rates(rows: DataFrame, by_month: DataFrame, currency: str, on: str) -> DataFrame:
+    """Left join each row to every rate of :func:`rates_by_month` valid on its date."""
+    same = (F.col(currency) == F.col("_r_cur")) & (F.trunc(on, "month") == F.col("_r_month"))
+    return (rows.join(by_month, same & F.col(on).between(F.col("_r_lo"), F.col("_r_hi")), "left")
+            .drop("_r_cur", "_r_month", "_r_lo", "_r_hi"))
+
+
 def to_roubles(amount_col: str, rate_col: str = "rate"):
     """amount * coalesce(rate, 1), exact at scale 12, as a mart measure."""
     return (F.col(amount_col).cast(AMOUNT)
@@ -81,18 +100,13 @@ def fx_convert(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     acct = F.col(f"{side}_account_rk")
     legs = postings.select("oper_date", acct.alias(f"{side}_account_rk"),
                            F.col(f"{side}_amount").cast(AMOUNT).alias(f"{side}_amount"))
-    span = postings.agg(F.min("oper_date"), F.max("oper_date")).first()
-    lo, hi = span[0], span[1]
     versions = accounts.select(F.col("account_rk").alias("_a_rk"),
                                F.col("data_actual_date").alias("_a_from"),
                                F.col("data_actual_end_date").alias("_a_to"),
                                F.col("currency_rk").alias("_a_cur"))
     joined = join_valid_at(legs, versions, f"{side}_account_rk", "_a_rk", "oper_date",
                            "_a_from", "_a_to")
-    if lo is None:
-        joined = joined.withColumn("rate", F.lit(None).cast(RATE))
-    else:
-        joined = with_rates(joined, daily_rates(rates, lo, hi), "_a_cur", "oper_date")
+    joined = with_valid_rates(joined, rates_by_month(rates), "_a_cur", "oper_date")
     return joined.select(
         "oper_date", f"{side}_account_rk", f"{side}_amount",
         F.col("rate").cast(RATE).alias("rate"),

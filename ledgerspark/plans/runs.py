@@ -29,12 +29,13 @@ from .loads import load_all, load_feed, load_report
 from .warehouse import KeyViolation, Warehouse
 
 
-def _warehouse(spark: SparkSession, name: str) -> Warehouse:
-    return Warehouse.for_run(spark, name)
+def _warehouse(spark: SparkSession, name: str, grain: str = "month") -> Warehouse:
+    return Warehouse.for_run(spark, name, grain)
 
 
-def _marts(spark: SparkSession, source_dir: str, name: str) -> jobs.Marts:
-    return jobs.Marts(_warehouse(spark, name), Ledger(spark, source_dir))
+def _marts(spark: SparkSession, source_dir: str, name: str, grain: str = "month") -> jobs.Marts:
+    """Marts in a fresh warehouse; jobs that replace single days keep one partition a day."""
+    return jobs.Marts(_warehouse(spark, name, grain), Ledger(spark, source_dir))
 
 
 def _day(d: dt.date, n: int) -> dt.date:
@@ -119,7 +120,7 @@ def account_turnover(spark: SparkSession, source_dir: str, start=SPAN_START,
 def account_turnover_day(spark: SparkSession, source_dir: str,
                          day=dt.date(2018, 1, 15)) -> DataFrame:
     """Turnover of a single operation day."""
-    m = _marts(spark, source_dir, "turnover-day")
+    m = _marts(spark, source_dir, "turnover-day", "day")
     m.build_turnover(day, day)
     return m.turnover().where(F.col("on_date") == F.lit(as_date(day)))
 
@@ -146,13 +147,13 @@ def account_balance_range(spark: SparkSession, source_dir: str, end=SPAN_END) ->
 def account_balance_day(spark: SparkSession, source_dir: str,
                         day=dt.date(2018, 1, 1)) -> DataFrame:
     """Build the marts up to the day before, then that day's balances from the previous day."""
-    m = _backfilled(_marts(spark, source_dir, "balance-day"), _day(as_date(day), -1))
+    m = _backfilled(_marts(spark, source_dir, "balance-day", "day"), _day(as_date(day), -1))
     return jobs.daily_close(m, day)
 
 
 def daily_close(spark: SparkSession, source_dir: str, day=dt.date(2018, 1, 2)) -> DataFrame:
     """Recompute one day's turnover and balances on top of the earlier days' marts."""
-    m = _backfilled(_marts(spark, source_dir, "daily-close"), _day(as_date(day), -1))
+    m = _backfilled(_marts(spark, source_dir, "daily-close", "day"), _day(as_date(day), -1))
     return jobs.daily_close(m, day)
 
 
@@ -177,7 +178,7 @@ def fx_revaluation(spark: SparkSession, source_dir: str) -> DataFrame:
 def day_by_day_backfill(spark: SparkSession, source_dir: str, start=dt.date(2018, 1, 1),
                         end=dt.date(2018, 1, 31)) -> DataFrame:
     """Backfill January one day at a time, each day rolled from the previous day's stored rows."""
-    wh = _warehouse(spark, "day-by-day")
+    wh = _warehouse(spark, "day-by-day", "day")
     for spec in (POSTINGS, ACCOUNTS, RATES, BALANCES):
         load_feed(wh, read_source(spark, source_dir, spec.feed), spec)
     m = jobs.Marts(wh)  # each day reads the loaded tables, skipping other days' row groups
