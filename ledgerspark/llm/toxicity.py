@@ -135,15 +135,17 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Model:
     # At most twice ``sample`` ids, however many documents there are.
     chosen = F.broadcast(written(drawn[0].union(drawn[1]), "sample"))
     texts = written(docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id"), "sample")
-    both = texts.dropDuplicates(["doc_id"]).orderBy("toxic", F.xxhash64("doc_id")).toPandas()
-    toxic = both["toxic"].to_numpy().astype(int)
+    # Copies of a text teach nothing new; they only weigh more.
+    both = (texts.groupBy("text", "toxic").agg(F.count("*").alias("copies"))
+            .orderBy("toxic", F.xxhash64("text"), "text").toPandas())
+    toxic, copies = (both[c].to_numpy().astype(int) for c in ("toxic", "copies"))
     # Calibrate on savings measured with dictionaries that have not seen the text.
     half = np.arange(len(both)) % 2
     seen = np.zeros((len(both), 5))
     for part in (0, 1):
         other = half != part
         seen[half == part] = Model.trained(both["text"][other], toxic[other]).features(both["text"][half == part])
-    weight = np.array([total[t] for t in toxic]) / np.bincount(toxic)[toxic]
+    weight = copies * np.array([total[t] for t in toxic]) / np.bincount(toxic, copies)[toxic]
     model = Model.trained(both["text"], toxic)
     model.weights = _logistic(seen, toxic, weight)
     return model

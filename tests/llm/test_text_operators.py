@@ -192,6 +192,12 @@ def test_toxicity_without_enough_labels(spark, odd):
     assert {round(r.toxicity, 3) for r in toxicity.score(odd[0], model).collect()} == {0}
 
 
+def test_toxicity_with_one_text_of_each_label(spark):
+    docs = spark.createDataFrame([(i, ["plain words", "vilefrotz here"][i % 2]) for i in range(8)], "doc_id long, text string")
+    model = toxicity.fit(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as toxic"))
+    assert all(0 <= r.toxicity <= 1 for r in toxicity.score(docs, model).collect())
+
+
 def test_toxicity_learns_from_whole_texts():
     texts = [" ".join([words(random.Random(i), 800), *["plainlate"] * 400]) for i in range(20)]
     model = toxicity.Model.trained(pd.Series([*texts, *["snarkwort"] * 20]), np.repeat([0, 1], 20))
