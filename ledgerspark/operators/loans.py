@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import as_date
 from ..functions.temporal import intersect_validity, is_valid_on, open_end
 from .joins import broadcast_if_small
 
+FIRST_DAY, LAST_DAY = "0001-01-01", "9999-12-31"
 DEAL_COLUMNS = ["deal_rk", "effective_from_date", "effective_to_date", "agreement_rk",
                 "client_rk", "department_rk", "product_rk", "deal_type_cd",
                 "deal_start_date", "deal_name", "deal_num", "deal_sum"]
@@ -30,6 +31,15 @@ def current(df: DataFrame, as_of) -> DataFrame:
                                 "effective_to_date", open_ended=True))
 
 
+def _mart_row() -> list[Column]:
+    """The mart's columns from a deal (``d_``) with its holiday (``h_``) and product (``p_``)."""
+    frm, to = intersect_validity(*[[F.col(f"{side}_{c}") for side in "dhp"]
+                                   for c in ("effective_from_date", "effective_to_date")])
+    named = {"effective_from_date": frm, "effective_to_date": to, "deal_number": F.col("d_deal_num"),
+             "product_name": F.col("p_product_name"), **{c: F.col(f"h_{c}") for c in HOLIDAY_COLUMNS[3:]}}
+    return [named.get(c, F.col(f"d_{c}")).alias(c) for c in MART_COLUMNS]
+
+
 def _assemble(deals: DataFrame, holidays: DataFrame, products: DataFrame,
               keys: list[str]) -> DataFrame:
     """Join current deals to current holidays and products on ``keys`` + the id."""
@@ -47,21 +57,7 @@ def _assemble(deals: DataFrame, holidays: DataFrame, products: DataFrame,
         hc = hc & (F.col(k) == F.col(f"h_{k}"))
         pc = pc & (F.col(k) == F.col(f"p_{k}"))
     j = d.join(h, hc, "left").join(p, pc, "left")
-    frm, to = intersect_validity(
-        [F.col("d_effective_from_date"), F.col("h_effective_from_date"),
-         F.col("p_effective_from_date")],
-        [F.col("d_effective_to_date"), F.col("h_effective_to_date"),
-         F.col("p_effective_to_date")])
-    return j.select(
-        *keys,
-        F.col("d_deal_rk").alias("deal_rk"), frm.alias("effective_from_date"),
-        to.alias("effective_to_date"),
-        *[F.col(f"d_{c}").alias(c) for c in ("agreement_rk", "client_rk", "department_rk",
-                                              "product_rk")],
-        F.col("p_product_name").alias("product_name"),
-        *[F.col(f"d_{c}").alias(c) for c in ("deal_type_cd", "deal_start_date", "deal_name")],
-        F.col("d_deal_num").alias("deal_number"), F.col("d_deal_sum").alias("deal_sum"),
-        *[F.col(f"h_{c}").alias(c) for c in HOLIDAY_COLUMNS[3:]])
+    return j.select(*keys, *_mart_row())
 
 
 def loan_holiday_info(deals: DataFrame, holidays: DataFrame, products: DataFrame,
@@ -95,6 +91,41 @@ def loan_holiday_snapshots(deals: DataFrame, holidays: DataFrame, products: Data
     return out.select("as_of", *MART_COLUMNS)
 
 
+def _with_gaps(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with their validity as ``lo`` and ``hi``, and a row for each longest run of
+    days on which the key has none; such a row has only the key and the run."""
+    valid = rows.where(F.col(key).isNotNull()).withColumns(
+        {"lo": F.col("effective_from_date"), "hi": open_end("effective_to_date")}).where("lo <= hi")
+    before = Window.partitionBy(key).orderBy("lo", "hi").rowsBetween(Window.unboundedPreceding, -1)
+    free = F.coalesce(F.date_add(F.max("hi").over(before), 1), F.lit(FIRST_DAY).cast("date"))
+    between = valid.select(key, free.alias("lo"), F.date_sub("lo", 1).alias("hi"))
+    after = valid.groupBy(key).agg(F.max("hi").alias("last")).where(F.col("last") < F.lit(LAST_DAY).cast("date")).select(
+        key, F.date_add("last", 1).alias("lo"), F.lit(LAST_DAY).cast("date").alias("hi"))
+    return valid.unionByName(between.where("lo <= hi").unionByName(after), allowMissingColumns=True)
+
+
+def loan_holiday_history(deals: DataFrame, holidays: DataFrame, products: DataFrame) -> DataFrame:
+    """The mart of every day at once: its rows with the first and last day they stand in it.
+
+    The rows of a day are those with ``valid_from <= day <= valid_to``. A deal's days
+    without a holiday or a product are runs of their own, so each deal row simply meets
+    all runs that it overlaps. Repeated source rows repeat their rows.
+    """
+    d = deals.select(*[F.col(c).alias(f"d_{c}") for c in DEAL_COLUMNS]).withColumns(
+        {"valid_from": F.col("d_effective_from_date"), "valid_to": open_end("d_effective_to_date")}
+    ).where("valid_from <= valid_to")
+    h = _with_gaps(holidays.select(*HOLIDAY_COLUMNS), "deal_rk")
+    p = _with_gaps(products.select("product_rk", "product_name", "effective_from_date", "effective_to_date"),
+                   "product_rk")
+    for side, rows, key in (("h", h, "deal_rk"), ("p", broadcast_if_small(p), "product_rk")):
+        rows = rows.select(*[F.col(c).alias(f"{side}_{c}") for c in rows.columns])
+        lo, hi = F.col(f"{side}_lo"), F.col(f"{side}_hi")
+        meet = (F.col(f"d_{key}") == F.col(f"{side}_{key}")) & (lo <= F.col("valid_to")) & (hi >= F.col("valid_from"))
+        d = d.join(rows, meet, "left").withColumns(
+            {"valid_from": F.greatest("valid_from", lo), "valid_to": F.least("valid_to", hi)})
+    return d.select("valid_from", "valid_to", *_mart_row())
+
+
 def holiday_validity_pairs(deals: DataFrame, holidays: DataFrame) -> DataFrame:
     """Common validity of each deal version and each holiday version of the deal."""
     d = deals.where(F.col("deal_rk").isNotNull()).select(

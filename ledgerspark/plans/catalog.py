@@ -18,7 +18,7 @@ from ..functions.dates import as_date, month_ends
 from ..functions.temporal import valid_at as _valid_at
 from ..functions.temporal import valid_at_open_ended as _valid_at_open_ended
 from ..functions.temporal import valid_during as _valid_during
-from ..operators import (correspondence, form101, history, joins, loans, quality, reconcile, stats,
+from ..operators import (changes, correspondence, form101, history, joins, loans, quality, reconcile, stats,
                          turnover, validate)
 from ..operators.feeds import typed_rows
 from ..schemas import FEEDS, POSTINGS
@@ -60,6 +60,15 @@ def quarantine_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return validate.reason_trend(loads, reduce(DataFrame.unionByName, rejected))
 
 
+def delivery_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored values that each delivered file overwrote or removed."""
+    lg = Ledger(spark, source_dir)
+    lines = lg.raw("feed_lines")
+    parts = [changes.delivery_changes(changes.row_versions(lg.raw(spec.feed), lines, spec), lines, spec)
+             for spec in FEEDS if spec.key]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys sent more than once in the balance and account feeds."""
     from ..functions.dates import parse_feed_date

@@ -32,6 +32,7 @@ BALANCE_TABLE = "dm_account_balance_f"
 F101_TABLE = "dm_f101_round_f"
 F101_COPY = "dm_f101_round_f_v2"
 LOAN_MART = "loan_holiday_info"
+LOAN_HISTORY = "loan_holiday_history"
 REFUSED_TABLE = "dm_account_balance_f_refused"
 
 
@@ -250,6 +251,15 @@ def form_101_corrections(warehouse: Warehouse, tables, postings: DataFrame, repo
 
 # loan-holiday mart --------------------------------------------------------------
 
+def build_loan_history(warehouse: Warehouse, deals: DataFrame, holidays: DataFrame,
+                       products: DataFrame) -> DataFrame:
+    """Replace the history of the loan-holiday mart, sorted so that a day's rows are found quickly."""
+    with AuditLog(warehouse).audited(LOAN_HISTORY) as run:
+        warehouse.overwrite(LOAN_HISTORY, loans.loan_holiday_history(deals, holidays, products), "valid_from")
+        run.rows = warehouse.read(LOAN_HISTORY).count()
+    return warehouse.read(LOAN_HISTORY)
+
+
 def refresh_loan_holidays(warehouse: Warehouse, deals: DataFrame, holidays: DataFrame,
                           products: DataFrame, as_of) -> DataFrame:
     """Replace the loan-holiday mart with a fresh build and log the row count."""

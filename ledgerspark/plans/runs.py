@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import as_date, month_ends, report_period
 from ..operators import balances as bal
-from ..operators import correspondence, form101
+from ..operators import changes, correspondence, form101, statements
 from ..operators.feeds import typed_rows
+from ..operators.joins import daily_rates
 from ..schemas import (ACCOUNTS, BALANCES, CURRENCIES, F101, LEDGER_CHART, POSTINGS, RATES,
                        TURNOVER)
 from ..sources import exchange
@@ -175,6 +176,29 @@ def fx_revaluation(spark: SparkSession, source_dir: str) -> DataFrame:
     return correspondence.fx_revaluation(ends, m.accounts, m.rates, days)
 
 
+def _span_balances(spark: SparkSession, source_dir: str, name: str) -> tuple[jobs.Marts, DataFrame]:
+    """The standard backfill's balances over the whole span, as runs of equal days."""
+    m = _marts(spark, source_dir, name)
+    m.build_opening(OPENING_DATE)
+    m.build_turnover(SPAN_START, SPAN_END)
+    return m, m.balance_spans(SPAN_START, SPAN_END)
+
+
+def account_statements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every entry of every account with its counter account and the balance after it."""
+    m, spans = _span_balances(spark, source_dir, "statements")
+    return statements.account_statements(m.postings, spans, m.accounts,
+                                         daily_rates(m.rates, SPAN_START, SPAN_END), SPAN_START, SPAN_END)
+
+
+def snapshot_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Balance snapshots, later deliveries included, against the computed balances."""
+    m, spans = _span_balances(spark, source_dir, "snapshots")
+    raw = m.tables.raw
+    sent = changes.latest_rows(changes.row_versions(raw(BALANCES.feed), raw("feed_lines"), BALANCES), BALANCES)
+    return statements.snapshot_differences(sent, spans, SPAN_START, SPAN_END)
+
+
 def day_by_day_backfill(spark: SparkSession, source_dir: str, start=dt.date(2018, 1, 1),
                         end=dt.date(2018, 1, 31)) -> DataFrame:
     """Backfill January one day at a time, each day rolled from the previous day's stored rows."""
@@ -323,6 +347,12 @@ def loan_holiday_rebuild(spark: SparkSession, source_dir: str, as_of=AS_OF) -> D
     return jobs.rebuild_loan_holidays(wh, *_loan_sources(spark, source_dir), as_of)
 
 
+def loan_holiday_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The loan-holiday mart of every day, each row with the days on which it stands in it."""
+    wh = _warehouse(spark, "loan-history")
+    return jobs.build_loan_history(wh, *_loan_sources(spark, source_dir))
+
+
 def load_log(spark: SparkSession, source_dir: str,
              as_of_dates=(dt.date(2019, 6, 30), dt.date(2019, 12, 31))) -> DataFrame:
     """Refresh the loan-holiday mart at each date in turn; the load_log rows."""
