@@ -1,10 +1,12 @@
 """Find personal data: wide-open proposals, judged by boosted trees.
 
 Generators propose every span that could be personal data, overlaps included.
-Well-formed addresses, cards and phone numbers are always kept. The other
-proposals are scored by gradient-boosted trees, fitted on the well-formed spans
-against the malformed ones by shape and context, and kept above a threshold that
-is calibrated on texts the trees have not seen.
+Well-formed addresses, cards and phone numbers are always kept. Gradient-boosted trees
+judge the rest: addresses written out as "name (at) host (dot) org", phone numbers
+without a country code and bank accounts. No such span comes with a label, so the trees
+learn from other evidence: the well-formed spans rewritten in these ways, the checksum of
+bank accounts and the words before a number. A span is kept above its kind's threshold,
+which is calibrated on texts that the trees have not seen.
 """
 
 from __future__ import annotations
@@ -32,7 +34,10 @@ PATTERNS = {
 BASE = ["email", "ip", "card", "phone"]
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 FEATURES = ["chars", "digits", "letters", "separators", "groups", "longest_group", "ats",
-            "dots", "plus", "luhn", "word_before", "digit_before", "cue_before"]
+            "dots", "luhn", "iban", "word_before", "digit_before", "cue_before"]
+# Words that announce a personal number.
+CUE = r"(?i)\b(?:phone|tel|telephone|mobile|call|fax|card|account|iban|ssn|contact)\b[^\n0-9]{0,12}$"
+AT, DOT = r"@|\(at\)|\[at\]", r"\.|\(dot\)|\[dot\]"
 
 
 def _luhn(digits: Column) -> Column:
@@ -51,46 +56,95 @@ def _well_formed(digits: Column) -> Column:
             .when(kind == "phone", n.between(8, 15)).otherwise(False))
 
 
+def _iban(part: Column) -> Column:
+    """Whether a bank account's checksum, its country code and check digits last, is right."""
+    plain = F.replace(part, F.lit(" "), F.lit(""))
+    turned = F.concat(F.substring(plain, F.lit(5), F.char_length(plain)), F.left(plain, F.lit(4)))
+    # A letter stands for two digits, A for 10.
+    return F.aggregate(F.split(turned, ""), F.lit(0), lambda rest, c: F.when(
+        c.rlike("[0-9]"), rest * 10 + c.try_cast("int")).otherwise(rest * 100 + F.ascii(c) - 55) % 97) == 1
+
+
 def _features(spans: DataFrame) -> DataFrame:
-    part, before, digits = F.col("part"), F.col("before"), F.col("digits")
-    count = lambda pattern: F.regexp_count(part, F.lit(pattern)).cast("double")
+    part, before, digits = F.col("part"), F.col("before"), F.regexp_replace("part", "[^0-9]", "")
+    count = lambda pattern: F.regexp_count(part, F.lit(pattern))
     groups = F.transform(F.regexp_extract_all(part, F.lit("[0-9]+"), F.lit(0)), F.char_length)
-    return spans.select(
-        "*", F.char_length(part).cast("double").alias("chars"), count("[0-9]").alias("digits_n"),
-        count("[A-Za-z]").alias("letters"), count("[^A-Za-z0-9]").alias("separators"),
-        F.size(groups).cast("double").alias("groups"),
-        F.coalesce(F.array_max(groups), F.lit(0)).cast("double").alias("longest_group"),
-        count("@").alias("ats"), count("[.]").alias("dots"),
-        part.startswith("+").cast("double").alias("plus"),
-        F.when(F.char_length(digits).between(12, 19), _luhn(digits)).otherwise(False)
-        .cast("double").alias("luhn"),
-        before.rlike(r"\p{L}[\x20]?$").cast("double").alias("word_before"),
-        before.rlike(r"[0-9][^\p{L}]{0,2}$").cast("double").alias("digit_before"),
-        before.rlike(r"(?i)(mail|phone|tel|call|fax|card|account|iban|ssn|contact|ip)[^\n]{0,12}$")
-        .cast("double").alias("cue_before")).drop("digits").withColumnRenamed("digits_n", "digits")
-
-
-def _accepted(spans: DataFrame, sample: int, precision: float) -> DataFrame:
+    values = {
+        "chars": F.char_length(part), "digits": F.char_length(digits), "letters": count("[A-Za-z]"),
+        "separators": count("[^A-Za-z0-9]"), "groups": F.size(groups),
+        "longest_group": F.coalesce(F.array_max(groups), F.lit(0)), "ats": count(AT), "dots": count(DOT),
+        "luhn": F.when(F.char_length(digits).between(12, 19), _luhn(digits)).otherwise(False),
+        "iban": F.when(F.col("kind") == "account", _iban(part)).otherwise(False),
+        "word_before": before.rlike(r"\p{L}[\x20]?$"), "digit_before": before.rlike(r"[0-9][^\p{L}]{0,2}$"),
+        "cue_before": before.rlike(CUE)}
+    return spans.withColumns({name: values[name].cast("double") for name in FEATURES})
+
+
+def _rewritten(base: DataFrame) -> DataFrame:
+    """Well-formed addresses and phone numbers as people write them to others, by turns."""
+    part, turn = F.col("part"), F.pmod(F.xxhash64("part"), F.lit(3))
+    host = F.substring_index(part, "@", -1)
+    address = [F.concat(F.substring_index(part, "@", 1), F.lit(at), F.replace(host, F.lit("."), F.lit(dot)))
+               for at, dot in ((" (at) ", " (dot) "), ("[at]", "[dot]"), (" @ ", "."))]
+    number = [F.regexp_replace(part, lead, "") for lead in (r"^\+", r"^\+[0-9][\x20-]*", r"^\+[0-9]{2}[\x20-]*")]
+    by_turn = lambda c: F.when(turn == 0, c[0]).when(turn == 1, c[1]).otherwise(c[2])
+    return base.where(F.col("kind").isin("email", "phone")).withColumns({
+        "part": F.when(F.col("kind") == "email", by_turn(address)).otherwise(by_turn(number)),
+        "kind": F.when(F.col("kind") == "email", "address").otherwise("number")})
+
+
+def _label() -> Column:
+    """1 or 0 where evidence decides whether a proposal is personal, else NULL."""
+    return (F.when(F.col("kind") == "account", F.col("iban"))
+            .when(F.col("kind") == "number", F.col("cue_before"))
+            .when(F.col("dots") == 0, 0.0))
+
+
+def _accepted(base: DataFrame, proposals: DataFrame, sample: int, precision: float) -> DataFrame:
     """The proposals that the trees accept; none if there is nothing to learn from."""
     fold = F.pmod(F.xxhash64("text_key"), F.lit(4))
-    labelled = spans.withColumn("label", F.col("base").cast("double"))
+    columns = ["text_key", "kind", "label", *FEATURES]
+    labelled = written(proposals.withColumn("label", _label()).where("label is not null").select(columns).unionByName(
+        _features(_rewritten(base)).withColumn("label", F.lit(1.0)).select(columns)), "labelled")
     seen = labelled.where(fold != 0)
     total = seen.groupBy("label").count().collect()
     if len(total) < 2:
-        return spans.withColumn("level", F.lit(0)).limit(0)
+        return proposals.withColumn("level", F.lit(0)).limit(0)
     rows = sum(r["count"] for r in total)
     if rows > sample:
         seen = seen.sample(sample / rows, seed=1)
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = GBTClassifier(maxIter=10, maxDepth=4, stepSize=0.3, seed=1).fit(assemble.transform(seen))
-    scored = model.transform(assemble.transform(labelled)).withColumn(
+    scored = lambda rows: model.transform(assemble.transform(rows)).withColumn(
         "level", F.floor(vector_to_array("probability")[1] * 100))
-    # Lowest level at and above which unseen proposals reach the wanted precision.
-    above = W.orderBy(F.desc("level"))
-    cut = (scored.where(fold == 0).groupBy("level").agg(F.sum("label").alias("good"), F.count("*").alias("n"))
-           .select("level", (F.sum("good").over(above) / F.sum("n").over(above)).alias("precision"))
-           .where(F.col("precision") >= precision).agg(F.min("level")).first()[0])
-    return scored.where(~F.col("base") & (F.col("level") >= (101 if cut is None else cut)))
+    # Each kind's lowest level from which on unseen proposals reach the wanted precision.
+    above = W.partitionBy("kind").orderBy(F.desc("level"))
+    cuts = (scored(labelled.where(fold == 0)).groupBy("kind", "level").agg(F.sum("label").alias("good"), F.count("*").alias("n"))
+            .select("kind", "level", (F.sum("good").over(above) / F.sum("n").over(above)).alias("precision"))
+            .where(F.col("precision") >= precision).groupBy("kind").agg(F.min("level").alias("cut")))
+    return scored(proposals).join(F.broadcast(cuts), "kind").where(F.col("level") >= F.col("cut"))
+
+
+def _apart(base: DataFrame, others: DataFrame) -> DataFrame:
+    """Those ``others`` that overlap no span of ``base``."""
+    order = W.partitionBy("text_key").orderBy("start", "end")
+    taken = lambda c: F.when(F.col("base"), F.col(c))
+    before = F.max(taken("end")).over(order.rowsBetween(W.unboundedPreceding, -1))
+    after = F.min(taken("start")).over(order.rowsBetween(1, W.unboundedFollowing))
+    return (base.unionByName(others).withColumns({"before_end": before, "after_start": after}).where(
+        ~F.col("base") & (F.coalesce("before_end", F.lit(0)) <= F.col("start"))
+        & (F.coalesce("after_start", F.col("end")) >= F.col("end"))).drop("before_end", "after_start"))
+
+
+def _joined(spans: DataFrame) -> DataFrame:
+    """Overlapping spans as one, of the kind that the trees are surest of."""
+    order = W.partitionBy("text_key").orderBy("start", "end")
+    reached = F.max("end").over(order.rowsBetween(W.unboundedPreceding, -1))
+    return (spans.withColumn("opens", (F.coalesce(reached, F.lit(0)) <= F.col("start")).cast("int"))
+            .withColumn("nr", F.sum("opens").over(order.rowsBetween(W.unboundedPreceding, 0)))
+            .groupBy("text_key", "nr").agg(F.max_by("kind", F.struct("level", "kind")).alias("kind"),
+                                           F.min("start").alias("start"), F.max("end").alias("end"))
+            .withColumn("base", F.lit(False)))
 
 
 def find_personal_data(docs: DataFrame, sample: int = 200_000,
@@ -99,26 +153,18 @@ def find_personal_data(docs: DataFrame, sample: int = 200_000,
 
     Returns the rows (``doc_id, text_key``), one per row of ``docs``, and the spans
     of each distinct text (``text_key, kind, start, end, base``); ``base`` marks the
-    well-formed ones. A missing text counts as empty; repeated rows share their
-    text's spans; other columns are ignored. The trees are fitted on at most about
-    ``sample`` proposals; ``precision`` is what accepted proposals must reach on
-    texts kept out of the fit. Without both well-formed and malformed proposals
-    only well-formed spans are returned.
+    well-formed ones; the others overlap neither these nor each other. A missing text
+    counts as empty; repeated rows share their text's spans; other columns are ignored.
+    The trees are fitted on at most about ``sample`` examples; ``precision`` is what
+    accepted proposals of a kind must reach on texts kept out of the fit. Without
+    examples for and against only well-formed spans are returned.
     """
     rows, found = scan(docs, PATTERNS)
     digits = F.regexp_replace("part", "[^0-9]", "")
-    spans = found.withColumn("digits", digits).withColumn("base", _well_formed(F.col("digits")))
-    spans = written(_features(spans.where(
-        F.col("base") | (F.char_length("digits") >= 7) | F.col("part").contains("@")
-        | (F.col("kind") == "address"))), "proposals")
+    spans = written(found.withColumn("base", _well_formed(digits)).where(
+        F.col("base") | ~F.col("kind").isin(BASE)), "proposals")
+    base = spans.where("base")
+    proposals = written(_features(_apart(base, spans.where("not base"))), "doubtful")
     columns = ["text_key", "kind", "start", "end", "base"]
-    base = spans.where("base").select(columns)
-    more = _accepted(spans, sample, precision).select(*columns, "level")
-    # A proposal that overlaps another one gives way to well-formed and better ones.
-    both = base.withColumn("level", F.lit(1000)).unionByName(more)
-    order = W.partitionBy("text_key").orderBy("start", F.desc("level"), "end", "kind")
-    past = order.rowsBetween(W.unboundedPreceding, -1)
-    ahead = W.partitionBy("text_key").orderBy("end", "start").rowsBetween(1, W.unboundedFollowing)
-    apart = both.withColumn("free", (F.coalesce(F.max("end").over(past), F.lit(0)) <= F.col("start"))
-                            & (F.coalesce(F.min("start").over(ahead), F.col("end")) >= F.col("end")))
-    return rows, apart.where("base or free").select(columns)
+    return rows, base.select(columns).unionByName(
+        _joined(_accepted(base, proposals, sample, precision)).select(columns))

@@ -74,6 +74,33 @@ def test_personal_data_keeps_well_formed_spans(spark):
     assert rows.count() == 2
 
 
+def test_personal_data_learns_other_ways_of_writing(spark):
+    # Names, numbers and accounts are made up for the test.
+    rng = random.Random(4)
+    digits = lambda n: "".join(rng.choices("0123456789", k=n))
+
+    def account():
+        body = digits(18)
+        return f"DE{98 - int(body + '131400') % 97:02d}{body}"
+    name = lambda: "".join(rng.choices("abcdefghij", k=6))
+    plain = lambda: rng.choice([f"order {digits(9)} shipped", f"population {digits(7)} in total", f"{name()} {name()}",
+                                f"part AB{digits(18)} in stock"])
+    known = [rng.choice([lambda: f"write to {name()}@{name()}.org", lambda: f"it is +1 ({digits(3)}) {digits(3)}-{digits(4)}",
+                         lambda: f"pay to {account()}", lambda: f"{name()} @ {name()} festival", plain])() for _ in range(1500)]
+    hidden = {i: (f"{plain()}, {said} ", span, f" and {plain()}") for i, (said, span) in enumerate(
+        [f for _ in range(30) for f in (("write to", f"{name()} (at) {name()} (dot) org"), ("pay to", account()),
+                                        ("it is", f"({digits(3)}) {digits(3)}-{digits(4)}"))], 10_000)}
+    ordinary = {i: plain() for i in range(20_000, 20_100)}
+    texts = {**dict(enumerate(known)), **{i: "".join(t) for i, t in hidden.items()}, **ordinary}
+    rows, found = personal_data.find_personal_data(table(spark, texts.items()))
+    got = {}
+    for r in rows.join(found.where("not base"), "text_key").collect():
+        got.setdefault(r.doc_id, set()).add(texts[r.doc_id][r.start:r.end].strip())
+    caught = [span in got.get(i, ()) for i, (_, span, _) in hidden.items()]
+    assert sum(caught[0::3]) >= 27 and sum(caught[1::3]) >= 27 and sum(caught[2::3]) >= 27, [sum(caught[k::3]) for k in range(3)]
+    assert sum(i in got for i in ordinary) <= 3
+
+
 def test_byte_bpe_equals_tiktoken_and_decodes(odd):
     path = vocabulary_file("byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:
