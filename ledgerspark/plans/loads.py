@@ -79,7 +79,7 @@ def load_feed(warehouse: Warehouse, raw: DataFrame, spec: FeedSpec,
             warehouse.overwrite(spec.table, content, SORT_BY.get(spec.table))
         else:
             warehouse.upsert(spec.table, accepted.select(*spec.targets, *keep),
-                             list(spec.key), spec.order_by)
+                             list(spec.key), spec.order_by, spec.part_by)
         run.rows = int(observed(acc_obs).get("n") or 0)
         written = warehouse.read(spec.table).count()
         return LoadResult(seq, spec.label, run.rows, int(observed(rej_obs).get("n") or 0),

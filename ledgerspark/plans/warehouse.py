@@ -37,6 +37,8 @@ from ..session import (commit_new_file, folder_names, path_exists, shared_dir,
 
 # Partition column of period tables: the first day of the month (or the day).
 PERIOD = "period_start"
+# Folder name of the monthly parts of an upserted table.
+PART = "part"
 
 
 class KeyViolation(ValueError):
@@ -173,22 +175,56 @@ class Warehouse:
             self.overwrite(table, self.spark.createDataFrame([], like))
 
     def upsert(self, table: str, updates: DataFrame, keys: list[str],
-               order_by: str | None = None) -> dict:
+               order_by: str | None = None, part_by: str | None = None) -> dict:
         """Insert new keys and replace every non-key column of existing ones.
 
         Within the batch the row with the largest ``order_by`` wins per key
         (any row when ``order_by`` is None). The merged content is written as
         a new version, so the table being read is never overwritten.
+
+        ``part_by`` names a date column of the key. The table is then kept in parts by
+        month, and only the months that the batch has rows for are written anew.
         """
         from ..operators.feeds import latest_per_key
         cols = [c for c in updates.columns if c != order_by]
         batch = latest_per_key(updates, tuple(keys), order_by, cols)
+        if part_by:
+            return self._upsert_parts(table, batch, keys, part_by)
         if not self.exists(table):
             return self.overwrite(table, batch)
         old = self.read(table)
         kept = old.join(batch.select(*keys), keys, "left_anti")
         return self.overwrite(table, kept.unionByName(batch.select(*old.columns)))
 
+    def _stage_parts(self, table: str, df: DataFrame, by: str) -> dict[str, str]:
+        """Write ``df`` in parts by month of ``by``; the folder of each part that has rows."""
+        folder = f"{self.path(table)}/data/{_stamp()}"
+        months = df.withColumn(PART, F.date_format(by, "yyyy-MM")).hint("rebalance", PART)
+        months.write.mode("errorifexists").partitionBy(PART).parquet(folder)
+        return {name: f"{folder}/{name}" for name in folder_names(self.spark, folder) if name.startswith(f"{PART}=")}
+
+    def _upsert_parts(self, table: str, batch: DataFrame, keys: list[str], by: str) -> dict:
+        current = self._pointer(table)
+        sent = self._stage_parts(table, batch, by)
+        if not sent:
+            return current or self.overwrite(table, batch)
+        version = {"schema": batch.schema.json(), "sort_by": None, "columns": batch.columns}
+        if current:
+            version |= {k: current[k] for k in version}
+        parts = (current or {}).get("parts", {})
+        # A table that is not in parts yet is divided now, whole.
+        shared = sent.keys() & parts.keys() if parts or not current else sent.keys()
+        stale = [parts[name] for name in shared] if parts or not current else current["folders"]
+        if stale:
+            new = self.read_version({**version, "folders": [sent[name] for name in sorted(shared)]})
+            old = self.read_version({**version, "folders": sorted(stale)})
+            merged = old.join(new.select(*keys), keys, "left_anti").unionByName(new)
+            sent |= self._stage_parts(table, merged, by)
+        version["parts"] = parts | sent
+        version["folders"] = sorted(version["parts"].values())
+        self.publish(table, version)
+        return version
+
     def publish_checked(self, table: str, candidate: DataFrame, check) -> dict:
         """Stage ``candidate``, run ``check`` on the staged copy, then publish.
 

@@ -41,6 +41,7 @@ class FeedSpec:
     mode: str = "upsert"           # upsert | reload
     dedupe: bool = True            # collapse rows per key (False keeps repeats)
     extra: tuple[str, ...] = field(default=())  # feed columns kept for checks
+    part_by: str | None = None     # key date by whose month an upserted table is kept in parts
 
     @property
     def targets(self) -> list[str]:
@@ -71,7 +72,7 @@ BALANCES = FeedSpec(
         Col("currency_rk", "currency_rk", LongType()),
         Col("balance_out", "balance_out", AMOUNT),
     ),
-    key=("on_date", "account_rk"), order_by="line_no",
+    key=("on_date", "account_rk"), order_by="line_no", part_by="on_date",
 )
 
 ACCOUNTS = FeedSpec(

@@ -338,3 +338,24 @@ def test_two_writers_cannot_commit_the_same_version(spark, warehouse):
     commit_new_file(spark, f"{warehouse.root}/x/n=1.json", b"first")
     with pytest.raises(Exception, match="exist"):
         commit_new_file(spark, f"{warehouse.root}/x/n=1.json", b"second")
+
+
+def test_upsert_writes_only_the_months_of_its_batch(spark, warehouse):
+    def send(*rows, **how):
+        batch = spark.createDataFrame(rows, "on_date date, account_rk bigint, balance_out bigint, line_no bigint")
+        return warehouse.upsert("t", batch, ["on_date", "account_rk"], "line_no", **how)
+
+    def stored():
+        return sorted(tuple(r) for r in warehouse.read("t").collect())
+    jan, jan2, feb, mar = (dt.date(2018, *d) for d in ((1, 31), (1, 2), (2, 28), (3, 31)))
+    send((jan, 1, 10, 1), (feb, 1, 20, 2))                       # a table in one piece
+    first = send((feb, 1, 21, 1), (feb, 1, 22, 2), (feb, 2, 5, 3), part_by="on_date")
+    assert stored() == [(jan, 1, 10), (feb, 1, 22), (feb, 2, 5)]
+    second = send((feb, 2, None, 1), (mar, 1, 30, 2), part_by="on_date")
+    assert stored() == [(jan, 1, 10), (feb, 1, 22), (feb, 2, None), (mar, 1, 30)]
+    same = {m for m in first["parts"] if first["parts"][m] == second["parts"][m]}
+    assert same == {"part=2018-01"} and len(second["folders"]) == 3
+    assert send(part_by="on_date")["parts"] == second["parts"]   # an empty batch changes nothing
+    warehouse.append("t", spark.createDataFrame([(jan2, 7, 1)], "on_date date, account_rk bigint, balance_out bigint"))
+    send((jan2, 7, 2, 1), part_by="on_date")
+    assert stored() == [(jan2, 7, 2), (jan, 1, 10), (feb, 1, 22), (feb, 2, None), (mar, 1, 30)]
