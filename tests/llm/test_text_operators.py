@@ -343,3 +343,23 @@ def test_empty_tables_give_empty_results(empty):
     for name, result in per_row(empty).items():
         assert result.count() == 0, name
     assert packing.pack(packing.token_pieces(empty, vocabulary_file("byte_bpe_50k.json"))).count() == 0
+
+
+def test_a_large_family_of_near_copies_loses_no_link(spark):
+    """Texts that all share their tree keys, each with changed words of its own."""
+    rng, n = random.Random(5), 5000
+    base = words(rng, 80).split()
+    texts = []
+    for _ in range(n):
+        text = list(base)
+        for _ in range(rng.randint(1, 5)):
+            text[rng.randrange(80)] = words(rng, 1)
+        texts.append(text)
+    got = {r.doc_id: r.group_id for r in near_duplicates.near_duplicates(
+        table(spark, enumerate(map(" ".join, texts))).repartition(4)).collect()}
+    # Changed words are random, so two texts share only shingles of the common base.
+    kept = np.array([[t[i:i + 5] == base[i:i + 5] for i in range(76)] for t in texts], np.float32)
+    shared = kept @ kept.T
+    linked = np.argwhere(np.triu(100 * shared >= 75 * (2 * 76 - shared), 1))
+    assert len(linked) > n and all(got[a] == got[b] for a, b in linked)
+    assert {g for g, size in Counter(got.values()).items() if size > 1} == {got[a] for a, _ in linked}
