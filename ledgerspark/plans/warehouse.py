@@ -140,6 +140,14 @@ class Warehouse:
         self.publish(table, version)
         return version
 
+    def revision(self, table: str) -> int:
+        """How many versions of the table were committed."""
+        return (self._pointer(table) or {"n": 0})["n"]
+
+    def keep(self, table: str, name: str) -> None:
+        """Keep what ``table`` holds now as table ``name``, without copying data."""
+        self.publish(name, self._pointer(table))
+
     def append(self, table: str, df: DataFrame, batch: str | None = None) -> dict:
         """Add rows without touching existing ones; the pointer lists both folders.
 
