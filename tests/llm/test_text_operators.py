@@ -160,6 +160,22 @@ def test_equal_texts_repeat_the_first_as_a_whole(spark):
         (3, ""), (1, long), (1, long), (None, ""), (5, short), (6, short), (7, rows[6][1][:54]), (0, None)])
 
 
+def test_passages_like_a_later_copy_only_are_found(spark):
+    """Made-up families: the second text edits the first, the third edits the second once more."""
+    rng, rows = random.Random(8), []
+    for i in range(0, 300, 3):
+        passage = words(rng, 50).split()
+        for j, edited in enumerate((None, 16, 34)):
+            if edited:
+                passage[edited] = f"changed{i}"
+            rows.append((i + j, " ".join([words(rng, 45), *passage, words(rng, 45)])))
+    found = {(r.doc_id, r.first_doc_id) for r in passages.shared_passages(table(spark, rows)).collect()}
+    assert {doc for doc, _ in found}.isdisjoint(range(0, 300, 3))
+    assert all(doc // 3 == first // 3 for doc, first in found)
+    for j in (1, 2):  # every copy has a similar earlier one
+        assert sum(doc % 3 == j for doc in {d for d, _ in found}) >= 95
+
+
 def test_edited_passages_are_found(spark):
     rng, rows = random.Random(9), []
     for i in range(0, 600, 2):
