@@ -8,8 +8,6 @@ the node's queries already have.
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,6 +18,9 @@ from pyspark.sql import types as T
 # Vectors of one block; its trees fit in a few megabytes.
 BLOCK = 20_000
 LEAF, FANOUT = 64, 16
+# Candidates compared with the queries of one leaf at a time.
+TOGETHER = 4096
+NONE = np.iinfo(np.int64)
 
 
 class Node:
@@ -45,11 +46,32 @@ class Node:
                 break
         self.children = [Node(points, rows[owner == i]) for i in np.unique(owner)]
 
-    def bound(self, other: "Node") -> float:
-        """No pair of points of the two nodes has a larger inner product."""
-        top = (self.centre @ other.centre + self.radius * other.norm
-               + other.radius * self.norm + self.radius * other.radius)
-        return top + 1e-9 * abs(top) + 1e-6
+
+def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers ``first[i]`` to ``first[i] + count[i] - 1`` for every i, one range after another."""
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+class Tree:
+    """A root and all nodes below it side by side, so that many are held against a query node at once."""
+
+    def __init__(self, points: np.ndarray):
+        self.nodes, first = [Node(points, np.arange(len(points)))], []
+        for node in self.nodes:  # grows on the way: each node's children follow one another
+            first.append(len(self.nodes))
+            self.nodes += node.children
+        self.first, self.count = np.array(first), np.array([len(n.children) for n in self.nodes])
+        self.centres = np.stack([n.centre for n in self.nodes])
+        self.norms, self.radii = (np.array([getattr(n, a) for n in self.nodes]) for a in ("norm", "radius"))
+
+    def children(self, nodes: np.ndarray) -> np.ndarray:
+        return _ranges(self.first[nodes], self.count[nodes])
+
+    def bounds(self, nodes: np.ndarray, query: Node) -> np.ndarray:
+        """For each node, a number that no inner product of its points and those of ``query`` exceeds."""
+        norms, radii = self.norms[nodes], self.radii[nodes]
+        top = self.centres[nodes] @ query.centre + query.radius * norms + radii * query.norm + radii * query.radius
+        return top + 1e-9 * np.abs(top) + 1e-6
 
 
 class Search:
@@ -58,43 +80,82 @@ class Search:
     def __init__(self, queries: np.ndarray, query_ids: np.ndarray,
                  points: np.ndarray, ids: np.ndarray, k: int):
         self.k, self.query_ids, self.ids = k, query_ids, ids
-        limit = max(np.abs(queries).max(), np.abs(points).max())
-        exact = limit * limit * queries.shape[1] < 2**53  # then floating point is exact, and faster
-        self.queries, self.points = (v.astype(float) if exact else v for v in (queries, points))
-        self.scores = np.full((len(queries), k), np.iinfo(np.int64).min)
-        self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
-        trees = [Node(v, np.arange(len(v))) for v in (queries.astype(float), points.astype(float))]
-        self.visit(trees[0], [trees[1]])
-
-    def visit(self, query: Node, nodes: list[Node]) -> None:
-        heap = [(-query.bound(n), i, n) for i, n in enumerate(nodes)]
+        # So many rows hold the k best of a query even when its own are among them.
+        self.enough = k + int(np.unique(ids, return_counts=True)[1].max())
+        # Floating point is faster, and exact while every sum fits its digits.
+        largest = float(max(np.abs(queries).max(), np.abs(points).max())) ** 2 * queries.shape[1]
+        kind = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
+        self.queries, self.points = queries.astype(kind), points.astype(kind)
+        self.scores = np.full((len(queries), k), NONE.min)
+        self.found = np.full((len(queries), k), NONE.max)
+        self.tree = Tree(points.astype(float))
+        members = [self.members(n) for n in self.tree.nodes]
+        self.rows, self.size = np.concatenate(members), np.array([len(m) for m in members])
+        self.begin = np.cumsum(self.size) - self.size
+        self.visit(Node(queries.astype(float), np.arange(len(queries))))
+
+    def visit(self, query: Node) -> None:
+        """Search the candidates for every leaf of queries below ``query``."""
+        for child in query.children:
+            self.visit(child)
         if query.children:
-            opened = [c for _, _, n in heap for c in (n.children or [n])]
-            for child in query.children:
-                self.visit(child, opened)
             return
-        heapq.heapify(heap)
-        tie = len(heap)
-        while heap and -heap[0][0] >= self.scores[query.rows, -1].min():
-            _, _, node = heapq.heappop(heap)
-            for child in node.children:
-                tie += 1
-                heapq.heappush(heap, (-query.bound(child), tie, child))
-            if not node.children:
-                self.compare(query.rows, node)
-
-    def compare(self, queries: np.ndarray, node: Node) -> None:
-        rows = node.rows
+        tree, near = self.tree, np.zeros(1, int)
+        # The most promising candidates come first: their scores rule out most others.
+        while tree.count[near[0]] and len(tree.nodes[near[0]].rows) > TOGETHER // 4:
+            below = tree.children(near)
+            near = below[[tree.bounds(below, query).argmax()]]
+        self.compare(query.rows, tree.nodes[near[0]].rows)
+        nodes, leaves, tops = np.zeros(1, int), [], []
+        while len(nodes):
+            bounds = tree.bounds(nodes, query)
+            open_ = (bounds >= self.scores[query.rows, -1].min()) & (nodes != near[0])
+            nodes, bounds = nodes[open_], bounds[open_]
+            leaf = tree.count[nodes] == 0
+            leaves.append(nodes[leaf])
+            tops.append(bounds[leaf])
+            nodes = tree.children(nodes[~leaf])
+        leaves, tops = np.concatenate(leaves), np.concatenate(tops)
+        order = np.argsort(-tops, kind="stable")
+        leaves, tops = leaves[order], tops[order]
+        part = np.cumsum(self.size[leaves]) // TOGETHER
+        for begin in np.flatnonzero(np.diff(part, prepend=-1)):
+            if tops[begin] < self.scores[query.rows, -1].min():
+                break
+            some = leaves[begin:np.searchsorted(part, part[begin], "right")]
+            self.compare(query.rows, self.rows[_ranges(self.begin[some], self.size[some])])
+
+    def members(self, node: Node) -> np.ndarray:
+        """The rows of a leaf that can be among the best; none of an inner node."""
+        if node.children:
+            return node.rows[:0]
         if not node.radius:  # equal vectors: the smallest ids win, one may be the query's own
-            rows = rows[np.argsort(self.ids[rows], kind="stable")[:self.k + 1]]
-        score = (self.queries[queries] @ self.points[rows].T).astype(np.int64)
-        ids = np.broadcast_to(self.ids[rows], score.shape)
-        own = ids == self.query_ids[queries, None]
-        score = np.hstack([self.scores[queries], np.where(own, np.iinfo(np.int64).min, score)])
-        ids = np.hstack([self.found[queries], np.where(own, np.iinfo(np.int64).max, ids)])
-        best = np.lexsort((ids, ~score))[:, :self.k]
-        self.scores[queries] = np.take_along_axis(score, best, 1)
-        self.found[queries] = np.take_along_axis(ids, best, 1)
+            return node.rows[np.argsort(self.ids[node.rows], kind="stable")[:self.k + 1]]
+        return node.rows
+
+    def compare(self, queries: np.ndarray, rows: np.ndarray) -> None:
+        """Let the points of ``rows`` compete for the best places of ``queries``."""
+        score = self.queries[queries] @ self.points[rows].T
+        least = self.scores[queries, -1]
+        if (least == NONE.min).any() and len(rows) > self.enough:
+            place = len(rows) - self.enough
+            least = np.maximum(least, np.partition(score, place, axis=1)[:, place].astype(np.int64))
+        # No score is as low as the value of an empty place, which any type may round.
+        query, at = np.nonzero(score >= least.astype(score.dtype)[:, None])
+        ids = self.ids[rows[at]]
+        other = ids != self.query_ids[queries[query]]
+        query, at, ids = query[other], at[other], ids[other]
+        touched = np.unique(query)
+        if not len(touched):
+            return
+        held = np.repeat(touched, self.k)
+        query = np.concatenate([held, query])
+        ids = np.concatenate([self.found[queries[touched]].ravel(), ids])
+        score = np.concatenate([self.scores[queries[touched]].ravel(), score[query[len(held):], at].astype(np.int64)])
+        order = np.lexsort((ids, ~score, query))
+        begin = np.searchsorted(query[order], touched)
+        best = order[begin[:, None] + np.arange(self.k)]
+        self.scores[queries[touched]], self.found[queries[touched]] = score[best], ids[best]
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -125,7 +186,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         found = Search(*sides[1], *sides[0], k)
         out = pd.DataFrame({"query_id": np.repeat(found.query_ids, k), "vec_id": found.found.ravel(),
                             "score": found.scores.ravel()})
-        return out[out["vec_id"] != np.iinfo(np.int64).max]
+        return out[out["vec_id"] != NONE.max]
 
     partial = (both.withColumn("length", F.size("vector")).groupBy("of", "among", "length")
                .applyInPandas(search, "query_id long, vec_id long, score long"))

@@ -212,6 +212,17 @@ def test_top_k_equals_brute_force(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_search_without_clusters_compares_many_vectors_at_once(monkeypatch):
+    vectors = np.floor(np.random.default_rng(4).normal(0, 32, (20_000, 64))).astype(np.int64)
+    ids, steps, compare = np.arange(len(vectors)), [], top_k.Search.compare
+    monkeypatch.setattr(top_k.Search, "compare", lambda *args: (steps.append(1), compare(*args)))
+    found = top_k.Search(vectors[::100], ids[::100], vectors, ids, 5)
+    for q, best in zip(ids[::100], found.found):
+        score = vectors @ vectors[q]
+        assert best.tolist() == [i for i in np.lexsort((ids, -score)) if i != q][:5]
+    assert len(steps) < 1000
+
+
 def test_toxicity_on_unseen_texts(spark):
     rng = random.Random(4)
     bad = ["grumblesnork", "vilefrotz", "snarkwort"]  # stand-ins for insults
