@@ -229,6 +229,26 @@ def test_spans_are_written_as_days(spark, warehouse):
         warehouse.replace_period("t", spans, "on_date", D(2018, 1, 31), D(2018, 3, 31), spans=("a", "b"))
 
 
+def test_spans_are_stored_once(spark, warehouse):
+    """A month of equal days is one stored row, and stays right when some of its days are replaced."""
+    schema = "on_date date, account_rk bigint"
+    spans = spark.createDataFrame([(1, D(2018, 1, 1), D(2018, 2, 28))], "account_rk bigint, a date, b date")
+    warehouse.replace_period("t", spans, "on_date", D(2018, 1, 1), D(2018, 2, 28), spans=("a", "b"))
+    assert spark.read.parquet(warehouse.path("t")).count() == 2
+    new = spark.createDataFrame([(D(2018, 1, 10), 2), (D(2018, 1, 12), 3)], schema)
+    warehouse.replace_period("t", new, "on_date", D(2018, 1, 10), D(2018, 1, 12), days={D(2018, 1, 10), D(2018, 1, 12)})
+    warehouse.replace_period("t", new.limit(0), "on_date", D(2018, 1, 20), D(2018, 2, 27))
+    want = {D(2018, 1, n): 1 for n in range(1, 20)} | {D(2018, 1, 10): 2, D(2018, 1, 12): 3, D(2018, 2, 28): 1}
+
+    def read(**only):
+        return sorted(tuple(r) for r in warehouse.read_period("t", new.schema, "on_date", **only).collect())
+
+    assert read() == sorted(want.items())
+    assert read(start=D(2018, 1, 18), end=D(2018, 2, 27)) == [(D(2018, 1, 18), 1), (D(2018, 1, 19), 1)]
+    assert read(days=[D(2018, 1, 12), D(2018, 1, 25), D(2018, 2, 28)]) == [(D(2018, 1, 12), 3), (D(2018, 2, 28), 1)]
+    assert read(days=[]) == []
+
+
 def test_rebuild_compares_counts_before_the_swap(spark, warehouse, sf_small):
     import datetime as dt
     from pyspark.sql.types import LongType, StructField, StructType, TimestampType
