@@ -212,6 +212,15 @@ def test_top_k_equals_brute_force(spark):
     assert {tuple(r) for r in got} == want and len(got) == len(want)
 
 
+def test_shingles_are_frequent_by_their_count_in_all_documents(spark):
+    rng = random.Random(8)
+    often, seldom = words(rng, 5, "xyz"), words(rng, 5, "uvw")
+    texts = [f"{words(rng, 3)} {often}" for _ in range(129)] + [f"{words(rng, 3)} {seldom}" for _ in range(128)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None, "", "short"])], "doc_id long, text string")
+    want = passages._short(passages._rolled(pa.array([often]))[0][:1])
+    assert passages._frequent(docs).tolist() == want.tolist()
+
+
 def test_search_without_clusters_compares_many_vectors_at_once(monkeypatch):
     vectors = np.floor(np.random.default_rng(4).normal(0, 32, (20_000, 64))).astype(np.int64)
     ids, steps, compare = np.arange(len(vectors)), [], top_k.Search.compare
