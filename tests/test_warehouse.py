@@ -4,13 +4,15 @@ All rows here are made up for the test.
 """
 
 import datetime as dt
+import threading
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 
 from ledgerspark.plans.audit import AuditLog, run_status
 from ledgerspark.plans.warehouse import CheckFailed, KeyViolation, Warehouse
-from ledgerspark.schemas import TURNOVER
+from ledgerspark.schemas import RATES, TURNOVER
 from ledgerspark.sources import exchange
 
 D = dt.date
@@ -379,3 +381,43 @@ def test_upsert_writes_only_the_months_of_its_batch(spark, warehouse):
     warehouse.append("t", spark.createDataFrame([(jan2, 7, 1)], "on_date date, account_rk bigint, balance_out bigint"))
     send((jan2, 7, 2, 1), part_by="on_date")
     assert stored() == [(jan2, 7, 2), (jan, 1, 10), (feb, 1, 22), (feb, 2, None), (mar, 1, 30)]
+
+
+def test_rows_of_overlapping_versions_are_stored_once(spark):
+    """Two versions valid at once double an account's rows every day: 2 ** 20 of them on the 20th."""
+    from ledgerspark.functions.money import ASSET
+    from ledgerspark.plans import jobs
+    accounts = spark.createDataFrame(
+        [(rk, D(2017, 1, first), D(2018, 12, 31), ASSET, 1) for rk, first in ((1, 1), (1, 2), (2, 1))],
+        "account_rk long, data_actual_date date, data_actual_end_date date, char_type string, currency_rk long")
+    tables = SimpleNamespace(
+        accounts=accounts,
+        rates=spark.createDataFrame([], RATES.schema()),
+        balances=spark.createDataFrame([(D(2017, 12, 31), 1, 5.0)], "on_date date, account_rk long, balance_out double"),
+        postings=spark.createDataFrame([(D(2018, 1, 2), 1, 2, 3.0, 3.0)], "oper_date date, credit_account_rk long, "
+                                       "debit_account_rk long, credit_amount double, debit_amount double"))
+    m = jobs.Marts(Warehouse.for_run(spark, "copies", "day"), tables)
+    m.build_opening()
+    rows = jobs.day_by_day_backfill(m, D(2018, 1, 1), D(2018, 1, 20))
+    stored = spark.read.parquet(m.wh.path(jobs.BALANCE_TABLE)).where("on_date = '2018-01-20'")
+    assert stored.count() == 2
+    found = rows.where("on_date = '2018-01-20'").groupBy("account_rk", "balance_out").count().collect()
+    # The posting is counted once for each of the two versions, in the turnover.
+    assert {(r[0], int(r[1]), r[2]) for r in found} == {(1, 5 - 2 * 3, 2 ** 21), (2, 3, 1)}
+
+
+def test_next_day_turnover_is_built_while_balances_are_rolled():
+    from ledgerspark.plans import jobs
+    begun = {d: threading.Event() for d in (1, 2, 3)}
+
+    class Marts:
+        def build_turnover(self, start, end):
+            begun[start.day].set()
+
+        def build_balance_day(self, day):
+            assert begun[min(day.day + 1, 3)].wait(10)
+
+        def balances(self, start, end):
+            return start, end
+
+    assert jobs.day_by_day_backfill(Marts(), D(2018, 1, 1), D(2018, 1, 3)) == (D(2018, 1, 1), D(2018, 1, 3))
