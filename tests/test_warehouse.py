@@ -9,6 +9,7 @@ from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerspark.plans.audit import AuditLog, run_status
 from ledgerspark.plans.warehouse import CheckFailed, KeyViolation, Warehouse
@@ -421,3 +422,18 @@ def test_next_day_turnover_is_built_while_balances_are_rolled():
             return start, end
 
     assert jobs.day_by_day_backfill(Marts(), D(2018, 1, 1), D(2018, 1, 3)) == (D(2018, 1, 1), D(2018, 1, 3))
+
+
+def test_period_rows_are_written_from_where_they_are(spark, warehouse):
+    """Storing a mart adds no shuffle to the job that computes it."""
+    counter = spark.sparkContext.statusTracker()
+    rows = spark.range(0, 40, 1, 4).select(
+        F.date_add(F.lit(D(2018, 1, 1)), (F.col("id") * 9).cast("int")).alias("on_date"), F.col("id").alias("n"))
+    spark.sparkContext.setJobGroup("stored", "stored")
+    try:
+        assert warehouse.replace_period("t", rows, "on_date", D(2018, 1, 1), D(2018, 12, 31)) == 40
+        stages = [s for job in counter.getJobIdsForGroup("stored") for s in counter.getJobInfo(job).stageIds]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(stages) == 1
+    assert warehouse.read_period("t", rows.schema, "on_date").count() == 40
