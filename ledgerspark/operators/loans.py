@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import as_date
 from ..functions.temporal import intersect_validity, is_valid_on, open_end
 from .joins import broadcast_if_small
+from .tasks import dealt
 
 FIRST_DAY, LAST_DAY = "0001-01-01", "9999-12-31"
 DEAL_COLUMNS = ["deal_rk", "effective_from_date", "effective_to_date", "agreement_rk",
@@ -83,11 +84,12 @@ def loan_holiday_snapshots(deals: DataFrame, holidays: DataFrame, products: Data
     """The mart as it stood at each of ``dates``, stacked with an ``as_of`` column.
 
     Each source row is stamped with the snapshot dates on which it is valid
-    (a bounded list), then the joins run once on ``(as_of, id)``.
+    (a bounded list), then the joins run once on ``(as_of, id)``. Stamped holidays are
+    many times their stored size, by which they might be broadcast; they are merged.
     """
     dates_col = F.array(*[F.lit(as_date(d)) for d in dates])
-    out = _assemble(_stamp(deals, dates_col), _stamp(holidays, dates_col),
-                    _stamp(products, dates_col), keys=["as_of"])
+    stamped = dealt(_stamp(deals, dates_col), "as_of", "deal_rk")
+    out = _assemble(stamped, _stamp(holidays, dates_col).hint("merge"), _stamp(products, dates_col), keys=["as_of"])
     return out.select("as_of", *MART_COLUMNS)
 
 

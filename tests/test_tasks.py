@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators import tasks
 from ledgerspark.operators.balances import balance_spans
+from ledgerspark.operators.loans import loan_holiday_snapshots
 from ledgerspark.operators.turnover import account_turnover
 
 DAY = dt.date(2018, 1, 1)
@@ -45,3 +46,21 @@ def test_unknown_sizes_are_shuffled_as_usual(spark):
     rows = spark.sparkContext.parallelize([(1,), (2,)]).toDF("a long")
     assert tasks.dealt(rows, "a") is rows
     assert tasks.dealt(rows, "a", shuffled=True).rdd.getNumPartitions() <= 8
+
+
+def test_stamped_holidays_are_not_broadcast(spark, tmp_path):
+    valid = "date'2018-01-01' effective_from_date, cast(null as date) effective_to_date"
+    columns = {
+        "deals": f"id deal_rk, {valid}, 1L agreement_rk, 1L client_rk, 1L department_rk, 1L product_rk, 'A' deal_type_cd, "
+                 "date'2018-01-01' deal_start_date, 'n' deal_name, 'n' deal_num, 1.0 deal_sum",
+        "holidays": f"id deal_rk, {valid}, 'K' loan_holiday_type_cd, date'2018-01-01' loan_holiday_start_date, "
+                    "date'2018-02-01' loan_holiday_finish_date, date'2018-02-01' loan_holiday_fact_finish_date, "
+                    "true loan_holiday_finish_flg, date'2018-03-01' loan_holiday_last_possible_date",
+        "products": f"id + 1 product_rk, 'p' product_name, {valid}"}
+    for name, select in columns.items():
+        rows = spark.range(1 if name == "products" else 5)
+        rows.selectExpr(*[c.strip() for c in select.split(", ")]).write.parquet(f"{tmp_path}/{name}")
+    out = loan_holiday_snapshots(*[spark.read.parquet(f"{tmp_path}/{n}") for n in columns],
+                                 [DAY, dt.date(2018, 1, 31)])
+    assert out.count() == 10 and out.where("loan_holiday_type_cd = 'K' and product_name = 'p'").count() == 10
+    assert "SortMergeJoin" in out._jdf.queryExecution().executedPlan().toString()
