@@ -1,6 +1,7 @@
 """Large inputs are dealt over more tasks than a session's shuffles have."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -42,6 +43,17 @@ def test_more_input_means_more_tasks_and_the_same_rows(spark, tmp_path, monkeypa
         assert sorted(df.collect()) == sorted(rows) and len(rows) >= 2000
 
 
+def test_account_versions_are_dealt_with_the_turnover(spark, tmp_path, monkeypatch):
+    postings, accounts, _ = _tables(spark, str(tmp_path))
+    opening = spark.createDataFrame([], "account_rk long, balance_out decimal(23,8), balance_out_rub decimal(23,8)")
+    monkeypatch.setattr(tasks, "TASK_BYTES", tasks.stored_bytes(postings) // 20)
+    turnover = postings.selectExpr("oper_date on_date", "credit_account_rk account_rk", "credit_amount", "debit_amount debet_amount",
+                                   "credit_amount credit_amount_rub", "debit_amount debet_amount_rub")
+    spans = balance_spans(opening, turnover, accounts, DAY, DAY, refused=spark.createDataFrame([], "account_rk long"))
+    shuffles = re.findall(r"hashpartitioning\(.*?, (\d+)\)", spans._jdf.queryExecution().executedPlan().toString())
+    assert shuffles and min(map(int, shuffles)) >= 20
+
+
 def test_unknown_sizes_are_shuffled_as_usual(spark):
     rows = spark.sparkContext.parallelize([(1,), (2,)]).toDF("a long")
     assert tasks.dealt(rows, "a") is rows
